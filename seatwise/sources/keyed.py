@@ -1,0 +1,64 @@
+"""A Parquet table holding one row per key, changed by whole committed versions.
+
+Each change writes a complete new version folder and then appends one line to the
+table's commit log; readers take the latest logged version. A run that stops before
+its log line leaves the previous version current, and the next run writes the same
+version number again from scratch, so a restart neither loses nor duplicates rows.
+Re-applying the same rows produces the same table. One writer at a time is assumed.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+
+    @property
+    def _log(self) -> str:
+        return f"{self.path}/_commits"
+
+    def _version_path(self, version: int) -> str:
+        return f"{self.path}/version={version:08d}"
+
+    def current_version(self) -> int:
+        """The latest committed version, 0 when nothing was committed."""
+        try:
+            log = self.spark.read.schema("version long").json(self._log)
+            latest = log.agg(F.max("version")).first()[0]
+        except AnalysisException:
+            return 0
+        return int(latest or 0)
+
+    def exists(self) -> bool:
+        return self.current_version() > 0
+
+    def read(self) -> DataFrame:
+        version = self.current_version()
+        if version == 0:
+            raise FileNotFoundError(f"no committed version under {self.path}")
+        return self.spark.read.parquet(self._version_path(version))
+
+    def _commit(self, rows: DataFrame) -> int:
+        version = self.current_version() + 1
+        rows.write.mode("overwrite").parquet(self._version_path(version))
+        self.spark.createDataFrame([(version,)], "version long").coalesce(1).write.mode("append").json(self._log)
+        return version
+
+    def replace(self, rows: DataFrame) -> int:
+        """Make ``rows`` (one per key) the whole table."""
+        return self._commit(rows)
+
+    def upsert(self, rows: DataFrame) -> int:
+        """Rows of ``rows`` replace the rows with the same key; other rows stay."""
+        if not self.exists():
+            return self._commit(rows)
+        current = self.read()
+        kept = current.join(rows.select(*self.keys), self.keys, "left_anti")
+        return self._commit(kept.unionByName(rows.select(*current.columns)))
