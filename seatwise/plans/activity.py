@@ -21,17 +21,31 @@ from seatwise.sources.tables import Snapshot
 
 ONBOARDING_STAGES = ("signup", "first_login", "workspace_created", "first_project", "invited_teammate")
 
-_ts, _cust, _member = F.col("event_ts"), F.col("customer_id"), F.col("member_id")
-_feature = F.col("event_type")
+
+
+def _ts():
+    return F.col("event_ts")
+
+
+def _cust():
+    return F.col("customer_id")
+
+
+def _member():
+    return F.col("member_id")
+
+
+def _feature():
+    return F.col("event_type")
 
 
 def _real_member() -> F.Column:
     """A member id that is neither NULL nor the placeholder 0."""
-    return _member.isNotNull() & (_member != 0)
+    return _member().isNotNull() & (_member() != 0)
 
 
 def _named_feature() -> F.Column:
-    return _feature.isNotNull() & (_feature != "")
+    return _feature().isNotNull() & (_feature() != "")
 
 
 def weekly_sessions(activity: DataFrame, percentiles=(0.25, 0.5, 0.75)) -> DataFrame:
@@ -42,8 +56,8 @@ def weekly_sessions(activity: DataFrame, percentiles=(0.25, 0.5, 0.75)) -> DataF
     its memory follows the number of distinct durations, not the number of documents.
     """
     q = F.percentile("session_duration_sec", list(percentiles))
-    agg = (activity.where(_cust.isNotNull() & _ts.isNotNull())
-           .groupBy("customer_id", iso_year(_ts).alias("year"), iso_week(_ts).alias("week"))
+    agg = (activity.where(_cust().isNotNull() & _ts().isNotNull())
+           .groupBy("customer_id", iso_year(_ts()).alias("year"), iso_week(_ts()).alias("week"))
            .agg(F.count(F.lit(1)).alias("sessions"), q.alias("_q")))
     return agg.select("customer_id", "year", "week", "sessions",
                       *[F.coalesce(F.col("_q")[i], F.lit(0.0)).alias(name)
@@ -52,8 +66,8 @@ def weekly_sessions(activity: DataFrame, percentiles=(0.25, 0.5, 0.75)) -> DataF
 
 def weekly_avg_sessions_per_user(activity: DataFrame) -> DataFrame:
     """Per customer and ISO week: documents, distinct members and documents per member."""
-    return (activity.where(_cust.isNotNull() & _member.isNotNull() & _ts.isNotNull())
-            .groupBy("customer_id", iso_year(_ts).alias("year"), iso_week(_ts).alias("week"))
+    return (activity.where(_cust().isNotNull() & _member().isNotNull() & _ts().isNotNull())
+            .groupBy("customer_id", iso_year(_ts()).alias("year"), iso_week(_ts()).alias("week"))
             .agg(F.count(F.lit(1)).alias("sessions"), F.count_distinct("member_id").alias("active_members"))
             .withColumn("avg_sessions_per_member", safe_ratio(F.col("sessions"), F.col("active_members"))))
 
@@ -66,8 +80,8 @@ def feature_dau_retention(activity: DataFrame, horizon_days: int = 7) -> DataFra
     is at most ``horizon_days`` later, so one ``lead`` per (feature, user) replaces any
     comparison of day pairs.
     """
-    days = (activity.where(_ts.isNotNull() & _real_member() & _named_feature())
-            .select(_feature.alias("feature"), _member.alias("user"), utc_date(_ts).alias("date"))
+    days = (activity.where(_ts().isNotNull() & _real_member() & _named_feature())
+            .select(_feature().alias("feature"), _member().alias("user"), utc_date(_ts()).alias("date"))
             .distinct())
     nxt = F.lead("date").over(Window.partitionBy("feature", "user").orderBy("date"))
     marked = days.withColumn("_ret", nxt.isNotNull() & (F.datediff(nxt, F.col("date")) <= horizon_days))
@@ -82,7 +96,7 @@ def _stage_table(spark: SparkSession, stages) -> DataFrame:
 def onboarding_funnel(activity: DataFrame, stages=ONBOARDING_STAGES) -> DataFrame:
     """Documents per onboarding stage (0 when absent) and the percentage lost since the
     previous stage; counting documents rather than users lets it go negative."""
-    counts = (activity.where(_feature.isin(*stages)).groupBy(_feature.alias("stage"))
+    counts = (activity.where(_feature().isin(*stages)).groupBy(_feature().alias("stage"))
               .agg(F.count(F.lit(1)).alias("events")))
     table = (_stage_table(activity.sparkSession, stages).join(F.broadcast(counts), "stage", "left")
              .withColumn("events", F.coalesce("events", F.lit(0)).cast("long")))
@@ -109,13 +123,13 @@ def user_onboarding_funnel(activity: DataFrame, stages=ONBOARDING_STAGES) -> Dat
     was reached. Each stage is one join of that stage's events with the members who
     reached the stage before, keyed by member.
     """
-    ev = (activity.where(_ts.isNotNull() & _real_member() & _feature.isin(*stages))
+    ev = (activity.where(_ts().isNotNull() & _real_member() & _feature().isin(*stages))
           .select("member_id", "event_type", "event_ts"))
-    reached = (ev.where(_feature == stages[0]).groupBy("member_id")
+    reached = (ev.where(_feature() == stages[0]).groupBy("member_id")
                .agg(F.min("event_ts").alias("t")))
     steps = [reached.select(F.lit(1).alias("stage_order"), F.lit(None).cast("double").alias("hours"))]
     for k, stage in enumerate(stages[1:], start=2):
-        nxt = (ev.where(_feature == stage).join(reached.withColumnRenamed("t", "_prev_t"), "member_id")
+        nxt = (ev.where(_feature() == stage).join(reached.withColumnRenamed("t", "_prev_t"), "member_id")
                .where(F.col("event_ts") >= F.col("_prev_t"))
                .groupBy("member_id").agg(F.min("event_ts").alias("t"), F.first("_prev_t").alias("_prev_t")))
         steps.append(nxt.select(F.lit(k).alias("stage_order"),
@@ -148,9 +162,9 @@ def top_engaged(activity: DataFrame, tier: str = "free", k: int = 20) -> DataFra
 
 def daily_active_users(activity: DataFrame) -> DataFrame:
     """Per UTC date: documents, distinct real members and distinct accounts."""
-    return (activity.where(_ts.isNotNull()).groupBy(utc_date(_ts).alias("date"))
+    return (activity.where(_ts().isNotNull()).groupBy(utc_date(_ts()).alias("date"))
             .agg(F.count(F.lit(1)).alias("events"),
-                 F.count_distinct(F.when(_member != 0, _member)).alias("active_members"),
+                 F.count_distinct(F.when(_member() != 0, _member())).alias("active_members"),
                  F.count_distinct("customer_id").alias("active_customers")))
 
 
@@ -161,33 +175,33 @@ APPROX_RSD = 0.01
 def approx_daily_active_users(activity: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
     """Per UTC date: exact documents and HyperLogLog estimates of distinct members and
     accounts; fixed-size sketches replace exact distinct sets."""
-    return (activity.where(_ts.isNotNull()).groupBy(utc_date(_ts).alias("date"))
+    return (activity.where(_ts().isNotNull()).groupBy(utc_date(_ts()).alias("date"))
             .agg(F.count(F.lit(1)).alias("events"),
-                 F.approx_count_distinct(F.when(_member != 0, _member), rsd).alias("approx_active_members"),
+                 F.approx_count_distinct(F.when(_member() != 0, _member()), rsd).alias("approx_active_members"),
                  F.approx_count_distinct("customer_id", rsd).alias("approx_active_customers")))
 
 
 def approx_feature_reach(activity: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
     """Per feature: exact documents and estimated distinct accounts and members."""
-    return (activity.where(_named_feature()).groupBy(_feature.alias("feature"))
+    return (activity.where(_named_feature()).groupBy(_feature().alias("feature"))
             .agg(F.count(F.lit(1)).alias("documents"),
                  F.approx_count_distinct("customer_id", rsd).alias("approx_customers"),
-                 F.approx_count_distinct(F.when(_member != 0, _member), rsd).alias("approx_members")))
+                 F.approx_count_distinct(F.when(_member() != 0, _member()), rsd).alias("approx_members")))
 
 
 def monthly_active_customers_by_tier(activity: DataFrame) -> DataFrame:
     """Per month and document plan tier: documents, distinct accounts, real members."""
-    return (activity.where(_cust.isNotNull() & _ts.isNotNull())
-            .groupBy(month_start(_ts).alias("month"), "plan_tier")
+    return (activity.where(_cust().isNotNull() & _ts().isNotNull())
+            .groupBy(month_start(_ts()).alias("month"), "plan_tier")
             .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("customer_id").alias("active_customers"),
-                 F.count_distinct(F.when(_member != 0, _member)).alias("active_members")))
+                 F.count_distinct(F.when(_member() != 0, _member())).alias("active_members")))
 
 
 def cohort_retention(activity: DataFrame) -> DataFrame:
     """Accounts grouped by the month of their first activity: cohort size and the share
     active in each later calendar month."""
-    active = (activity.where(_cust.isNotNull() & _ts.isNotNull())
-              .select("customer_id", month_start(_ts).alias("month")).distinct())
+    active = (activity.where(_cust().isNotNull() & _ts().isNotNull())
+              .select("customer_id", month_start(_ts()).alias("month")).distinct())
     with_cohort = active.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
     offset = F.months_between(F.col("month"), F.col("cohort")).cast("int")
     cells = (with_cohort.groupBy("cohort", offset.alias("month_offset"))
@@ -200,10 +214,10 @@ def cohort_retention(activity: DataFrame) -> DataFrame:
 
 def hourly_activity_heatmap(activity: DataFrame) -> DataFrame:
     """Per ISO weekday (1 = Monday) and UTC hour: documents, real members, mean duration."""
-    return (activity.where(_ts.isNotNull())
-            .groupBy(iso_weekday(_ts).alias("weekday"), F.hour(_ts).cast("int").alias("hour"))
+    return (activity.where(_ts().isNotNull())
+            .groupBy(iso_weekday(_ts()).alias("weekday"), F.hour(_ts()).cast("int").alias("hour"))
             .agg(F.count(F.lit(1)).alias("events"),
-                 F.count_distinct(F.when(_member != 0, _member)).alias("active_members"),
+                 F.count_distinct(F.when(_member() != 0, _member())).alias("active_members"),
                  F.avg("session_duration_sec").alias("avg_duration")))
 
 
@@ -220,16 +234,16 @@ def tier_engagement_mix(activity: DataFrame) -> DataFrame:
 def late_event_report(activity: DataFrame, hours: int = 24) -> DataFrame:
     """Documents that arrived more than ``hours`` after their event time."""
     delay_us = F.unix_micros("received_at") - F.unix_micros("event_ts")
-    return (activity.where(_ts.isNotNull() & (delay_us > hours * 3_600_000_000))
+    return (activity.where(_ts().isNotNull() & (delay_us > hours * 3_600_000_000))
             .select("_id", "customer_id", "event_type", "event_ts", "received_at",
-                    hours_between(F.col("received_at"), _ts).alias("delay_hours")))
+                    hours_between(F.col("received_at"), _ts()).alias("delay_hours")))
 
 
 def feature_adoption_trend(activity: DataFrame) -> DataFrame:
     """Per feature and month: accounts using the feature for the first time, and the
     running total of adopters."""
-    first = (activity.where(_cust.isNotNull() & _ts.isNotNull() & _named_feature())
-             .groupBy(_feature.alias("feature"), "customer_id").agg(F.min("event_ts").alias("first")))
+    first = (activity.where(_cust().isNotNull() & _ts().isNotNull() & _named_feature())
+             .groupBy(_feature().alias("feature"), "customer_id").agg(F.min("event_ts").alias("first")))
     new = (first.groupBy("feature", month_start(F.col("first")).alias("month"))
            .agg(F.count(F.lit(1)).alias("new_adopters")))
     running = Window.partitionBy("feature").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
@@ -254,12 +268,12 @@ def activity_validation(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     late = (F.unix_micros("received_at") - F.unix_micros("event_ts")) > 24 * 3_600_000_000
     checks = {
         "invalid_json": ~obj,
-        "no_customer": obj & _cust.isNull(),
-        "no_member": obj & _member.isNull(),
-        "bad_timestamp": F.col("has_timestamp") & _ts.isNull(),
+        "no_customer": obj & _cust().isNull(),
+        "no_member": obj & _member().isNull(),
+        "bad_timestamp": F.col("has_timestamp") & _ts().isNull(),
         "no_timestamp": ~F.col("has_timestamp"),
-        "no_event_type": _feature.isNull() | (_feature == ""),
-        "late_arrival": _ts.isNotNull() & late,
+        "no_event_type": _feature().isNull() | (_feature() == ""),
+        "late_arrival": _ts().isNotNull() & late,
     }
     counts = {"invalid_json": flag(checks["invalid_json"]), "redelivered_lines": F.col("_lines") - 1,
               **{k: flag(v) for k, v in checks.items() if k != "invalid_json"}}

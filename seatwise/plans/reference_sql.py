@@ -23,7 +23,7 @@ def reference_sql(name: str) -> str | None:
     out = []
     for line in text.splitlines():
         if line.startswith("-- include: "):
-            out.append(_read(line.removeprefix("-- include: ").strip()))
+            out.append(reference_sql(line.removeprefix("-- include: ").strip()))
         else:
             out.append(line)
     return "\n".join(out)
