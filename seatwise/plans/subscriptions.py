@@ -10,6 +10,8 @@ from seatwise.functions.numeric import round_ratio_half_away, safe_ratio
 from seatwise.operators.history import previous_rows
 from seatwise.operators.ranges import MICROS_PER_DAY, trailing_counts
 from seatwise.plans import SNAPSHOT_AS_OF
+from seatwise.session import work_dir
+from seatwise.sources.keyed import KeyedTable
 from seatwise.sources.tables import Snapshot
 
 
@@ -232,9 +234,18 @@ def run_customer_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
     return customer_subscriptions(s.customers, s.subscriptions)
 
 
+def upsert_current_plans(spark: SparkSession, subscriptions: DataFrame, plans: DataFrame, path: str) -> DataFrame:
+    """Upsert the current plan of every customer in ``subscriptions`` into the keyed
+    table at ``path`` and return the table. Applying the same subscriptions again
+    leaves the table unchanged."""
+    table = KeyedTable(spark, path, ["customer_id"])
+    table.upsert(current_plan_per_customer(subscriptions, plans))
+    return table.read()
+
+
 def run_current_plan_per_customer(spark: SparkSession, folder: str) -> DataFrame:
     s = Snapshot(spark, folder)
-    return current_plan_per_customer(s.subscriptions, s.plans)
+    return upsert_current_plans(spark, s.subscriptions, s.plans, work_dir(spark, "current_plan_per_customer"))
 
 
 def run_plan_kpis(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ extracted (Catalyst prunes the rest of the schema).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatwise import schemas
@@ -20,12 +20,13 @@ def parse_activity(lines: DataFrame) -> DataFrame:
     """Typed fields of each activity line (before re-delivered lines are merged).
 
     Columns: _id, customer_id, member_id, event_type, event_ts, session_duration_sec,
-    plan_tier, received_at, plus ``is_object`` (the line is a JSON object) and
-    ``has_timestamp`` (the timestamp field is present and not null), which the
-    validation report uses. A line that is not a JSON object gives NULL in every field.
+    plan_tier, received_at, plus ``is_object`` (the line is a JSON object),
+    ``has_timestamp`` (the timestamp field is present and not null) and ``doc_hash``
+    (a hash of the line's text, which orders lines that arrived at the same instant).
+    A line that is not a JSON object gives NULL in every field.
     """
     d = F.from_json("doc", schemas.ACTIVITY_DOCUMENT, _PARSE_OPTIONS)
-    parsed = lines.select("_id", "received_at", d.alias("d"))
+    parsed = lines.select("_id", "received_at", F.xxhash64("doc").alias("doc_hash"), d.alias("d"))
     ok = F.col("d._corrupt").isNull()
 
     def field(expr):
@@ -42,6 +43,7 @@ def parse_activity(lines: DataFrame) -> DataFrame:
         "received_at",
         ok.alias("is_object"),
         (ok & D.is_present(F.col("d.timestamp"))).alias("has_timestamp"),
+        "doc_hash",
     )
 
 
@@ -49,17 +51,21 @@ NORMALIZED_COLUMNS = ["_id", "customer_id", "member_id", "event_type", "event_ts
                       "session_duration_sec", "plan_tier", "received_at"]
 
 
+def earliest_line() -> Column:
+    """Ordering that picks one line of an _id: earliest arrival, then the line's hash."""
+    return F.struct("received_at", "doc_hash")
+
+
 def merge_redeliveries(parsed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """One row per distinct _id, with its earliest arrival.
+    """One row per distinct _id: the fields of its earliest line, and that arrival.
 
-    Re-delivered lines repeat the same document, so the fields of the earliest copy
-    stand for all. Each field is its own aggregate, letting Catalyst drop those a
-    downstream analysis never reads. Partial aggregation runs before the shuffle on
-    _id, a key without hot values.
+    Every field is taken from the same line (the least by :func:`earliest_line`). Each
+    field is its own aggregate, letting Catalyst drop those a downstream analysis never
+    reads. Partial aggregation runs before the shuffle on _id, a key without hot values.
     """
     fields = [c for c in NORMALIZED_COLUMNS + list(extra) if c not in ("_id", "received_at")]
     return (parsed.groupBy("_id")
-            .agg(*[F.min_by(c, "received_at").alias(c) for c in fields],
+            .agg(*[F.min_by(c, earliest_line()).alias(c) for c in fields],
                  F.min("received_at").alias("received_at"))
             .select(*NORMALIZED_COLUMNS, *extra))
 

@@ -39,9 +39,12 @@ class KeyedTable:
     def exists(self) -> bool:
         return self.current_version() > 0
 
-    def read(self) -> DataFrame:
+    def read(self, schema=None) -> DataFrame:
+        """The current table; with ``schema``, an empty table when nothing is committed."""
         version = self.current_version()
         if version == 0:
+            if schema is not None:
+                return self.spark.createDataFrame([], schema)
             raise FileNotFoundError(f"no committed version under {self.path}")
         return self.spark.read.parquet(self._version_path(version))
 
@@ -60,5 +63,5 @@ class KeyedTable:
         if not self.exists():
             return self._commit(rows)
         current = self.read()
-        kept = current.join(rows.select(*self.keys), self.keys, "left_anti")
+        kept = current.join(rows.select(*self.keys), self.keys, "left_anti").select(*current.columns)
         return self._commit(kept.unionByName(rows.select(*current.columns)))
