@@ -16,7 +16,7 @@ from seatwise.functions.numeric import safe_ratio
 from seatwise.operators.checks import check_report, failing_rows, flag
 from seatwise.operators.ranking import ordinal_positions
 from seatwise.session import work_dir
-from seatwise.sources.documents import NORMALIZED_COLUMNS, earliest_line, normalize_activity, parse_activity
+from seatwise.sources.documents import NORMALIZED_COLUMNS, normalize_activity, parse_activity
 from seatwise.sources.tables import Snapshot
 
 ONBOARDING_STAGES = ("signup", "first_login", "workspace_created", "first_project", "invited_teammate")
@@ -260,10 +260,11 @@ def activity_validation(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     distinct ids). ``documents`` is the number of distinct ids.
     """
     parsed = parse_activity(lines)
-    fields = [c for c in NORMALIZED_COLUMNS if c not in ("_id", "received_at")] + ["is_object", "has_timestamp"]
-    docs = (parsed.groupBy("_id")
-            .agg(*[F.min_by(c, earliest_line()).alias(c) for c in fields],
-                 F.min("received_at").alias("received_at"), F.count(F.lit(1)).alias("_lines")))
+    per_id = Window.partitionBy("_id")
+    docs = (parsed
+            .withColumn("_line", F.row_number().over(per_id.orderBy("received_at", "doc_hash")))
+            .withColumn("_lines", F.count(F.lit(1)).over(per_id))
+            .where(F.col("_line") == 1))
     obj = F.col("is_object")
     late = (F.unix_micros("received_at") - F.unix_micros("event_ts")) > 24 * 3_600_000_000
     checks = {

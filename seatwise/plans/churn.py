@@ -59,19 +59,24 @@ def customer_event_table(customers: DataFrame, subscriptions: DataFrame, events:
     event columns when the customer has no clean event.
 
     ``churned``: the subscription has an end date. ``used_feature_x``: the customer
-    has a clean ``feature`` event. The flag is attached to the subscription side
-    before the fan-out join, and the fan-out is an inner join (which adaptive execution
-    can split on a hot account) plus the subscriptions without events.
+    has a clean ``feature`` event. One per-customer aggregate of the events gives both
+    the flag and whether the customer has events; it is attached to the subscription
+    side before the fan-out, which is an inner join (adaptive execution can split it on
+    a hot account) plus the subscriptions of customers without events. Both branches
+    read the same cleaned-event exchange, so the export is parsed once.
     """
+    ev = events.where(F.col("customer_id").isNotNull()).select(
+        "customer_id", "user_id", "event_type", "timestamp", "session_duration")
+    per_customer = ev.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_events"),
+        F.count_if(F.col("event_type") == feature).alias("_feature_events"))
     subs = (customers.select("customer_id", "company_name", "contact_email")
             .join(subscriptions.select("customer_id", "plan_id", "status", "start_date", "end_date"), "customer_id")
-            .join(_feature_customers(events, feature), "customer_id", "left")
-            .withColumn("used_feature_x", F.coalesce("used_feature_x", F.lit(False)))
+            .join(per_customer, "customer_id", "left")
+            .withColumn("used_feature_x", F.coalesce(F.col("_feature_events") > 0, F.lit(False)))
             .withColumn("churned", F.col("end_date").isNotNull()))
-    ev = events.where(F.col("customer_id").isNotNull()).select(
-        "customer_id", "user_id", "event_type", "timestamp", "session_duration")
-    matched = subs.join(ev, "customer_id")
-    unmatched = (subs.join(ev.select("customer_id").distinct(), "customer_id", "left_anti")
+    matched = subs.where(F.col("_events").isNotNull()).join(ev, "customer_id")
+    unmatched = (subs.where(F.col("_events").isNull())
                  .withColumn("user_id", F.lit(None).cast("long"))
                  .withColumn("event_type", F.lit(None).cast("string"))
                  .withColumn("timestamp", F.lit(None).cast("timestamp"))

@@ -7,11 +7,12 @@ extracted (Catalyst prunes the rest of the schema).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise import schemas
 from seatwise.functions import documents as D
+from seatwise.sources.tables import spread
 
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
 
@@ -26,7 +27,7 @@ def parse_activity(lines: DataFrame) -> DataFrame:
     A line that is not a JSON object gives NULL in every field.
     """
     d = F.from_json("doc", schemas.ACTIVITY_DOCUMENT, _PARSE_OPTIONS)
-    parsed = lines.select("_id", "received_at", F.xxhash64("doc").alias("doc_hash"), d.alias("d"))
+    parsed = spread(lines).select("_id", "received_at", F.xxhash64("doc").alias("doc_hash"), d.alias("d"))
     ok = F.col("d._corrupt").isNull()
 
     def field(expr):
@@ -51,22 +52,16 @@ NORMALIZED_COLUMNS = ["_id", "customer_id", "member_id", "event_type", "event_ts
                       "session_duration_sec", "plan_tier", "received_at"]
 
 
-def earliest_line() -> Column:
-    """Ordering that picks one line of an _id: earliest arrival, then the line's hash."""
-    return F.struct("received_at", "doc_hash")
-
-
 def merge_redeliveries(parsed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """One row per distinct _id: the fields of its earliest line, and that arrival.
+    """One row per distinct _id: its earliest line (ties by the line's hash).
 
-    Every field is taken from the same line (the least by :func:`earliest_line`). Each
-    field is its own aggregate, letting Catalyst drop those a downstream analysis never
-    reads. Partial aggregation runs before the shuffle on _id, a key without hot values.
+    One shuffle on _id, a key without hot values, then one sort inside each partition
+    picks the first line; no partial aggregation is attempted, as nearly every _id is
+    unique. Columns a downstream analysis never reads are pruned before the shuffle.
     """
-    fields = [c for c in NORMALIZED_COLUMNS + list(extra) if c not in ("_id", "received_at")]
-    return (parsed.groupBy("_id")
-            .agg(*[F.min_by(c, earliest_line()).alias(c) for c in fields],
-                 F.min("received_at").alias("received_at"))
+    first = Window.partitionBy("_id").orderBy("received_at", "doc_hash")
+    return (parsed.withColumn("_line", F.row_number().over(first))
+            .where(F.col("_line") == 1)
             .select(*NORMALIZED_COLUMNS, *extra))
 
 
@@ -88,7 +83,7 @@ def parse_product_events(lines: DataFrame) -> DataFrame:
     A line that is not a JSON object gives NULL in every field.
     """
     d = F.from_json("doc", schemas.PRODUCT_EVENT_DOCUMENT, _PARSE_OPTIONS)
-    parsed = lines.select(d.alias("d"))
+    parsed = spread(lines).select(d.alias("d"))
     ok = F.col("d._corrupt").isNull()
 
     def field(expr):

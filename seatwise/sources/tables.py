@@ -19,6 +19,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work (such as JSON parsing) at least one task per core.
+
+    A scan yields one partition per file split, and an unsplittable file (one Parquet
+    row group) is a single task however many cores there are. When a batch input has
+    fewer partitions than the session's default parallelism it is redistributed
+    round-robin; inputs with enough partitions, the normal case for large tables, pass
+    through untouched.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class Snapshot:
     """Lazy access to every table of one snapshot folder.
 
