@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +18,10 @@ from seatwise import schemas
 from seatwise.sources.keyed import KeyedTable
 from seatwise.streaming.feeds import feed, start
 
+# The state functions below run in Python workers; shipping this module's code with
+# them by value means executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 BURST_TICKETS = 4
 BURST_WINDOW_US = 30 * 86_400_000_000
 

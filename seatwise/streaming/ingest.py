@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,10 @@ from seatwise.plans.churn import CLEAN_COLUMNS, MAX_SESSION_SECONDS
 from seatwise.sources.documents import NORMALIZED_COLUMNS, parse_activity, parse_product_events
 from seatwise.streaming.feeds import feed, raw_lines, start
 
+# The state functions below run in Python workers; shipping this module's code with
+# them by value means executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _INGEST_SCHEMA = StructType(list(schemas.NORMALIZED_ACTIVITY.fields) + [StructField("is_object", BooleanType())])
 _SEEN = StructType([StructField("seen", BooleanType())])
 
