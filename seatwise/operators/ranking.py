@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from seatwise.session import checkpoint_root
 
 _PART_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
+MAX_BROADCAST_OFFSETS = 1_000_000
 
 
 def _slice_count(df: DataFrame, slices: int | None) -> int:
@@ -51,9 +52,12 @@ def ordinal_positions(df: DataFrame, order: Sequence[Column], groups: Sequence[s
                .withColumn("_group_rows", F.sum("_n").over(Window.partitionBy(*groups) if groups
                                                            else Window.partitionBy()))
                .drop("_n"))
-    # One row per (slice, group present in it): bounded by slices + groups, so the
-    # broadcast is small whenever the groups are few, which is this operator's use.
-    positioned = indexed.join(F.broadcast(offsets), keys)
+    # One row per (slice, group present in it): at most slices + groups - 1 rows, since
+    # the slices are contiguous ranges of the (group, order) ordering. Broadcast it only
+    # when that bound is checked to be small; many groups fall back to a shuffled join.
+    offsets = offsets.checkpoint()
+    small = offsets.count() <= MAX_BROADCAST_OFFSETS
+    positioned = indexed.join(F.broadcast(offsets) if small else offsets, keys)
     return (positioned
             .withColumn(name, F.col("_offset") + F.col("_idx") - F.col("_start") + 1)
             .drop("_slice", "_idx", "_start", "_offset"))
@@ -88,3 +92,10 @@ def equal_frequency_bucket(position: Column, rows: Column, buckets: int) -> Colu
     r, n = position.cast("long"), rows.cast("long")
     raw = F.ceil((F.lit(buckets) * (r - 1)).cast("double") / (n - 1).cast("double"))
     return F.when(n <= 1, F.lit(1)).otherwise(F.greatest(F.lit(1), raw.cast("int")))
+
+
+def first_rows_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
+    """The first ``n`` rows of each group under ``order`` (a per-group preview or top-n);
+    each group is ranked in its own window partition."""
+    w = Window.partitionBy(*groups).orderBy(*order)
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")

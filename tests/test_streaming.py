@@ -3,7 +3,6 @@
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from seatwise import schemas
 from seatwise.plans.activity import daily_active_users
