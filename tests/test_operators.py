@@ -67,5 +67,5 @@ def test_keyed_table_upsert_is_idempotent(spark, tmp_path):
 def test_first_rows_per_group(spark):
     from seatwise.operators.ranking import first_rows_per_group
     df = spark.createDataFrame([("a", 3), ("a", 1), ("a", 2), ("b", 5), (None, 1), (None, 0)], "g string, v long")
-    got = sorted(first_rows_per_group(df, ["g"], [F.col("v").asc()], 2).collect(), key=lambda r: (str(r[0]), r[1]))
+    got = sorted(first_rows_per_group(df, ["g"], [F.col("v").asc()], 2).collect(), key=lambda r: (r[0] is None, r[0] or "", r[1]))
     assert [(r["g"], r["v"]) for r in got] == [("a", 1), ("a", 2), ("b", 5), (None, 0), (None, 1)]
