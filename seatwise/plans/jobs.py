@@ -78,24 +78,27 @@ def event_analysis(snapshot: Snapshot, out_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, _SUMMARY)
 
 
-def churn_wrangling(snapshot: Snapshot, out_dir: str) -> DataFrame:
+def churn_wrangling(customers: DataFrame, subscriptions: DataFrame, event_lines: DataFrame,
+                    out_dir: str) -> DataFrame:
     """The churn study: load, clean, merge, test, segment and save.
 
-    Writes ``clean_events`` (Parquet), ``merged_customer_data`` and
-    ``customer_segments`` (CSV with header, NULL as empty), ``feature_churn_test`` and
-    ``segment_distribution``; a re-run replaces all of them. Returns one row per stage:
-    sql_rows, event_rows, clean_rows, merged_rows and segment_customers.
+    ``customers`` and ``subscriptions`` may come from Parquet snapshots or from the
+    relational store (:func:`seatwise.sources.jdbc.read_store_table`); ``event_lines``
+    is the raw product event export. Writes ``clean_events`` (Parquet),
+    ``merged_customer_data`` and ``customer_segments`` (CSV with header, NULL as empty),
+    ``feature_churn_test`` and ``segment_distribution``; a re-run replaces all of them.
+    Returns one row per stage: sql_rows, event_rows, clean_rows, merged_rows and
+    segment_customers.
     """
-    s = snapshot
-    spark = s.spark
+    spark = customers.sparkSession
     loaded, kept = Observation("event_rows"), Observation("clean_rows")
     clean_path = f"{out_dir}/clean_events"
-    clean_events(s.product_event_lines, loaded=loaded, kept=kept).write.mode("overwrite").parquet(clean_path)
+    clean_events(event_lines, loaded=loaded, kept=kept).write.mode("overwrite").parquet(clean_path)
     clean = spark.read.parquet(clean_path)
-    sql_rows = customer_subscriptions(s.customers, s.subscriptions).count()
-    merged_rows = _write_counted(customer_event_table(s.customers, s.subscriptions, clean),
+    sql_rows = customer_subscriptions(customers, subscriptions).count()
+    merged_rows = _write_counted(customer_event_table(customers, subscriptions, clean),
                                  f"{out_dir}/merged_customer_data", "merged_rows", fmt="csv")
-    totals = customer_event_totals(s.customers, s.subscriptions, clean).checkpoint()
+    totals = customer_event_totals(customers, subscriptions, clean).checkpoint()
     segments_path = f"{out_dir}/customer_segments"
     segment_rows = _write_counted(engagement_segments(totals), segments_path, "segment_customers", fmt="csv")
     test = feature_churn_test(totals)
@@ -123,4 +126,5 @@ def run_event_analysis_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_churn_wrangling_job(spark: SparkSession, folder: str) -> DataFrame:
-    return churn_wrangling(Snapshot(spark, folder), work_dir(spark, "churn_wrangling"))
+    s = Snapshot(spark, folder)
+    return churn_wrangling(s.customers, s.subscriptions, s.product_event_lines, work_dir(spark, "churn_wrangling"))
