@@ -10,19 +10,29 @@ def previous_rows(history: DataFrame, key: str, ts: str, prefix: str = "previous
     """Pair each row with every row of the same ``key`` at the greatest ``ts`` strictly
     below its own.
 
-    Rows at equal times are never each other's predecessor, and several rows tied at
-    the predecessor time all pair. The greatest earlier time comes from a RANGE frame
-    that ends one microsecond before the current row (so ties are excluded), then an
-    equi-join on ``(key, that time)`` attaches the predecessors. There is no theta join
-    and no per-key pairing of all rows. Rows without a predecessor are dropped.
+    Rows at equal times are never each other's predecessor, and several rows tied at the
+    predecessor time all pair. Rows without a predecessor are dropped. The predecessor's
+    columns are renamed with ``prefix``.
 
-    The predecessor's columns are renamed with ``prefix``.
+    A key's history is cut by calendar month so that no task holds a whole key: within
+    a (key, month) the greatest earlier time comes from a RANGE frame ending one
+    microsecond before the row; otherwise it is the latest time of the key's earlier
+    months, a running maximum over the small (key, month) table. An equi-join on
+    ``(key, predecessor time)`` then attaches the predecessors; there is no theta join.
     """
-    micros = F.unix_micros(F.col(ts))
-    w = Window.partitionBy(key).orderBy(micros).rangeBetween(Window.unboundedPreceding, -1)
-    current = history.withColumn("_prev_us", F.max(micros).over(w)).where(F.col("_prev_us").isNotNull())
+    us = F.unix_micros(F.col(ts))
+    month = F.trunc(F.to_date(F.col(ts)), "month")
+    rows = history.withColumn("_us", us).withColumn("_month", month)
+    in_month = Window.partitionBy(key, "_month").orderBy("_us").rangeBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_prev_in_month", F.max("_us").over(in_month))
+    months = rows.groupBy(key, "_month").agg(F.max("_us").alias("_month_max"))
+    earlier = Window.partitionBy(key).orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
+    months = months.withColumn("_prev_month_max", F.max("_month_max").over(earlier)).drop("_month_max")
+    current = (rows.join(months, [key, "_month"])
+               .withColumn("_prev_us", F.coalesce("_prev_in_month", "_prev_month_max"))
+               .where(F.col("_prev_us").isNotNull()))
     prev = history.select(
-        F.col(key).alias("_pk"), F.unix_micros(F.col(ts)).alias("_pk_us"),
+        F.col(key).alias("_pk"), us.alias("_pk_us"),
         *[F.col(c).alias(prefix + c) for c in history.columns if c != key])
     joined = current.join(prev, (current[key] == prev["_pk"]) & (current["_prev_us"] == prev["_pk_us"]))
-    return joined.drop("_prev_us", "_pk", "_pk_us")
+    return joined.drop("_us", "_month", "_prev_in_month", "_prev_month_max", "_prev_us", "_pk", "_pk_us")

@@ -194,17 +194,19 @@ def tier_churn_rate_monthly(customers: DataFrame, subscriptions: DataFrame, plan
     """
     tiers = plans.select("plan_id", "plan_tier")
     churned = customers.where(F.col("churned_at").isNotNull()).select("customer_id", "churned_at")
-    at_churn = (churned.join(subscriptions.select("customer_id", "plan_id", "created_at"), "customer_id", "left")
-                .where(F.col("created_at").isNull() | (F.col("created_at") <= F.col("churned_at"))))
-    latest = Window.partitionBy("customer_id")
-    held = (at_churn.withColumn("_last", F.max("created_at").over(latest))
-            .where(F.col("created_at").isNull() | (F.col("created_at") == F.col("_last")))
-            .join(tiers, "plan_id", "left"))
-    # Customers whose subscriptions all start after churn had no row above: add them with NULL tier.
-    covered = held.select("customer_id").distinct()
-    orphans = churned.join(covered, "customer_id", "left_anti").withColumn("plan_tier", F.lit(None).cast("string"))
-    churn_rows = held.select("customer_id", "churned_at", "plan_tier").unionByName(
-        orphans.select("customer_id", "churned_at", "plan_tier"))
+    subs = subscriptions.select("customer_id", "plan_id", "created_at")
+    before = (churned.join(subs, "customer_id")
+              .where(F.col("created_at") <= F.col("churned_at")))
+    # The latest time per churned customer is a partial aggregate (no per-customer
+    # window), then an equi-join picks the subscription(s) at that time.
+    latest = before.groupBy("customer_id").agg(F.max("created_at").alias("created_at"))
+    held = (before.join(latest, ["customer_id", "created_at"])
+            .join(tiers, "plan_id", "left")
+            .select("customer_id", "churned_at", "plan_tier"))
+    # Customers without a subscription at or before churn count under a NULL tier.
+    orphans = (churned.join(latest.select("customer_id"), "customer_id", "left_anti")
+               .withColumn("plan_tier", F.lit(None).cast("string")))
+    churn_rows = held.unionByName(orphans.select("customer_id", "churned_at", "plan_tier"))
     cells = (churn_rows.groupBy(month_start(F.col("churned_at")).alias("month"), "plan_tier")
              .agg(F.count_distinct("customer_id").alias("churned_customers")))
     last_month = cells.agg(F.max("month")).scalar()
