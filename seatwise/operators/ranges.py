@@ -1,18 +1,19 @@
-"""Counts of events in a closed trailing time range, per query point.
-
-A range join on ``key`` alone compares every point with every event of its key, which
-is quadratic in a hot key. Here time is cut into buckets as wide as the range, each
-point is expanded into the (at most two) buckets its range overlaps, and the join is an
-equi-join on ``(key, bucket)`` with the exact range as a residual condition. Each event
-lives in exactly one bucket, so nothing is counted twice, and a point only meets the
-events of roughly two range widths around it.
+"""Counts of events in a closed trailing time range, per query point, without pairs.
+
+The count of events of a key in ``[t - L, t]`` is ``C(t) - C'(t - L)``, where ``C(x)``
+counts the key's events at or before ``x`` and ``C'(x)`` those strictly before ``x``.
+Time is cut into day buckets. ``C(x)`` is the number of events in the key's earlier
+buckets — a running sum over a small (key, day) table — plus a running count inside
+the bucket of ``x``, where query rows are sorted among the bucket's events (after
+events at an equal time for ``C``, before them for ``C'``). No point is ever paired
+with an event, and a hot key is spread over its days, each sorted in its own task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
@@ -20,28 +21,46 @@ MICROS_PER_DAY = 86_400_000_000
 
 def trailing_counts(points: DataFrame, point_cols: list[str], point_key: str, point_ts: str,
                     events: DataFrame, event_key: str, event_ts: str, lookback_us: int,
-                    measures: Mapping[str, Column]) -> DataFrame:
+                    measures: Mapping[str, Column], bucket_us: int = MICROS_PER_DAY) -> DataFrame:
     """For each point row, count events of the same key with time in
     ``[point_ts - lookback, point_ts]`` (both ends included).
 
     ``measures`` maps an output name to a boolean condition on ``events``; each output
-    counts the matching events that satisfy it (use ``F.lit(True)`` for all). Points
+    counts the events in range that satisfy it (use ``F.lit(True)`` for all). Points
     without events get 0. ``point_cols`` must identify a point row; they are returned
     with the counts. Events with NULL key or time never count.
     """
-    width = int(lookback_us)
+    names = list(measures)
+    m_cols = [f"_m{i}" for i in range(len(names))]
     ev = (events
-          .select(F.col(event_key).alias("_ek"), F.unix_micros(F.col(event_ts)).alias("_et"),
-                  *[cond.alias(name) for name, cond in measures.items()])
-          .where(F.col("_ek").isNotNull() & F.col("_et").isNotNull())
-          .withColumn("_eb", F.floor(F.col("_et") / width)))
-    pt_us = F.unix_micros(F.col(point_ts))
-    pts = (points
-           .select(*point_cols, F.col(point_key).alias("_pk"), pt_us.alias("_pt"))
-           .withColumn("_pb", F.explode(F.sequence(F.floor((F.col("_pt") - width) / width),
-                                                   F.floor(F.col("_pt") / width)))))
-    cond = ((pts["_pk"] == ev["_ek"]) & (pts["_pb"] == ev["_eb"])
-            & ev["_et"].between(pts["_pt"] - width, pts["_pt"]))
-    joined = pts.join(ev, cond, "left")
-    return joined.groupBy(*point_cols).agg(*[F.count_if(F.coalesce(F.col(n), F.lit(False))).alias(n)
-                                             for n in measures])
+          .select(F.col(event_key).alias("_k"), F.unix_micros(F.col(event_ts)).alias("_t"),
+                  *[F.coalesce(c, F.lit(False)).cast("long").alias(m) for c, m in zip(measures.values(), m_cols)])
+          .where(F.col("_k").isNotNull() & F.col("_t").isNotNull())
+          .withColumn("_flag", F.lit(1))
+          .withColumn("_p", F.lit(None).cast(points.select(F.struct(*point_cols)).schema[0].dataType))
+          .withColumn("_side", F.lit(None).cast("int")))
+    pts = points.select(F.col(point_key).alias("_k"), F.unix_micros(F.col(point_ts)).alias("_t0"),
+                        F.struct(*point_cols).alias("_p"))
+    zeros = [F.lit(0).cast("long").alias(m) for m in m_cols]
+    # side 1: C(t), sorted after events at the same time; side -1: C'(t - L), sorted before.
+    upper = pts.select("_k", F.col("_t0").alias("_t"), *zeros, F.lit(2).alias("_flag"), "_p", F.lit(1).alias("_side"))
+    lower = pts.select("_k", (F.col("_t0") - int(lookback_us)).alias("_t"), *zeros, F.lit(0).alias("_flag"), "_p",
+                       F.lit(-1).alias("_side"))
+    rows = (ev.unionByName(upper).unionByName(lower)
+            .where(F.col("_k").isNotNull() & F.col("_t").isNotNull())
+            .withColumn("_b", F.floor(F.col("_t") / int(bucket_us))))
+    buckets = rows.groupBy("_k", "_b").agg(*[F.sum(m).alias(m) for m in m_cols])
+    earlier = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = buckets.select("_k", "_b", *[F.coalesce(F.sum(m).over(earlier), F.lit(0)).alias(f"_pre{m}")
+                                          for m in m_cols])
+    within = Window.partitionBy("_k", "_b").orderBy("_t", "_flag").rowsBetween(Window.unboundedPreceding, 0)
+    queries = (rows.select(*[F.sum(m).over(within).alias(f"_run{m}") for m in m_cols], "_k", "_b", "_p", "_side")
+               .where(F.col("_side").isNotNull()))
+    at = queries.join(prefix, ["_k", "_b"])
+    counts = at.groupBy("_p").agg(*[F.sum(F.col("_side") * (F.col(f"_pre{m}") + F.col(f"_run{m}"))).alias(n)
+                                    for m, n in zip(m_cols, names)])
+    counted = counts.select(*[F.col(f"_p.{c}").alias(c) for c in point_cols], *[F.col(n).cast("long") for n in names])
+    # Points without a key or time match nothing.
+    unmatched = (points.where(F.col(point_key).isNull() | F.col(point_ts).isNull())
+                 .select(*point_cols, *[F.lit(0).cast("long").alias(n) for n in names]))
+    return counted.unionByName(unmatched)

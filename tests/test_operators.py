@@ -69,3 +69,24 @@ def test_first_rows_per_group(spark):
     df = spark.createDataFrame([("a", 3), ("a", 1), ("a", 2), ("b", 5), (None, 1), (None, 0)], "g string, v long")
     got = sorted(first_rows_per_group(df, ["g"], [F.col("v").asc()], 2).collect(), key=lambda r: (r[0] is None, r[0] or "", r[1]))
     assert [(r["g"], r["v"]) for r in got] == [("a", 1), ("a", 2), ("b", 5), (None, 0), (None, 1)]
+
+
+def test_trailing_counts_match_brute_force(spark):
+    import datetime as dt
+
+    from seatwise.operators.ranges import trailing_counts
+    rng = random.Random(11)
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+
+    def t():
+        return base + dt.timedelta(seconds=rng.choice([0, 1, 86399, 86400, 3600 * rng.randint(0, 24 * 40)]))
+    events = [(rng.choice([1, 1, 1, 2, None]), t(), rng.choice(["urgent", "low"])) for _ in range(300)]
+    points = [(i, rng.choice([1, 2, 3, None]), t()) for i in range(80)]
+    ev = spark.createDataFrame(events, "k long, ts timestamp, pr string")
+    pt = spark.createDataFrame(points, "id long, k long, ts timestamp")
+    got = {r["id"]: (r["n"], r["u"]) for r in trailing_counts(
+        pt, ["id", "k", "ts"], "k", "ts", ev, "k", "ts", 7 * 86_400_000_000,
+        {"n": F.lit(True), "u": F.col("pr") == "urgent"}).collect()}
+    for i, k, at in points:
+        hits = [p for kk, e, p in events if k is not None and kk == k and at - dt.timedelta(days=7) <= e <= at]
+        assert got[i] == (len(hits), sum(p == "urgent" for p in hits)), i
