@@ -8,76 +8,104 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from seatwise import schemas
 from seatwise.sources.keyed import KeyedTable
 from seatwise.streaming.feeds import feed, start
 
-# The state functions below run in Python workers; shipping this module's code with
-# them by value means executors need no installed copy of the package.
+# The state function below runs in Python workers; shipping this module's code with it
+# by value means executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BURST_TICKETS = 4
 BURST_WINDOW_US = 30 * 86_400_000_000
 
-_OUT = StructType([StructField("customer_id", LongType()), StructField("first_alert_us", LongType()),
-                   StructField("alert_tickets", LongType()), StructField("newly_alerted", BooleanType())])
-_STATE = StructType([StructField("times", ArrayType(LongType())), StructField("alerted", BooleanType())])
+_OUT = StructType([StructField("customer_id", LongType()), StructField("bucket", LongType()),
+                   StructField("first_alert_us", LongType()), StructField("alert_tickets", LongType())])
+_STATE = StructType([StructField("own", ArrayType(LongType())), StructField("previous", ArrayType(LongType()))])
 
 
-def alerting_times(times: np.ndarray, tickets: int = BURST_TICKETS, window_us: int = BURST_WINDOW_US) -> np.ndarray:
-    """Times t (one per ticket) with at least ``tickets`` tickets in [t - window, t]."""
-    t = np.sort(times)
-    right = np.searchsorted(t, t, side="right")
-    left = np.searchsorted(t, t - window_us, side="left")
-    return t[(right - left) >= tickets]
+def alerting_times(own: np.ndarray, context: np.ndarray, tickets: int = BURST_TICKETS,
+                   window_us: int = BURST_WINDOW_US) -> np.ndarray:
+    """Times t of ``own`` (one per ticket) with at least ``tickets`` tickets of
+    ``own`` and ``context`` together in [t - window, t]."""
+    t = np.sort(np.concatenate([own, context]))
+    o = np.sort(own)
+    right = np.searchsorted(t, o, side="right")
+    left = np.searchsorted(t, o - window_us, side="left")
+    return o[(right - left) >= tickets]
 
 
 def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    new = np.concatenate([b["t"].to_numpy(dtype=np.int64) for b in batches])
-    old, alerted = (np.asarray(state.get[0], dtype=np.int64), bool(state.get[1])) if state.exists \
-        else (np.empty(0, dtype=np.int64), False)
-    times = np.concatenate([old, new])
-    hits = alerting_times(times)
-    state.update((times.tolist(), alerted or hits.size > 0))
+    rows = pd.concat(list(batches), ignore_index=True)
+    own_new = rows.loc[rows["role"] == 0, "t"].to_numpy(dtype=np.int64)
+    prev_new = rows.loc[rows["role"] == 1, "t"].to_numpy(dtype=np.int64)
+    if state.exists:
+        own = np.concatenate([np.asarray(state.get[0], dtype=np.int64), own_new])
+        prev = np.concatenate([np.asarray(state.get[1], dtype=np.int64), prev_new])
+    else:
+        own, prev = own_new, prev_new
+    state.update((own.tolist(), prev.tolist()))
+    hits = alerting_times(own, prev)
     if hits.size:
-        yield pd.DataFrame({"customer_id": [key[0]], "first_alert_us": [int(hits.min())],
-                            "alert_tickets": [int(hits.size)], "newly_alerted": [not alerted]})
+        yield pd.DataFrame({"customer_id": [key[0]], "bucket": [key[1]],
+                            "first_alert_us": [int(hits.min())], "alert_tickets": [int(hits.size)]})
 
 
 def burst_updates(tickets: DataFrame) -> DataFrame:
-    """Per customer whose tickets changed in a micro-batch and who alerts: the earliest
-    alerting ticket time and the number of alerting tickets over all tickets so far.
-
-    The state keeps each customer's ticket times, so the result does not depend on the
-    arrival order, and ``newly_alerted`` is true only in the micro-batch where the
-    customer first alerts.
+    """Per (customer, 30-day bucket) touched in a micro-batch and alerting: the earliest
+    alerting ticket time of the bucket and its number of alerting tickets, over all
+    tickets so far.
+
+    A ticket's range [t - 30 days, t] lies in its own bucket and the one before, so
+    each ticket is kept in its own bucket's state and, as context, in the next one's.
+    No state holds more than about 60 days of one customer, a hot customer is spread
+    over its buckets, and the result does not depend on the arrival order.
     """
     t = (tickets.where(F.col("customer_id").isNotNull() & F.col("created_at").isNotNull())
          .select("customer_id", F.unix_micros("created_at").alias("t")))
-    return t.groupBy("customer_id").applyInPandasWithState(_update, _OUT, _STATE, "update",
-                                                           GroupStateTimeout.NoTimeout)
+    bucket = F.floor(F.col("t") / BURST_WINDOW_US).cast("long")
+    routed = t.select("customer_id", "t", F.explode(F.array(
+        F.struct(bucket.alias("bucket"), F.lit(0).alias("role")),
+        F.struct((bucket + 1).alias("bucket"), F.lit(1).alias("role")))).alias("r")) \
+        .select("customer_id", F.col("r.bucket").alias("bucket"), "t", F.col("r.role").alias("role"))
+    return routed.groupBy("customer_id", "bucket").applyInPandasWithState(
+        _update, _OUT, _STATE, "update", GroupStateTimeout.NoTimeout)
 
 
 def start_ticket_burst_alerts(spark: SparkSession, source: str, table: str, alerts: str, checkpoint: str,
                               trigger: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep the per-customer alert table at ``table`` and append each first alert once
-    to ``alerts`` (one folder per micro-batch, replaced if the micro-batch is replayed)."""
+    """Keep per-(customer, bucket) alert counts at ``table`` and append each customer's
+    first alert once to ``alerts`` (one folder per micro-batch, replaced if replayed)."""
     updates = burst_updates(feed(spark, source, schemas.SUPPORT_TICKETS, max_files_per_trigger))
-    sink = KeyedTable(spark, table, ["customer_id"])
+    sink = KeyedTable(spark, table, ["customer_id", "bucket"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("customer_id", F.timestamp_micros("first_alert_us").alias("first_alert_at"),
-                            "alert_tickets", "newly_alerted").persist()
-        sink.upsert(rows.select("customer_id", "first_alert_at", "alert_tickets"))
-        (rows.where("newly_alerted").select("customer_id", "first_alert_at")
-         .write.mode("overwrite").parquet(f"{alerts}/batch={batch_id}"))
+        rows = batch.select("customer_id", "bucket", F.timestamp_micros("first_alert_us").alias("first_alert_at"),
+                            "alert_tickets").persist()
+        sink.upsert(rows)
+        first = rows.groupBy("customer_id").agg(F.min("first_alert_at").alias("first_alert_at"))
+        try:
+            sent = (spark.read.parquet(alerts).where(F.col("batch") != batch_id).select("customer_id"))
+            first = first.join(sent, "customer_id", "left_anti")
+        except AnalysisException:
+            pass
+        first.write.mode("overwrite").parquet(f"{alerts}/batch={batch_id}")
         rows.unpersist()
 
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     return start(writer, trigger)
+
+
+def read_burst_alerts(spark: SparkSession, table: str) -> DataFrame:
+    """One row per alerting customer: earliest alerting ticket time and alerting tickets."""
+    rows = KeyedTable(spark, table, ["customer_id", "bucket"]).read(
+        "customer_id bigint, bucket bigint, first_alert_at timestamp, alert_tickets bigint")
+    return rows.groupBy("customer_id").agg(F.min("first_alert_at").alias("first_alert_at"),
+                                           F.sum("alert_tickets").cast("long").alias("alert_tickets"))

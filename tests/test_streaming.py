@@ -100,14 +100,15 @@ def _bursts_brute_force(tickets):
 def test_ticket_bursts_do_not_depend_on_arrival_order(spark, tmp_path):
     src, table, alert_log, ckpt = (str(tmp_path / n) for n in ("src", "table", "alerts", "ckpt"))
     base = dt.datetime(2024, 1, 1)
-    times = [0, 5, 10, 29, 30, 30, 31, 90, 91, 92, 200]
+    times = [0, 5, 10, 29, 30, 30, 31, 58, 59, 60, 61, 90, 91, 92, 200]
     tickets = [(7, base + dt.timedelta(days=d)) for d in times] + [(8, base + dt.timedelta(days=d)) for d in (0, 1, 2)]
     rows = [(i, c, t.replace(tzinfo=dt.timezone.utc), "normal", None, "s") for i, (c, t) in enumerate(tickets)]
     rows.append((99, None, ts("2024-01-02 00:00:00"), "normal", None, "s"))
     for part in (rows[8:], rows[:8]):  # later tickets arrive first
         _write(spark, part, schemas.SUPPORT_TICKETS, src)
         alerts.start_ticket_burst_alerts(spark, src, table, alert_log, ckpt).awaitTermination()
-    got = {r["customer_id"]: (r["first_alert_at"], r["alert_tickets"]) for r in KeyedTable(spark, table, ["customer_id"]).read().collect()}
+    got = {r["customer_id"]: (r["first_alert_at"], r["alert_tickets"])
+           for r in alerts.read_burst_alerts(spark, table).collect()}
     assert got == _bursts_brute_force(tickets)
     sent = spark.read.parquet(alert_log).groupBy("customer_id").count().collect()
     assert [(r["customer_id"], r["count"]) for r in sent] == [(7, 1)]
