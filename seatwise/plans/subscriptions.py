@@ -229,6 +229,29 @@ def tier_churn_rate_monthly(customers: DataFrame, subscriptions: DataFrame, plan
                            F.col("churned_customers") / F.col("customers_at_start")).alias("churn_rate")))
 
 
+def active_customers_by_tier_monthly(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
+    """Customers holding a subscription on each plan tier at the first day of each month.
+
+    A subscription covers month start m when start_date <= m and its end_date is NULL
+    or later than m (the base of the monthly churn rate). Months run up to the month of
+    the latest start_date. Each subscription expands into the month starts it covers, a
+    row count that grows with the data, never with pairs of subscriptions; one row per
+    (month, tier) with at least one customer.
+    """
+    step = F.make_ym_interval(F.lit(0), F.lit(1))
+    last_month = subscriptions.agg(F.trunc(F.max("start_date"), "month")).scalar()
+    first_month = F.trunc(F.date_add(F.col("start_date"), -1), "month") + step
+    spans = (subscriptions.select("customer_id", "plan_id", "start_date", "end_date")
+             .join(plans.select("plan_id", "plan_tier"), "plan_id")
+             .withColumn("_first", first_month)
+             .where(F.col("_first") <= last_month)
+             .select("customer_id", "plan_tier", "end_date",
+                     F.explode(F.sequence(F.col("_first"), last_month, step)).alias("month"))
+             .where(F.col("end_date").isNull() | (F.col("end_date") > F.col("month"))))
+    return (spans.groupBy("month", "plan_tier")
+            .agg(F.count_distinct("customer_id").alias("active_customers")))
+
+
 # --- snapshot runners -----------------------------------------------------------------
 
 def run_customer_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
@@ -282,3 +305,8 @@ def run_growth_churn_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def run_tier_churn_rate_monthly(spark: SparkSession, folder: str) -> DataFrame:
     s = Snapshot(spark, folder)
     return tier_churn_rate_monthly(s.customers, s.subscriptions, s.plans)
+
+
+def run_active_customers_by_tier_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    s = Snapshot(spark, folder)
+    return active_customers_by_tier_monthly(s.subscriptions, s.plans)
