@@ -252,6 +252,32 @@ def active_customers_by_tier_monthly(subscriptions: DataFrame, plans: DataFrame)
             .agg(F.count_distinct("customer_id").alias("active_customers")))
 
 
+def tier_churn_rate_rolling(customers: DataFrame, subscriptions: DataFrame, plans: DataFrame,
+                            months: int = 3) -> DataFrame:
+    """Churn rate per plan tier pooled over a trailing window of calendar months.
+
+    For each (month, tier) with customers at the month start: churned customers of the
+    month on that tier (as in :func:`tier_churn_rate_monthly`), and over this month and
+    the ``months - 1`` calendar months before it, the churned customers and the
+    customers at each month start summed; the rolling rate is their ratio. The window
+    is a RANGE over a month index, so months without customers are skipped, not
+    counted, and it runs over the few rows of one tier.
+    """
+    base = active_customers_by_tier_monthly(subscriptions, plans).withColumnRenamed(
+        "active_customers", "customers_at_start")
+    churned = (tier_churn_rate_monthly(customers, subscriptions, plans)
+               .where(F.col("plan_tier").isNotNull()).select("month", "plan_tier", "churned_customers"))
+    rows = (base.join(churned, ["month", "plan_tier"], "left")
+            .withColumn("churned_customers", F.coalesce("churned_customers", F.lit(0)).cast("long"))
+            .withColumn("_mi", F.year("month") * 12 + F.month("month")))
+    w = Window.partitionBy("plan_tier").orderBy("_mi").rangeBetween(-(months - 1), 0)
+    return (rows.withColumn("churned_window", F.sum("churned_customers").over(w))
+            .withColumn("customers_window", F.sum("customers_at_start").over(w))
+            .select("month", "plan_tier", "churned_customers", "customers_at_start", "churned_window",
+                    "customers_window",
+                    safe_ratio(F.col("churned_window"), F.col("customers_window")).alias("rolling_churn_rate")))
+
+
 # --- snapshot runners -----------------------------------------------------------------
 
 def run_customer_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
@@ -310,3 +336,8 @@ def run_tier_churn_rate_monthly(spark: SparkSession, folder: str) -> DataFrame:
 def run_active_customers_by_tier_monthly(spark: SparkSession, folder: str) -> DataFrame:
     s = Snapshot(spark, folder)
     return active_customers_by_tier_monthly(s.subscriptions, s.plans)
+
+
+def run_tier_churn_rate_rolling(spark: SparkSession, folder: str) -> DataFrame:
+    s = Snapshot(spark, folder)
+    return tier_churn_rate_rolling(s.customers, s.subscriptions, s.plans)
