@@ -16,7 +16,7 @@ from seatwise.functions.numeric import safe_ratio
 from seatwise.operators.checks import check_report, failing_rows, flag
 from seatwise.operators.ranking import ordinal_positions
 from seatwise.session import work_dir
-from seatwise.sources.documents import NORMALIZED_COLUMNS, normalize_activity, parse_activity
+from seatwise.sources.documents import NORMALIZED_COLUMNS, merge_redeliveries, normalize_activity, parse_activity
 from seatwise.sources.tables import Snapshot
 
 ONBOARDING_STAGES = ("signup", "first_login", "workspace_created", "first_project", "invited_teammate")
@@ -260,11 +260,11 @@ def activity_validation(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     distinct ids). ``documents`` is the number of distinct ids.
     """
     parsed = parse_activity(lines)
-    per_id = Window.partitionBy("_id")
-    docs = (parsed
-            .withColumn("_line", F.row_number().over(per_id.orderBy("received_at", "doc_hash")))
-            .withColumn("_lines", F.count(F.lit(1)).over(per_id))
-            .where(F.col("_line") == 1))
+    # Lines per id come from a partial aggregate and the earliest line from a window
+    # cut to one row per id before the shuffle, so an id delivered very many times
+    # never reaches one task whole; both sides are one row per id.
+    lines_per_id = parsed.groupBy("_id").agg(F.count(F.lit(1)).alias("_lines"))
+    docs = merge_redeliveries(parsed, ("is_object", "has_timestamp")).join(lines_per_id, "_id")
     obj = F.col("is_object")
     late = (F.unix_micros("received_at") - F.unix_micros("event_ts")) > 24 * 3_600_000_000
     checks = {

@@ -55,9 +55,11 @@ NORMALIZED_COLUMNS = ["_id", "customer_id", "member_id", "event_type", "event_ts
 def merge_redeliveries(parsed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per distinct _id: its earliest line (ties by the line's hash).
 
-    One shuffle on _id, a key without hot values, then one sort inside each partition
-    picks the first line; no partial aggregation is attempted, as nearly every _id is
-    unique. Columns a downstream analysis never reads are pruned before the shuffle.
+    One shuffle on _id, then one sort inside each partition picks the first line.
+    Spark cuts the ``row_number() == 1`` window to the first line per _id inside each
+    map task as well (a partial window group limit), so an _id delivered very many
+    times sends at most one line per task across the shuffle. Columns a downstream
+    analysis never reads are pruned before the shuffle.
     """
     first = Window.partitionBy("_id").orderBy("received_at", "doc_hash")
     return (parsed.withColumn("_line", F.row_number().over(first))
