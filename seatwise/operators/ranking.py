@@ -55,7 +55,9 @@ def ordinal_positions(df: DataFrame, order: Sequence[Column], groups: Sequence[s
     # One row per (slice, group present in it): at most slices + groups - 1 rows, since
     # the slices are contiguous ranges of the (group, order) ordering. Broadcast it only
     # when that bound is checked to be small; many groups fall back to a shuffled join.
-    offsets = offsets.checkpoint()
+    # It derives from the checkpointed rows, so a recomputed copy is identical; caching
+    # it is enough to count it and join it without a second pass over the rows.
+    offsets = offsets.cache()
     small = offsets.count() <= MAX_BROADCAST_OFFSETS
     positioned = indexed.join(F.broadcast(offsets) if small else offsets, keys)
     return (positioned
@@ -94,6 +96,37 @@ def equal_frequency_bucket(position: Column, rows: Column, buckets: int) -> Colu
     return F.when(n <= 1, F.lit(1)).otherwise(F.greatest(F.lit(1), raw.cast("int")))
 
 
+def interpolated_percentiles(df: DataFrame, value: str, groups: Sequence[str], percentiles: Sequence[float],
+                             names: Sequence[str] | None = None, slices: int | None = None) -> DataFrame:
+    """Exact, linearly interpolated percentiles of the non-NULL ``value`` per group.
+
+    For ``n`` sorted values and fraction ``p``, the percentile sits at 0-based position
+    ``(n - 1) p``, between the values at its floor and ceiling. The values are numbered
+    with :func:`ordinal_positions`, so a group's values are spread over range slices
+    rather than held in one task or one aggregation buffer; only the (at most two per
+    fraction) rows at the needed positions reach the final aggregate. One row per group
+    with a non-NULL value; columns ``names`` (default ``p0``, ``p1``, ...).
+    """
+    names = list(names) if names else [f"p{i}" for i in range(len(percentiles))]
+    vals = df.where(F.col(value).isNotNull()).select(*groups, value)
+    pos = ordinal_positions(vals, [F.col(value).asc()], groups, slices, name="_p")
+    n1 = (F.col("_group_rows") - 1).cast("double")
+    wanted, outputs = F.lit(False), []
+    for frac, name in zip(percentiles, names):
+        at = n1 * F.lit(float(frac))
+        lo, hi = F.floor(at) + 1, F.ceil(at) + 1
+        wanted = wanted | (F.col("_p") == lo) | (F.col("_p") == hi)
+        outputs.append((name, at, lo, hi))
+    picked = pos.where(wanted)
+    aggs = []
+    for name, at, lo, hi in outputs:
+        v_lo = F.max(F.when(F.col("_p") == lo, F.col(value).cast("double")))
+        v_hi = F.max(F.when(F.col("_p") == hi, F.col(value).cast("double")))
+        w = F.max(at - F.floor(at))
+        aggs.append(F.when(w == 0, v_lo).otherwise(v_lo + (v_hi - v_lo) * w).alias(name))
+    return picked.groupBy(*groups).agg(*aggs)
+
+
 def first_rows_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
     """The first ``n`` rows of each group under ``order`` (a per-group preview or top-n);
     each group is ranked in its own window partition."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from seatwise.functions.calendar import hours_between, iso_week, iso_weekday, iso_year, month_start, utc_date
 from seatwise.functions.numeric import safe_ratio
 from seatwise.operators.checks import check_report, failing_rows, flag
-from seatwise.operators.ranking import ordinal_positions
+from seatwise.operators.ranking import interpolated_percentiles
 from seatwise.session import work_dir
 from seatwise.sources.documents import NORMALIZED_COLUMNS, merge_redeliveries, normalize_activity, parse_activity
 from seatwise.sources.tables import Snapshot
@@ -52,16 +52,22 @@ def weekly_sessions(activity: DataFrame, percentiles=(0.25, 0.5, 0.75)) -> DataF
     """Per customer and ISO week: documents and exact, linearly interpolated quartiles of
     session duration (all 0.0 when the week has no duration).
 
-    The exact percentile keeps one count per distinct duration value of the group, so
-    its memory follows the number of distinct durations, not the number of documents.
+    Counts are a plain aggregate; the quartiles come from
+    :func:`interpolated_percentiles`, which numbers each week's durations across range
+    slices, so a very busy customer-week is never sorted or buffered in one task.
     """
-    q = F.percentile("session_duration_sec", list(percentiles))
-    agg = (activity.where(_cust().isNotNull() & _ts().isNotNull())
-           .groupBy("customer_id", iso_year(_ts()).alias("year"), iso_week(_ts()).alias("week"))
-           .agg(F.count(F.lit(1)).alias("sessions"), q.alias("_q")))
-    return agg.select("customer_id", "year", "week", "sessions",
-                      *[F.coalesce(F.col("_q")[i], F.lit(0.0)).alias(name)
-                        for i, name in enumerate(["p25", "p50", "p75"])])
+    keys = ["customer_id", "year", "week"]
+    # The four narrow columns are stored once, as the counts, the range sampling and
+    # the numbering all read them.
+    weeks = (activity.where(_cust().isNotNull() & _ts().isNotNull())
+             .select("customer_id", iso_year(_ts()).alias("year"), iso_week(_ts()).alias("week"),
+                     "session_duration_sec")
+             .checkpoint())
+    counts = weeks.groupBy(*keys).agg(F.count(F.lit(1)).alias("sessions"))
+    names = ["p25", "p50", "p75"]
+    quartiles = interpolated_percentiles(weeks, "session_duration_sec", keys, percentiles, names)
+    return counts.join(quartiles, keys, "left").select(
+        *keys, "sessions", *[F.coalesce(F.col(n), F.lit(0.0)).alias(n) for n in names])
 
 
 def weekly_avg_sessions_per_user(activity: DataFrame) -> DataFrame:
@@ -106,15 +112,6 @@ def onboarding_funnel(activity: DataFrame, stages=ONBOARDING_STAGES) -> DataFram
     return table.select("stage_order", "stage", "events", drop.alias("drop_off_pct"))
 
 
-def median_by_group(values: DataFrame, group: str, value: str) -> DataFrame:
-    """Exact median of ``value`` per ``group`` (mean of the middle two for an even
-    count), without gathering a group's values in one task."""
-    pos = ordinal_positions(values.select(group, value), [F.col(value).asc()], [group], name="_p")
-    n = F.col("_group_rows")
-    middle = (F.col("_p") == F.floor((n + 1) / 2)) | (F.col("_p") == F.floor(n / 2) + 1)
-    return pos.where(middle).groupBy(group).agg(F.avg(value).alias("median"))
-
-
 def user_onboarding_funnel(activity: DataFrame, stages=ONBOARDING_STAGES) -> DataFrame:
     """Members reaching each onboarding stage in order, stage conversion, and the
     median hours from the previous stage.
@@ -140,7 +137,7 @@ def user_onboarding_funnel(activity: DataFrame, stages=ONBOARDING_STAGES) -> Dat
         all_steps = all_steps.unionByName(s)
     all_steps = all_steps.checkpoint()
     members = all_steps.groupBy("stage_order").agg(F.count(F.lit(1)).alias("members"))
-    medians = median_by_group(all_steps.where(F.col("hours").isNotNull()), "stage_order", "hours")
+    medians = interpolated_percentiles(all_steps, "hours", ["stage_order"], [0.5], ["median"])
     table = (_stage_table(activity.sparkSession, stages)
              .join(F.broadcast(members), "stage_order", "left")
              .join(F.broadcast(medians), "stage_order", "left")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from seatwise.functions.numeric import round_ratio_half_away
 from seatwise.operators.components import connected_components
-from seatwise.operators.ranking import equal_frequency_bucket, ordinal_positions, rank_with_gaps
+from seatwise.operators.ranking import (equal_frequency_bucket, interpolated_percentiles, ordinal_positions,
+                                       rank_with_gaps)
 from seatwise.sources.keyed import KeyedTable
 
 
@@ -32,6 +33,22 @@ def test_rank_with_gaps_matches_sql_rank_with_nulls_first(spark):
     assert got.join(ref, "id").where(F.col("rank") != F.col("r")).count() == 0
 
 
+def test_interpolated_percentiles_match_exact_percentile(spark):
+    rng = random.Random(9)
+    rows = [(rng.choice(["a", "b", "c"]), rng.choice([None, 0.0, 1.5, 2.0, 2.0, 7.25, 10.0, -3.0])) for _ in range(600)]
+    rows += [("one", 4.0), ("nulls", None), ("nulls", None), ("pair", 1.0), ("pair", 2.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = interpolated_percentiles(df, "v", ["g"], [0.25, 0.5, 0.75, 0.9], slices=6)
+    ref = (df.where(F.col("v").isNotNull()).groupBy("g")
+           .agg(F.percentile("v", [0.25, 0.5, 0.75, 0.9]).alias("q"))
+           .select("g", *[F.col("q")[i].alias(f"r{i}") for i in range(4)]))
+    joined = got.join(ref, "g", "full")
+    assert joined.count() == 5
+    for r in joined.collect():
+        for i in range(4):
+            assert abs(r[f"p{i}"] - r[f"r{i}"]) < 1e-9, r
+
+
 def test_equal_frequency_bucket_sizes(spark):
     for n, sizes in [(1, [1, 0, 0]), (4, [2, 1, 1]), (5, [2, 1, 2]), (6, [2, 2, 2]), (7, [3, 2, 2])]:
         df = spark.range(1, n + 1).withColumn("b", equal_frequency_bucket(F.col("id"), F.lit(n), 3))
