@@ -16,7 +16,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     label among itself and its neighbours, then the label of its label. The number of
     rounds grows with the logarithm of the longest chain. Each round's labels are
     checkpointed to the shared folder, which keeps the plan short and survives lost
-    executors. Returns ``(vertex, component)``.
+    executors. Returns ``(vertex, component)``; raises if the labels still change after
+    ``max_iterations`` rounds rather than return unfinished components.
     """
     checkpoint_root(edges.sparkSession)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a is not null and b is not null")
@@ -38,4 +39,6 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         labels = jumped
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components did not converge in {max_iterations} rounds")
     return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))

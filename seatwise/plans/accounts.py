@@ -18,6 +18,16 @@ from seatwise.sources.keyed import KeyedTable
 from seatwise.sources.tables import Snapshot
 
 
+def _match_keys(customers: DataFrame, members: DataFrame) -> DataFrame:
+    """Each account's duplicate-match keys: (folded company name, contact e-mail domain,
+    team member e-mail), one row per member row, with all three parts known."""
+    acc = (customers
+           .select("customer_id", "company_name", folded_name(F.col("company_name")).alias("_name"),
+                   email_domain(F.col("contact_email")).alias("domain"))
+           .where(F.col("_name").isNotNull() & F.col("domain").isNotNull()))
+    return acc.join(members.select("customer_id", "email").where(F.col("email").isNotNull()), "customer_id")
+
+
 def duplicate_accounts(customers: DataFrame, members: DataFrame) -> DataFrame:
     """Pairs of accounts (lower id first) with the same company name ignoring case, the
     same contact e-mail domain and a shared team member e-mail.
@@ -25,11 +35,7 @@ def duplicate_accounts(customers: DataFrame, members: DataFrame) -> DataFrame:
     All three signals form one equi-join key, so each key block only pairs accounts that
     already agree on name and domain; one row per matching pair of member rows.
     """
-    acc = (customers
-           .select("customer_id", "company_name", folded_name(F.col("company_name")).alias("_name"),
-                   email_domain(F.col("contact_email")).alias("domain"))
-           .where(F.col("_name").isNotNull() & F.col("domain").isNotNull()))
-    side = acc.join(members.select("customer_id", "email").where(F.col("email").isNotNull()), "customer_id")
+    side = _match_keys(customers, members)
     a, b = side.alias("a"), side.alias("b")
     cond = ((F.col("a._name") == F.col("b._name")) & (F.col("a.domain") == F.col("b.domain"))
             & (F.col("a.email") == F.col("b.email")) & (F.col("a.customer_id") < F.col("b.customer_id")))
@@ -42,9 +48,20 @@ def duplicate_accounts(customers: DataFrame, members: DataFrame) -> DataFrame:
 
 def duplicate_account_groups(customers: DataFrame, members: DataFrame) -> DataFrame:
     """Accounts linked directly or through chains of duplicate pairs: each linked
-    account with its group's least id and size."""
-    edges = duplicate_accounts(customers, members).select(
-        F.col("customer_1").alias("src"), F.col("customer_2").alias("dst")).distinct()
+    account with its group's least id and size.
+
+    Accounts sharing one match key are all pairwise duplicates, so linking each of them
+    to the key's least account gives the same groups with one edge per (account, key)
+    instead of every pair; a key shared by very many accounts stays linear. The key's
+    least account and account count come from a partial aggregate.
+    """
+    keys = ["_name", "domain", "email"]
+    account_keys = _match_keys(customers, members).select("customer_id", *keys).distinct()
+    hubs = (account_keys.groupBy(*keys)
+            .agg(F.min("customer_id").alias("hub"), F.max("customer_id").alias("_last"))
+            .where(F.col("hub") < F.col("_last")))
+    edges = (account_keys.join(hubs, keys)
+             .select(F.col("customer_id").alias("src"), F.col("hub").alias("dst")).distinct())
     comp = connected_components(edges)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return comp.join(sizes, "component").select(

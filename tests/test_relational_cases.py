@@ -116,3 +116,35 @@ def test_duplicate_accounts_need_name_domain_and_member(spark):
         [(1, 2, "x@p.example"), (1, 2, "y@p.example")]
     groups = {r["customer_id"]: (r["group_id"], r["group_size"]) for r in duplicate_account_groups(customers, members).collect()}
     assert groups == {1: (1, 2), 2: (1, 2)}
+
+
+def test_duplicate_account_groups_match_union_find_over_pairs(spark):
+    # Made-up accounts and addresses: few names, domains and member e-mails, so keys
+    # repeat, chains form through different shared e-mails, and one key is very common.
+    import random
+    rng = random.Random(21)
+    names = ["Acme", "ACME", "Globex", "globex", None]
+    customers = frame(spark, "customers", [
+        (i, rng.choice(names), f"c{i}@{rng.choice(['a.example', 'b.example', 'A.example'])}",
+         ts("2021-01-01 00:00:00"), None) for i in range(1, 121)])
+    pool = ["hub@p.example"] * 6 + [f"m{k}@p.example" for k in range(40)] + [None]
+    members = frame(spark, "team_members", [
+        (m, rng.randint(1, 120), rng.choice(pool), "member", ts("2021-01-01 00:00:00")) for m in range(300)])
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+    for r in duplicate_accounts(customers, members).collect():
+        a, b = find(r["customer_1"]), find(r["customer_2"])
+        parent[max(a, b)] = min(a, b)
+    roots = {v: find(v) for v in list(parent)}
+    sizes = {}
+    for root in roots.values():
+        sizes[root] = sizes.get(root, 0) + 1
+    expected = {v: (root, sizes[root]) for v, root in roots.items()}
+    got = {r["customer_id"]: (r["group_id"], r["group_size"])
+           for r in duplicate_account_groups(customers, members).collect()}
+    assert len(expected) > 10
+    assert got == expected
