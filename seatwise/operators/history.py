@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatwise.operators.ranking import ordinal_positions
+
 
 def previous_rows(history: DataFrame, key: str, ts: str, prefix: str = "previous_") -> DataFrame:
     """Pair each row with every row of the same ``key`` at the greatest ``ts`` strictly
@@ -14,25 +16,24 @@ def previous_rows(history: DataFrame, key: str, ts: str, prefix: str = "previous
     predecessor time all pair. Rows without a predecessor are dropped. The predecessor's
     columns are renamed with ``prefix``.
 
-    A key's history is cut by calendar month so that no task holds a whole key: within
-    a (key, month) the greatest earlier time comes from a RANGE frame ending one
-    microsecond before the row; otherwise it is the latest time of the key's earlier
-    months, a running maximum over the small (key, month) table. An equi-join on
-    ``(key, predecessor time)`` then attaches the predecessors; there is no theta join.
+    The distinct (key, time) pairs are numbered per key with
+    :func:`ordinal_positions`, which spreads a busy key over range slices instead of
+    one window partition; a time's predecessor is the time numbered one before it, an
+    equi-join on (key, position). Rows then meet their predecessors through equi-joins on
+    (key, time), which are unique per time, so no task holds a whole key and there is no
+    theta join.
     """
     us = F.unix_micros(F.col(ts))
-    month = F.trunc(F.to_date(F.col(ts)), "month")
-    rows = history.withColumn("_us", us).withColumn("_month", month)
-    in_month = Window.partitionBy(key, "_month").orderBy("_us").rangeBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("_prev_in_month", F.max("_us").over(in_month))
-    months = rows.groupBy(key, "_month").agg(F.max("_us").alias("_month_max"))
-    earlier = Window.partitionBy(key).orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
-    months = months.withColumn("_prev_month_max", F.max("_month_max").over(earlier)).drop("_month_max")
-    current = (rows.join(months, [key, "_month"])
-               .withColumn("_prev_us", F.coalesce("_prev_in_month", "_prev_month_max"))
-               .where(F.col("_prev_us").isNotNull()))
+    times = (history.select(F.col(key).alias("_k"), us.alias("_t"))
+             .where(F.col("_k").isNotNull() & F.col("_t").isNotNull()).distinct())
+    numbered = ordinal_positions(times, [F.col("_t").asc()], ["_k"], name="_pos").drop("_group_rows")
+    c, p = numbered.alias("c"), numbered.alias("p")
+    steps = (c.join(p, (F.col("c._k") == F.col("p._k")) & (F.col("c._pos") == F.col("p._pos") + 1))
+             .select(F.col("c._k").alias("_k"), F.col("c._t").alias("_t"), F.col("p._t").alias("_prev_us")))
+    rows = history.withColumn("_us", us)
+    current = rows.join(steps, (rows[key] == steps["_k"]) & (rows["_us"] == steps["_t"])).drop("_k", "_t")
     prev = history.select(
         F.col(key).alias("_pk"), us.alias("_pk_us"),
         *[F.col(c).alias(prefix + c) for c in history.columns if c != key])
     joined = current.join(prev, (current[key] == prev["_pk"]) & (current["_prev_us"] == prev["_pk_us"]))
-    return joined.drop("_us", "_month", "_prev_in_month", "_prev_month_max", "_prev_us", "_pk", "_pk_us")
+    return joined.drop("_us", "_prev_us", "_pk", "_pk_us")

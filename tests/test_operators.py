@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from seatwise.functions.numeric import round_ratio_half_away
 from seatwise.operators.components import connected_components
+from seatwise.operators.history import previous_rows
 from seatwise.operators.ranking import (equal_frequency_bucket, interpolated_percentiles, ordinal_positions,
                                        rank_with_gaps)
 from seatwise.sources.keyed import KeyedTable
@@ -107,3 +108,21 @@ def test_trailing_counts_match_brute_force(spark):
     for i, k, at in points:
         hits = [p for kk, e, p in events if k is not None and kk == k and at - dt.timedelta(days=7) <= e <= at]
         assert got[i] == (len(hits), sum(p == "urgent" for p in hits)), i
+
+
+def test_previous_rows_match_brute_force_with_ties_and_a_busy_key(spark):
+    import datetime as dt
+    rng = random.Random(17)
+    base = dt.datetime(2024, 1, 1)
+    # One key holds most rows, and times repeat so ties occur at both ends of a pair.
+    rows = [(i, rng.choice([1, 1, 1, 1, 2, 3]), base + dt.timedelta(hours=rng.randint(0, 60))) for i in range(400)]
+    rows.append((1000, 9, base))
+    df = spark.createDataFrame(rows, "id long, k long, t timestamp")
+    got = sorted((r["id"], r["previous_id"]) for r in previous_rows(df, "k", "t").collect())
+    expected = []
+    for i, k, t in rows:
+        earlier = [u for _, kk, u in rows if kk == k and u < t]
+        if earlier:
+            latest = max(earlier)
+            expected += [(i, j) for j, kk, u in rows if kk == k and u == latest]
+    assert got == sorted(expected)
