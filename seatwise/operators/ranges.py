@@ -2,26 +2,27 @@
 
 The count of events of a key in ``[t - L, t]`` is ``C(t) - C'(t - L)``, where ``C(x)``
 counts the key's events at or before ``x`` and ``C'(x)`` those strictly before ``x``.
-Time is cut into day buckets. ``C(x)`` is the number of events in the key's earlier
-buckets — a running sum over a small (key, day) table — plus a running count inside
-the bucket of ``x``, where query rows are sorted among the bucket's events (after
-events at an equal time for ``C``, before them for ``C'``). No point is ever paired
-with an event, and a hot key is spread over its days, each sorted in its own task.
+Query rows are sorted among the key's events (after events at an equal time for ``C``,
+before them for ``C'``) and read off a running count of events. The running counts come
+from :func:`seatwise.operators.ranking.running_totals`, which spreads a busy key over
+range slices, so no point is ever paired with an event and no task holds a whole key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seatwise.operators.ranking import running_totals
+
 MICROS_PER_DAY = 86_400_000_000
 
 
 def trailing_counts(points: DataFrame, point_cols: list[str], point_key: str, point_ts: str,
                     events: DataFrame, event_key: str, event_ts: str, lookback_us: int,
-                    measures: Mapping[str, Column], bucket_us: int = MICROS_PER_DAY) -> DataFrame:
+                    measures: Mapping[str, Column]) -> DataFrame:
     """For each point row, count events of the same key with time in
     ``[point_ts - lookback, point_ts]`` (both ends included).
 
@@ -47,18 +48,11 @@ def trailing_counts(points: DataFrame, point_cols: list[str], point_key: str, po
     lower = pts.select("_k", (F.col("_t0") - int(lookback_us)).alias("_t"), *zeros, F.lit(0).alias("_flag"), "_p",
                        F.lit(-1).alias("_side"))
     rows = (ev.unionByName(upper).unionByName(lower)
-            .where(F.col("_k").isNotNull() & F.col("_t").isNotNull())
-            .withColumn("_b", F.floor(F.col("_t") / int(bucket_us))))
-    buckets = rows.groupBy("_k", "_b").agg(*[F.sum(m).alias(m) for m in m_cols])
-    earlier = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = buckets.select("_k", "_b", *[F.coalesce(F.sum(m).over(earlier), F.lit(0)).alias(f"_pre{m}")
-                                          for m in m_cols])
-    within = Window.partitionBy("_k", "_b").orderBy("_t", "_flag").rowsBetween(Window.unboundedPreceding, 0)
-    queries = (rows.select(*[F.sum(m).over(within).alias(f"_run{m}") for m in m_cols], "_k", "_b", "_p", "_side")
+            .where(F.col("_k").isNotNull() & F.col("_t").isNotNull()))
+    runs = [f"_run{m}" for m in m_cols]
+    queries = (running_totals(rows, "_k", [F.col("_t"), F.col("_flag")], m_cols, runs)
                .where(F.col("_side").isNotNull()))
-    at = queries.join(prefix, ["_k", "_b"])
-    counts = at.groupBy("_p").agg(*[F.sum(F.col("_side") * (F.col(f"_pre{m}") + F.col(f"_run{m}"))).alias(n)
-                                    for m, n in zip(m_cols, names)])
+    counts = queries.groupBy("_p").agg(*[F.sum(F.col("_side") * F.col(r)).alias(n) for r, n in zip(runs, names)])
     counted = counts.select(*[F.col(f"_p.{c}").alias(c) for c in point_cols], *[F.col(n).cast("long") for n in names])
     # Points without a key or time match nothing.
     unmatched = (points.where(F.col(point_key).isNull() | F.col(point_ts).isNull())

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from seatwise.session import checkpoint_root
 
@@ -65,6 +66,68 @@ def ordinal_positions(df: DataFrame, order: Sequence[Column], groups: Sequence[s
             .drop("_slice", "_idx", "_start", "_offset"))
 
 
+def _running_sums_in_slice(key: str, weights: Sequence[str], outputs: Sequence[str]):
+    """Arrow batch function: inclusive running sums of ``weights`` per ``key`` over rows
+    already sorted by key, carrying the last key's sums from one batch to the next."""
+    def run(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        carry_key, carry = None, None
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
+                continue
+            k = batch.column(key).to_numpy(zero_copy_only=False)
+            starts = np.ones(n, dtype=bool)
+            starts[1:] = k[1:] != k[:-1]
+            group = np.cumsum(starts) - 1
+            sums = []
+            for i, w_name in enumerate(weights):
+                w = np.nan_to_num(batch.column(w_name).to_numpy(zero_copy_only=False)).astype(np.int64, copy=False)
+                cs = np.cumsum(w)
+                before_group = (cs - w)[starts]
+                r = cs - before_group[group]
+                if carry_key is not None and k[0] == carry_key:
+                    r[group == 0] += carry[i]
+                sums.append(r)
+            carry_key, carry = k[-1], [r[-1] for r in sums]
+            yield pa.RecordBatch.from_arrays(
+                list(batch.columns) + [pa.array(r, pa.int64()) for r in sums],
+                names=list(batch.schema.names) + list(outputs))
+    return run
+
+
+def running_totals(df: DataFrame, key: str, order: Sequence[Column], weights: Sequence[str],
+                   names: Sequence[str], slices: int | None = None) -> DataFrame:
+    """Add ``names[i]`` = running sum of the integer column ``weights[i]`` within ``key``
+    under ``order``, up to and including the row.
+
+    Rows are range-partitioned on (key, order), so a busy key is spread over several
+    slices; each slice sums its sorted rows in Arrow batches, and a small table of
+    per-(slice, key) totals adds what the key's earlier slices hold. The slice sums are
+    checkpointed before the totals are taken, so both see the same slices even when
+    tasks re-run. Rows tied under ``order`` get sums in an arbitrary order among
+    themselves; a zero-weight row tied only with zero-weight rows is exact.
+    """
+    checkpoint_root(df.sparkSession)
+    inner = [f"_in_{n}" for n in names]
+    ranged = (df.repartitionByRange(_slice_count(df, slices), F.col(key), *order)
+              .sortWithinPartitions(F.col(key), *order)
+              .withColumn("_slice", F.spark_partition_id()))
+    schema = StructType(ranged.schema.fields + [StructField(n, LongType(), False) for n in inner])
+    summed = ranged.mapInArrow(_running_sums_in_slice(key, weights, inner), schema).checkpoint()
+    totals = summed.groupBy("_slice", key).agg(*[F.sum(w).alias(f"_t{i}") for i, w in enumerate(weights)])
+    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per (slice, key present in it): at most slices + keys - 1 rows.
+    offsets = totals.select("_slice", key, *[F.coalesce(F.sum(f"_t{i}").over(earlier), F.lit(0)).alias(f"_o{i}")
+                                             for i in range(len(weights))]).cache()
+    small = offsets.count() <= MAX_BROADCAST_OFFSETS
+    joined = summed.join(F.broadcast(offsets) if small else offsets, ["_slice", key])
+    return joined.select(*df.columns, *[(F.col(f"_o{i}") + F.col(c)).alias(n)
+                                        for i, (c, n) in enumerate(zip(inner, names))])
+
+
 def rank_with_gaps(df: DataFrame, value: str, groups: Sequence[str] = (), descending: bool = True,
                    nulls_first: bool = True, name: str = "rank", slices: int | None = None) -> DataFrame:
     """SQL ``RANK()`` within ``groups`` ordered by ``value``: 1 + rows strictly before.

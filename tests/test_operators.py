@@ -9,7 +9,7 @@ from seatwise.functions.numeric import round_ratio_half_away
 from seatwise.operators.components import connected_components
 from seatwise.operators.history import previous_rows
 from seatwise.operators.ranking import (equal_frequency_bucket, interpolated_percentiles, ordinal_positions,
-                                       rank_with_gaps)
+                                       rank_with_gaps, running_totals)
 from seatwise.sources.keyed import KeyedTable
 
 
@@ -126,3 +126,21 @@ def test_previous_rows_match_brute_force_with_ties_and_a_busy_key(spark):
             latest = max(earlier)
             expected += [(i, j) for j, kk, u in rows if kk == k and u == latest]
     assert got == sorted(expected)
+
+
+def test_running_totals_match_window_sums_across_batches_and_slices(spark):
+    rng = random.Random(23)
+    # A busy key, NULL weights and repeated orders; unique ids make the order total.
+    rows = [(i, rng.choice([1, 1, 1, 2, 3]), rng.randint(0, 50), rng.choice([0, 1, 2, None]), rng.randint(0, 1))
+            for i in range(700)]
+    df = spark.createDataFrame(rows, "id long, k long, t long, w long, u long")
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = running_totals(df, "k", [F.col("t"), F.col("id")], ["w", "u"], ["rw", "ru"], slices=5).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    w = Window.partitionBy("k").orderBy("t", "id").rowsBetween(Window.unboundedPreceding, 0)
+    ref = df.select("id", F.coalesce(F.sum("w").over(w), F.lit(0)).alias("rw"), F.sum("u").over(w).alias("ru"))
+    expected = {r["id"]: (r["rw"], r["ru"]) for r in ref.collect()}
+    assert {r["id"]: (r["rw"], r["ru"]) for r in got} == expected
