@@ -133,17 +133,25 @@ def rank_with_gaps(df: DataFrame, value: str, groups: Sequence[str] = (), descen
     """SQL ``RANK()`` within ``groups`` ordered by ``value``: 1 + rows strictly before.
 
     Equal values (and NULLs) share a rank and gaps follow. Built on
-    :func:`ordinal_positions`; equal values sit in one slice, so the rank of a tie
-    group is the least position in it.
+    :func:`ordinal_positions`, with a hash of the whole row as the last sort key so that
+    range slices can split a large run of equal values; a tie group's rank is its least
+    position, taken by a partial aggregate and attached with a NULL-safe equi-join.
     """
     c = F.col(value)
     if descending:
         o = c.desc_nulls_first() if nulls_first else c.desc_nulls_last()
     else:
         o = c.asc_nulls_first() if nulls_first else c.asc_nulls_last()
-    pos = ordinal_positions(df, [o], groups, slices, name="_pos")
-    tie = Window.partitionBy(*groups, value)
-    return pos.withColumn(name, F.min("_pos").over(tie).cast("int")).drop("_pos", "_group_rows")
+    spread = F.xxhash64(*[F.col(x) for x in df.columns]).asc()
+    pos = ordinal_positions(df, [o, spread], groups, slices, name="_pos").drop("_group_rows")
+    keys = [*groups, value]
+    firsts = pos.groupBy(*keys).agg(F.min("_pos").cast("int").alias(name))
+    renamed = firsts.select(*[F.col(k).alias(f"_r_{k}") for k in keys], name)
+    cond = None
+    for k in keys:
+        term = pos[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = term if cond is None else cond & term
+    return pos.join(renamed, cond).drop("_pos", *[f"_r_{k}" for k in keys])
 
 
 def equal_frequency_bucket(position: Column, rows: Column, buckets: int) -> Column:
