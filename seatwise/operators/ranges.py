@@ -50,7 +50,10 @@ def trailing_counts(points: DataFrame, point_cols: list[str], point_key: str, po
     rows = (ev.unionByName(upper).unionByName(lower)
             .where(F.col("_k").isNotNull() & F.col("_t").isNotNull()))
     runs = [f"_run{m}" for m in m_cols]
-    queries = (running_totals(rows, "_k", [F.col("_t"), F.col("_flag")], m_cols, runs)
+    # Rows tied on (time, flag) are all events or all zero-weight query rows, so their
+    # order among themselves is free; a row hash lets range slices split a long run.
+    rows = rows.withColumn("_h", F.xxhash64(*[F.col(c) for c in rows.columns]))
+    queries = (running_totals(rows, "_k", [F.col("_t"), F.col("_flag"), F.col("_h")], m_cols, runs)
                .where(F.col("_side").isNotNull()))
     counts = queries.groupBy("_p").agg(*[F.sum(F.col("_side") * F.col(r)).alias(n) for r, n in zip(runs, names)])
     counted = counts.select(*[F.col(f"_p.{c}").alias(c) for c in point_cols], *[F.col(n).cast("long") for n in names])

@@ -179,8 +179,11 @@ def interpolated_percentiles(df: DataFrame, value: str, groups: Sequence[str], p
     with a non-NULL value; columns ``names`` (default ``p0``, ``p1``, ...).
     """
     names = list(names) if names else [f"p{i}" for i in range(len(percentiles))]
-    vals = df.where(F.col(value).isNotNull()).select(*groups, value)
-    pos = ordinal_positions(vals, [F.col(value).asc()], groups, slices, name="_p")
+    # Equal values are interchangeable here, so a row hash after the value lets range
+    # slices split a long run of them.
+    vals = df.where(F.col(value).isNotNull()).select(
+        *groups, value, F.xxhash64(*[F.col(c) for c in df.columns]).alias("_h"))
+    pos = ordinal_positions(vals, [F.col(value).asc(), F.col("_h").asc()], groups, slices, name="_p")
     n1 = (F.col("_group_rows") - 1).cast("double")
     wanted, outputs = F.lit(False), []
     for frac, name in zip(percentiles, names):
