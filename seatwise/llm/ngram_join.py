@@ -5,8 +5,8 @@ are read in one fixed order. They must share two if both prefixes are one longer
 in the order. A document that holds many of them would meet many others, so its prefix is made longer and more shared
 shingles are asked for before two sets are compared.
 
-Groups of near copies can be large, and only their connections matter: first each document is compared with the
-one partner it shares most with, then only documents that are not yet connected meet. No pair of different texts
+Groups of near copies can be large, and only their connections matter: first each document is compared with a
+few that it shares much with, then only documents that are not yet connected meet. No pair of different texts
 that reaches the threshold is left out unless a path of links already joins it.
 """
 
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.llm.words import mix, scan_words, shingles, text_chunks
@@ -24,7 +24,8 @@ from seatwise.session import work_dir
 SHINGLE_WORDS = 5
 PERCENT = 80
 COMMON_SHARE = 500  # a shingle is common if at least one in so many documents has it
-FIRST_LEVEL, TOP_LEVEL = 2, 8
+LEVEL_STEP = 8
+FIRST_PARTNERS = 8
 
 
 def _sets(rows: pa.RecordBatch, size: int) -> list[np.ndarray]:
@@ -51,19 +52,25 @@ def common_shingles(docs: DataFrame, size: int, share: int = COMMON_SHARE) -> np
     return np.sort(found.astype(np.int64).view(np.uint64))
 
 
-def prefix(shingle_set: np.ndarray, common: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
-    """Prefix of a set sorted by hash, and how many of its shingles a similar set's prefix must share.
+def _spare(n: int, percent: int) -> int:
+    """How many of ``n`` shingles a similar set may lack at most."""
+    return n - -(-percent * n // 100)
 
-    The level rises with the share of common shingles, which says how many candidates the document would meet.
+
+def prefix(shingle_set: np.ndarray, common: np.ndarray, percent: int) -> tuple[np.ndarray, int, int]:
+    """Prefix of a set sorted by hash, its level, and a lower bound of the level of any similar set.
+
+    At level k the prefix is k - 1 shingles longer than it must be, and k of them must be shared. The level rises with the
+    length of the prefix as long as rare shingles, which bring few candidates, are left to add; a document of
+    mostly common shingles stays at level 1.
     """
     n = len(shingle_set)
-    overlap = -(-percent * n // 100)
     place = np.minimum(np.searchsorted(common, shingle_set), max(len(common) - 1, 0))
     is_common = common[place] == shingle_set if len(common) else np.zeros(n, bool)
-    level = FIRST_LEVEL + int((TOP_LEVEL - FIRST_LEVEL) * is_common.sum() // max(n, 1))
-    level = min(level, overlap)
-    length = n - overlap + level
-    return np.concatenate([shingle_set[~is_common][:length], shingle_set[is_common][:max(0, length - int((~is_common).sum()))]]), level
+    rare, spare = n - int(is_common.sum()), _spare(n, percent)
+    level = 1 + min(spare // LEVEL_STEP, max(0, rare - spare - 1))
+    least = 1 + min(_spare(n - spare, percent) // LEVEL_STEP, max(0, rare - spare - _spare(100 * n // percent, percent) - 1))
+    return np.concatenate([shingle_set[~is_common], shingle_set[is_common]])[:spare + level], level, least
 
 
 def _describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -76,14 +83,15 @@ def _describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 sets = _sets(rows, size)
                 prefixes = [prefix(s, shared.value, percent) for s in sets]
                 sums = np.array([[mix(s).sum(), mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum()] for s in sets], np.uint64).view(np.int64)
-                ends = np.concatenate([[0], np.cumsum([len(p) for p, _ in prefixes])]).astype(np.int32)
-                tokens = np.concatenate([p for p, _ in prefixes]).view(np.int64)
+                ends = np.concatenate([[0], np.cumsum([len(p) for p, _, _ in prefixes])]).astype(np.int32)
+                tokens = np.concatenate([p for p, _, _ in prefixes]).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(sums[:, 0]), pa.array(sums[:, 1]),
-                     pa.array([v for _, v in prefixes], pa.int32()), pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens))],
-                    names=["doc_id", "n", "a", "b", "level", "prefix"])
+                     pa.array([v for _, v, _ in prefixes], pa.int32()),
+                     pa.array([v for _, _, v in prefixes], pa.int32()), pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens))],
+                    names=["doc_id", "n", "a", "b", "level", "least", "prefix"])
 
-    return docs.mapInArrow(describe, "doc_id long, n long, a long, b long, level int, prefix array<long>")
+    return docs.mapInArrow(describe, "doc_id long, n long, a long, b long, level int, least int, prefix array<long>")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -118,13 +126,17 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = P
 
     described = stored(_describe(docs, size, percent), "described")
     # Texts with equal sets are one class, so copies never meet each other.
-    classes = stored(described.where("n > 0 and doc_id is not null").groupBy("a", "b")
-                     .agg(F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("level").alias("level"),
-                          F.first("prefix").alias("prefix")), "classes")
-    postings = classes.select("id", "n", "level", F.explode("prefix").alias("shingle"))
-    met = postings.groupBy("shingle").agg(F.count("*").alias("lists")).where("lists > 1").select("shingle")
-    postings = stored(postings.join(met, "shingle"), "postings")
-
+    named = described.where("n > 0 and doc_id is not null")
+    classes = stored(named.groupBy("a", "b").agg(F.min("doc_id").alias("id"), F.first("n").alias("n"),
+                                                 F.first("level").alias("level"), F.first("least").alias("least")), "classes")
+    postings = (named.select("a", "b", F.col("doc_id").alias("id"), "prefix").join(classes.select("a", "b", "id"), ["a", "b", "id"])
+                .select("id", F.posexplode("prefix").alias("at", "shingle")))
+    met = postings.groupBy("shingle").agg(F.count("*").alias("lists")).where("lists > 1")
+    postings = stored(postings.join(met, "shingle"), "met")
+    # A document with fewer shared shingles than any partner would ask for has none.
+    enough = (postings.groupBy("id").agg(F.count("*").alias("shared"), F.sum("lists").alias("meets"))
+              .join(classes, "id").where("shared >= least").select("id", "n", "level", "meets"))
+    postings = stored(postings.drop("lists").join(enough, "id"), "postings")
     members = postings.select(F.col("id").alias("doc_id")).distinct()
 
     def full_sets(batches):
@@ -135,29 +147,35 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = P
 
     sets = stored(docs.join(members, "doc_id", "left_semi").mapInArrow(full_sets, "id long, shingles binary"), "sets")
 
-    # Each document against the one it shares most with, among the first of every shingle and length class.
+    # Each document against a few that it shares much with. For each shingle and size class these are the document that meets
+    # most others, as the original of many altered copies does, and a random one.
     band = F.floor(F.log("n") / -np.log(percent / 100 - 1e-9) if percent < 100 else F.col("n"))
     banded = postings.withColumn("band", band)
-    pivots = banded.groupBy("shingle", "band").agg(F.min("id").alias("pivot"))
-    nearest = (banded.join(pivots, ["shingle", "band"]).where("id != pivot").groupBy("id", "pivot").agg(F.count("*").alias("n"))
-               .groupBy("id").agg(F.max_by("pivot", F.struct("n", "pivot")).alias("pivot")))
-    links = stored(_verified(nearest.select(F.col("pivot").alias("x"), F.col("id").alias("y")), sets, percent), "nearest")
+    drawn = (banded.groupBy("shingle", "band").agg(F.max_by("id", F.struct("meets", "id")).alias("hub"),
+                                                   F.min_by("id", F.xxhash64("id", "shingle")).alias("any"))
+             .select("shingle", "band", F.explode(F.array_distinct(F.array("hub", "any"))).alias("other")))
+    rank = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("shared"), F.xxhash64("id", "other")))
+    nearest = (banded.join(drawn, ["shingle", "band"]).where("id != other").groupBy("id", "other").agg(F.count("*").alias("shared"))
+               .withColumn("rank", rank).where(F.col("rank") <= FIRST_PARTNERS)
+               .select(F.least("id", "other").alias("x"), F.greatest("id", "other").alias("y")).distinct())
+    links = stored(_verified(nearest, sets, percent), "nearest")
 
     # Then every pair that is not connected yet. In each shingle's list the largest component only meets the others.
     parts = connected_components(links, "x", "y")
     placed = stored(postings.join(parts, postings["id"] == parts["vertex"], "left")
-                    .select("shingle", "id", "n", "level", F.coalesce("component", "id").alias("part")), "placed")
+                    .select("shingle", "at", "id", "n", "level", F.coalesce("component", "id").alias("part")), "placed")
     largest = (placed.groupBy("shingle", "part").agg(F.count("*").alias("k"))
                .groupBy("shingle").agg(F.max_by("part", F.struct("k", "part")).alias("main"), F.count("*").alias("parts"))
                .where("parts > 1").select("shingle", "main"))
     split = placed.join(largest, "shingle")
     some, other = split.where("part != main").alias("s"), split.alias("o")
+    # Similar sets share at least ``overlap`` shingles, so ``level`` of them stand early enough to leave room for the rest.
+    level, overlap = F.least("s.level", "o.level"), F.ceil(percent * (F.col("s.n") + F.col("o.n")) / (100 + percent) - 1e-9)
+    early = lambda side: F.col(f"{side}.at") < F.col(f"{side}.n") - overlap + level
     pairs = (some.join(other, (F.col("s.shingle") == F.col("o.shingle")) & (F.col("s.part") != F.col("o.part"))
-                       & ((F.col("o.part") == F.col("o.main")) | (F.col("s.id") < F.col("o.id")))
-                       & (100 * F.least("s.n", "o.n") >= percent * F.greatest("s.n", "o.n")))
+                       & ((F.col("o.part") == F.col("o.main")) | (F.col("s.id") < F.col("o.id"))) & early("s") & early("o"))
              .groupBy(F.least("s.id", "o.id").alias("x"), F.greatest("s.id", "o.id").alias("y"))
-             .agg(F.count("*").alias("shared"), F.first(F.least("s.level", "o.level")).alias("level"))
-             .where("shared >= level"))
+             .agg(F.count("*").alias("shared"), F.first(level).alias("level")).where("shared >= level"))
     more = _verified(pairs, sets, percent)
     copies = (described.where("n > 0").join(classes.select("a", "b", "id"), ["a", "b"]).where("doc_id != id")
               .select(F.col("id").alias("x"), F.col("doc_id").alias("y")))
