@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.llm.words import mix, scan_words, shingles, text_chunks
@@ -26,6 +26,7 @@ PERCENT = 80
 COMMON_SHARE = 500  # a shingle is common if at least one in so many documents has it
 LEVEL_STEP = 8
 FIRST_PARTNERS = 8
+BROADCAST_IDS = 1_000_000  # 16 MB
 
 
 def _sets(rows: pa.RecordBatch, size: int) -> list[np.ndarray]:
@@ -94,8 +95,27 @@ def _describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.mapInArrow(describe, "doc_id long, n long, a long, b long, level int, least int, prefix array<long>")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``(x, y)`` whose sets reach the threshold."""
+def _candidates(left: DataFrame, right: DataFrame, distinct_pair: Column, percent: int) -> DataFrame:
+    """Pairs ``x < y`` of postings ``s`` and ``o`` with enough shared shingles that stand early enough in both prefixes.
+
+    Similar sets share at least ``overlap`` shingles, so ``level`` of them leave room for the rest behind them.
+    """
+    level = F.least("s.level", "o.level")
+    overlap = F.ceil(percent * (F.col("s.n") + F.col("o.n")) / (100 + percent) - 1e-9)
+    early = lambda side: F.col(f"{side}.at") < F.col(f"{side}.n") - overlap + level
+    return (left.alias("s").join(right.alias("o"), (F.col("s.shingle") == F.col("o.shingle")) & distinct_pair & early("s") & early("o"))
+            .groupBy(F.least("s.id", "o.id").alias("x"), F.greatest("s.id", "o.id").alias("y"))
+            .agg(F.count("*").alias("shared"), F.first(level).alias("level")).where("shared >= level"))
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Stored pairs ``(x, y)`` whose whole sets reach the threshold; only documents in a pair are read for it."""
+    def full_sets(batches):
+        for batch in batches:
+            for rows in text_chunks(batch, "text"):
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array([s.tobytes() for s in _sets(rows, size)], pa.binary())],
+                                                 names=["id", "shingles"])
+
     def compare(batches):
         for batch in batches:
             keep = []
@@ -105,6 +125,10 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * both >= percent * (len(p) + len(q) - both))
             yield batch.select(["x", "y"]).filter(pa.array(keep, pa.bool_()))
 
+    ids = pairs.select(F.explode(F.array("x", "y")).alias("doc_id")).distinct().checkpoint()
+    if ids.count() <= BROADCAST_IDS:  # spares the texts a shuffle; more ids meet them in a shuffled join
+        ids = ids.hint("broadcast")
+    sets = docs.join(ids, "doc_id", "left_semi").mapInArrow(full_sets, "id long, shingles binary").checkpoint()
     p, q = (sets.select(F.col("id").alias(v), F.col("shingles").alias(s)) for v, s in (("x", "p"), ("y", "q")))
     return pairs.select("x", "y").join(p, "x").join(q, "y").select("x", "y", "p", "q").mapInArrow(compare, "x long, y long")
 
@@ -137,28 +161,19 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = P
     enough = (postings.groupBy("id").agg(F.count("*").alias("shared"), F.sum("lists").alias("meets"))
               .join(classes, "id").where("shared >= least").select("id", "n", "level", "meets"))
     postings = stored(postings.drop("lists").join(enough, "id"), "postings")
-    members = postings.select(F.col("id").alias("doc_id")).distinct()
-
-    def full_sets(batches):
-        for batch in batches:
-            for rows in text_chunks(batch, "text"):
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array([s.tobytes() for s in _sets(rows, size)], pa.binary())],
-                                                 names=["id", "shingles"])
-
-    sets = stored(docs.join(members, "doc_id", "left_semi").mapInArrow(full_sets, "id long, shingles binary"), "sets")
 
     # Each document against a few that it shares much with. For each shingle and size class these are the document that meets
     # most others, as the original of many altered copies does, and a random one.
     band = F.floor(F.log("n") / -np.log(percent / 100 - 1e-9) if percent < 100 else F.col("n"))
     banded = postings.withColumn("band", band)
-    drawn = (banded.groupBy("shingle", "band").agg(F.max_by("id", F.struct("meets", "id")).alias("hub"),
-                                                   F.min_by("id", F.xxhash64("id", "shingle")).alias("any"))
-             .select("shingle", "band", F.explode(F.array_distinct(F.array("hub", "any"))).alias("other")))
-    rank = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("shared"), F.xxhash64("id", "other")))
-    nearest = (banded.join(drawn, ["shingle", "band"]).where("id != other").groupBy("id", "other").agg(F.count("*").alias("shared"))
-               .withColumn("rank", rank).where(F.col("rank") <= FIRST_PARTNERS)
-               .select(F.least("id", "other").alias("x"), F.greatest("id", "other").alias("y")).distinct())
-    links = stored(_verified(nearest, sets, percent), "nearest")
+    one = F.struct("id", "at", "n", "level")
+    drawn = (banded.groupBy("shingle", "band").agg(F.max_by(one, F.struct("meets", "id")).alias("hub"),
+                                                   F.min_by(one, F.xxhash64("id", "shingle")).alias("any"))
+             .select("shingle", "band", F.inline(F.array_distinct(F.array("hub", "any")))))
+    rank = F.row_number().over(Window.partitionBy("y").orderBy(F.desc("shared"), F.xxhash64("x", "y")))
+    nearest = stored(_candidates(banded, drawn, (F.col("s.band") == F.col("o.band")) & (F.col("s.id") != F.col("o.id")), percent)
+                     .withColumn("rank", rank).where(F.col("rank") <= FIRST_PARTNERS), "nearest")
+    links = stored(_verified(nearest, docs, size, percent), "links")
 
     # Then every pair that is not connected yet. In each shingle's list the largest component only meets the others.
     parts = connected_components(links, "x", "y")
@@ -168,15 +183,9 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = P
                .groupBy("shingle").agg(F.max_by("part", F.struct("k", "part")).alias("main"), F.count("*").alias("parts"))
                .where("parts > 1").select("shingle", "main"))
     split = placed.join(largest, "shingle")
-    some, other = split.where("part != main").alias("s"), split.alias("o")
-    # Similar sets share at least ``overlap`` shingles, so ``level`` of them stand early enough to leave room for the rest.
-    level, overlap = F.least("s.level", "o.level"), F.ceil(percent * (F.col("s.n") + F.col("o.n")) / (100 + percent) - 1e-9)
-    early = lambda side: F.col(f"{side}.at") < F.col(f"{side}.n") - overlap + level
-    pairs = (some.join(other, (F.col("s.shingle") == F.col("o.shingle")) & (F.col("s.part") != F.col("o.part"))
-                       & ((F.col("o.part") == F.col("o.main")) | (F.col("s.id") < F.col("o.id"))) & early("s") & early("o"))
-             .groupBy(F.least("s.id", "o.id").alias("x"), F.greatest("s.id", "o.id").alias("y"))
-             .agg(F.count("*").alias("shared"), F.first(level).alias("level")).where("shared >= level"))
-    more = _verified(pairs, sets, percent)
+    apart = (F.col("s.part") != F.col("o.part")) & ((F.col("o.part") == F.col("o.main")) | (F.col("s.id") < F.col("o.id")))
+    pairs = stored(_candidates(split.where("part != main"), split, apart, percent), "pairs")
+    more = _verified(pairs, docs, size, percent)
     copies = (described.where("n > 0").join(classes.select("a", "b", "id"), ["a", "b"]).where("doc_id != id")
               .select(F.col("id").alias("x"), F.col("doc_id").alias("y")))
     parts = connected_components(links.unionByName(more).unionByName(copies), "x", "y")
