@@ -36,13 +36,12 @@ def json_string(v: Column) -> Column:
 def json_id(v: Column) -> Column:
     """An identifier from a JSON integer or a string of ASCII digits, else NULL.
 
-    The text form of the value separates the cases cheaply: integers and digit strings
-    render as digits, while decimals, booleans and signed or spaced strings do not.
-    A negative JSON integer is still an integer, so that rare case checks the type.
+    The text form of the value must be digits to its very end. A number such as 12.0 can
+    render as digits too, so the type is checked as well; only integers may be negative.
     """
     text = F.try_variant_get(v, "$", "string")
-    return (F.when(text.rlike("^[0-9]+$"), text.try_cast("bigint"))
-            .when(text.rlike("^-[0-9]+$") & json_type(v).isin(*_INTEGER_TYPES), text.try_cast("bigint")))
+    return (F.when(text.rlike(r"^[0-9]+\z") & json_type(v).isin("STRING", *_INTEGER_TYPES), text.try_cast("bigint"))
+            .when(text.rlike(r"^-[0-9]+\z") & json_type(v).isin(*_INTEGER_TYPES), text.try_cast("bigint")))
 
 
 def json_double(v: Column) -> Column:
@@ -51,8 +50,9 @@ def json_double(v: Column) -> Column:
 
 
 # Accepted timestamp texts: ISO-8601 with a zone ('Z' or +hh:mm / -hh:mm) and an
-# optional fraction of up to six digits, or 'YYYY-MM-DD HH:MM:SS' meaning UTC.
+# optional fraction (digits after the sixth are cut) or without seconds, or 'YYYY-MM-DD HH:MM:SS' meaning UTC.
 ISO_INSTANT_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
+ISO_MINUTE_PATTERN = "yyyy-MM-dd'T'HH:mmXXX"
 UTC_WALL_CLOCK_PATTERN = "yyyy-MM-dd HH:mm:ssXXX"
 
 
@@ -63,8 +63,9 @@ def text_instant(s: Column) -> Column:
     session time zone.
     """
     return F.coalesce(
-        F.try_to_timestamp(s, F.lit(ISO_INSTANT_PATTERN)),
-        F.when(s.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"),
+        F.try_to_timestamp(F.regexp_replace(s, r"(\.\d{6})\d+", "$1"), F.lit(ISO_INSTANT_PATTERN)),
+        F.when(s.rlike(r"T\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})\z"), F.try_to_timestamp(s, F.lit(ISO_MINUTE_PATTERN))),
+        F.when(s.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"),
                F.try_to_timestamp(F.concat(s, F.lit("Z")), F.lit(UTC_WALL_CLOCK_PATTERN))),
     )
 

@@ -19,7 +19,6 @@ from pyspark.sql.types import LongType, StructField, StructType
 from seatwise.session import checkpoint_root
 
 _PART_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
-MAX_BROADCAST_OFFSETS = 1_000_000
 
 
 def _slice_count(df: DataFrame, slices: int | None) -> int:
@@ -28,6 +27,13 @@ def _slice_count(df: DataFrame, slices: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _join_null_safe(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on columns of the same names in which NULL equals NULL."""
+    renamed = table.withColumnsRenamed({k: f"_key_{k}" for k in keys})
+    on = [rows[k].eqNullSafe(renamed[f"_key_{k}"]) for k in keys]
+    return rows.join(renamed, on).drop(*[f"_key_{k}" for k in keys])
+
+
 def ordinal_positions(df: DataFrame, order: Sequence[Column], groups: Sequence[str] = (),
                       slices: int | None = None, name: str = "position") -> DataFrame:
     """Add ``name`` = 1-based row number within ``groups`` under ``order``.
@@ -54,13 +60,9 @@ def ordinal_positions(df: DataFrame, order: Sequence[Column], groups: Sequence[s
                                                            else Window.partitionBy()))
                .drop("_n"))
     # One row per (slice, group present in it): at most slices + groups - 1 rows, since
-    # the slices are contiguous ranges of the (group, order) ordering. Broadcast it only
-    # when that bound is checked to be small; many groups fall back to a shuffled join.
-    # It derives from the checkpointed rows, so a recomputed copy is identical; caching
-    # it is enough to count it and join it without a second pass over the rows.
-    offsets = offsets.cache()
-    small = offsets.count() <= MAX_BROADCAST_OFFSETS
-    positioned = indexed.join(F.broadcast(offsets) if small else offsets, keys)
+    # the slices are contiguous ranges of the (group, order) ordering. Spark broadcasts it
+    # where its measured size allows.
+    positioned = _join_null_safe(indexed, offsets, keys)
     return (positioned
             .withColumn(name, F.col("_offset") + F.col("_idx") - F.col("_start") + 1)
             .drop("_slice", "_idx", "_start", "_offset"))
@@ -121,9 +123,8 @@ def running_totals(df: DataFrame, key: str, order: Sequence[Column], weights: Se
     earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     # One row per (slice, key present in it): at most slices + keys - 1 rows.
     offsets = totals.select("_slice", key, *[F.coalesce(F.sum(f"_t{i}").over(earlier), F.lit(0)).alias(f"_o{i}")
-                                             for i in range(len(weights))]).cache()
-    small = offsets.count() <= MAX_BROADCAST_OFFSETS
-    joined = summed.join(F.broadcast(offsets) if small else offsets, ["_slice", key])
+                                             for i in range(len(weights))])
+    joined = _join_null_safe(summed, offsets, ["_slice", key])
     return joined.select(*df.columns, *[(F.col(f"_o{i}") + F.col(c)).alias(n)
                                         for i, (c, n) in enumerate(zip(inner, names))])
 

@@ -285,14 +285,14 @@ def activity_log_validation(lines: DataFrame, quarantine_path: str) -> DataFrame
     """Write failing documents with their check names to ``quarantine_path`` and return
     the report."""
     report, quarantine = activity_validation(lines)
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
+    quarantine.write.parquet(quarantine_path)
     return report
 
 
 def write_normalized_activity(lines: DataFrame, path: str) -> DataFrame:
     """Normalize the raw lines once, store them as Parquet at ``path`` and return the
     stored table, so later analyses read typed columns instead of re-parsing JSON."""
-    normalize_activity(lines).write.mode("overwrite").parquet(path)
+    normalize_activity(lines).write.parquet(path)
     return lines.sparkSession.read.parquet(path)
 
 

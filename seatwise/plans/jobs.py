@@ -35,7 +35,7 @@ def _write_counted(df: DataFrame, path: str, name: str, fmt: str = "parquet") ->
     if fmt == "csv":
         write_csv(observed, path)
     else:
-        observed.write.mode("overwrite").parquet(path)
+        observed.write.parquet(path)
     return int(obs.get["rows"])
 
 
@@ -93,7 +93,7 @@ def churn_wrangling(customers: DataFrame, subscriptions: DataFrame, event_lines:
     spark = customers.sparkSession
     loaded, kept = Observation("event_rows"), Observation("clean_rows")
     clean_path = f"{out_dir}/clean_events"
-    clean_events(event_lines, loaded=loaded, kept=kept).write.mode("overwrite").parquet(clean_path)
+    clean_events(event_lines, loaded=loaded, kept=kept).write.parquet(clean_path)
     clean = spark.read.parquet(clean_path)
     sql_rows = customer_subscriptions(customers, subscriptions).count()
     merged_rows = _write_counted(customer_event_table(customers, subscriptions, clean),
@@ -102,13 +102,13 @@ def churn_wrangling(customers: DataFrame, subscriptions: DataFrame, event_lines:
     segments_path = f"{out_dir}/customer_segments"
     segment_rows = _write_counted(engagement_segments(totals), segments_path, "segment_customers", fmt="csv")
     test = feature_churn_test(totals)
-    test.write.mode("overwrite").parquet(f"{out_dir}/feature_churn_test")
+    test.write.parquet(f"{out_dir}/feature_churn_test")
     result = spark.read.parquet(f"{out_dir}/feature_churn_test").first()
     log.info("chi-square test: testable=%s chi2=%s p=%s reject_h0=%s",
              result["testable"], result["chi2"], result["p_value"], result["reject_h0"])
     segments = spark.read.schema("customer_id bigint, session_count bigint, avg_session_duration double, "
                                  "segment string").option("header", True).csv(segments_path)
-    segment_distribution(segments).write.mode("overwrite").parquet(f"{out_dir}/segment_distribution")
+    segment_distribution(segments).write.parquet(f"{out_dir}/segment_distribution")
     stages = [("sql_rows", sql_rows), ("event_rows", int(loaded.get["rows"])),
               ("clean_rows", int(kept.get["rows"])), ("merged_rows", merged_rows),
               ("segment_customers", segment_rows)]

@@ -215,10 +215,9 @@ def tier_churn_rate_monthly(customers: DataFrame, subscriptions: DataFrame, plan
     spans = (subscriptions.select("customer_id", "plan_id", "start_date", "end_date")
              .join(tiers, "plan_id")
              .withColumn("_first", first_month)
-             .where(F.col("_first") <= last_month)
-             .select("customer_id", "plan_tier", "end_date",
-                     F.explode(F.sequence(F.col("_first"), last_month, step)).alias("month"))
-             .where(F.col("end_date").isNull() | (F.col("end_date") > F.col("month"))))
+             .withColumn("_last", F.least(F.trunc(F.date_add("end_date", -1), "month"), last_month))
+             .where(F.col("_first") <= F.col("_last"))
+             .select("customer_id", "plan_tier", F.explode(F.sequence("_first", "_last", step)).alias("month")))
     needed = cells.where(F.col("plan_tier").isNotNull()).select("month", "plan_tier")
     base = (spans.join(needed, ["month", "plan_tier"], "left_semi")
             .groupBy("month", "plan_tier").agg(F.count_distinct("customer_id").alias("customers_at_start")))
@@ -244,10 +243,9 @@ def active_customers_by_tier_monthly(subscriptions: DataFrame, plans: DataFrame)
     spans = (subscriptions.select("customer_id", "plan_id", "start_date", "end_date")
              .join(plans.select("plan_id", "plan_tier"), "plan_id")
              .withColumn("_first", first_month)
-             .where(F.col("_first") <= last_month)
-             .select("customer_id", "plan_tier", "end_date",
-                     F.explode(F.sequence(F.col("_first"), last_month, step)).alias("month"))
-             .where(F.col("end_date").isNull() | (F.col("end_date") > F.col("month"))))
+             .withColumn("_last", F.least(F.trunc(F.date_add("end_date", -1), "month"), last_month))
+             .where(F.col("_first") <= F.col("_last"))
+             .select("customer_id", "plan_tier", F.explode(F.sequence("_first", "_last", step)).alias("month")))
     return (spans.groupBy("month", "plan_tier")
             .agg(F.count_distinct("customer_id").alias("active_customers")))
 
@@ -286,12 +284,17 @@ def run_customer_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_current_plans(spark: SparkSession, subscriptions: DataFrame, plans: DataFrame, path: str) -> DataFrame:
-    """Upsert the current plan of every customer in ``subscriptions`` into the keyed
-    table at ``path`` and return the table. Applying the same subscriptions again
-    leaves the table unchanged."""
-    table = KeyedTable(spark, path, ["customer_id"])
-    table.upsert(current_plan_per_customer(subscriptions, plans))
-    return table.read()
+    """Take in a batch of subscriptions and return the current plan of every customer seen so far.
+
+    Subscriptions are kept by id under ``path``, and the customers of the batch are recomputed
+    from all of theirs, so batches may arrive late, in part, in any order or twice.
+    """
+    history = KeyedTable(spark, f"{path}/subscriptions", ["subscription_id"])
+    history.upsert(subscriptions)
+    touched = history.read().join(subscriptions.select("customer_id").distinct(), "customer_id", "left_semi")
+    current = KeyedTable(spark, f"{path}/current", ["customer_id"])
+    current.upsert(current_plan_per_customer(touched, plans))
+    return current.read()
 
 
 def run_current_plan_per_customer(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,7 +43,7 @@ TABLES = {
 
 # Fields read from an activity document. Each is a VARIANT so that its JSON type
 # (integer, text, number, object, null) survives parsing and the field rules can
-# dispatch on it; ``_corrupt`` receives the line when it is not a JSON object.
+# dispatch on it.
 ACTIVITY_DOCUMENT = T.StructType([
     T.StructField("customer_id", T.VariantType()),
     T.StructField("customerId", T.VariantType()),
@@ -53,7 +53,6 @@ ACTIVITY_DOCUMENT = T.StructType([
     T.StructField("timestamp", T.VariantType()),
     T.StructField("session_duration_sec", T.VariantType()),
     T.StructField("plan_tier", T.VariantType()),
-    T.StructField("_corrupt", _S),
 ])
 
 PRODUCT_EVENT_DOCUMENT = T.StructType([
@@ -62,7 +61,6 @@ PRODUCT_EVENT_DOCUMENT = T.StructType([
     T.StructField("event_type", T.VariantType()),
     T.StructField("timestamp", T.VariantType()),
     T.StructField("session_duration", T.VariantType()),
-    T.StructField("_corrupt", _S),
 ])
 
 NORMALIZED_ACTIVITY = _struct(("_id", _S), ("customer_id", _L), ("member_id", _L), ("event_type", _S),

@@ -7,14 +7,25 @@ extracted (Catalyst prunes the rest of the schema).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from seatwise import schemas
 from seatwise.functions import documents as D
 from seatwise.sources.tables import spread
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _parse_object(line: str, schema: StructType) -> Column:
+    """The one JSON object a line holds, else NULL.
+
+    The line is read as the inside of an array, so blank lines, several objects and text
+    behind an object do not pass for one.
+    """
+    found = F.from_json(F.concat(F.lit("["), line, F.lit("]")), ArrayType(schema), _PARSE_OPTIONS)
+    return F.when(F.size(found) == 1, F.get(found, 0))
 
 
 def parse_activity(lines: DataFrame) -> DataFrame:
@@ -26,9 +37,9 @@ def parse_activity(lines: DataFrame) -> DataFrame:
     (a hash of the line's text, which orders lines that arrived at the same instant).
     A line that is not a JSON object gives NULL in every field.
     """
-    d = F.from_json("doc", schemas.ACTIVITY_DOCUMENT, _PARSE_OPTIONS)
+    d = _parse_object("doc", schemas.ACTIVITY_DOCUMENT)
     parsed = spread(lines).select("_id", "received_at", F.xxhash64("doc").alias("doc_hash"), d.alias("d"))
-    ok = F.col("d._corrupt").isNull()
+    ok = F.col("d").isNotNull()
 
     def field(expr):
         return F.when(ok, expr)
@@ -84,9 +95,9 @@ def parse_product_events(lines: DataFrame) -> DataFrame:
 
     A line that is not a JSON object gives NULL in every field.
     """
-    d = F.from_json("doc", schemas.PRODUCT_EVENT_DOCUMENT, _PARSE_OPTIONS)
+    d = _parse_object("doc", schemas.PRODUCT_EVENT_DOCUMENT)
     parsed = spread(lines).select(d.alias("d"))
-    ok = F.col("d._corrupt").isNull()
+    ok = F.col("d").isNotNull()
 
     def field(expr):
         return F.when(ok, expr)

@@ -7,10 +7,15 @@ from pyspark.sql import DataFrame
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write CSV parts with a header line, NULL as an empty field and text containing
-    the separator or quotes quoted by doubling, replacing what was at ``path``."""
-    (df.write.mode("overwrite")
+    the separator or quotes quoted by doubling.
+
+    Outer white space and microseconds are kept. ``path`` must not exist yet."""
+    (df.write
      .option("header", True)
      .option("nullValue", "")
      .option("quote", '"')
      .option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False)
+     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
      .csv(path))
