@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from seatwise.llm.words import text_bytes
 
 END_ID = 1
-MAX_PIECES = 1_500_000
+MAX_PIECES = 300_000
 
 #: Split pattern under which letters, single digits and runs of other signs never share a token.
 WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
