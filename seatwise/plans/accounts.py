@@ -104,13 +104,16 @@ def ticket_rate_vs_churn(customers: DataFrame, tickets: DataFrame) -> DataFrame:
             .withColumn("churn_rate", safe_ratio(F.col("churned_customers"), F.col("customers"))))
 
 
-def activity_after_churn(customers: DataFrame, activity: DataFrame) -> DataFrame:
+def activity_after_churn(customers: DataFrame, activity: DataFrame, slices: int = 32) -> DataFrame:
     """Churned accounts with product activity after their recorded churn time.
 
-    ``activity`` is the normalized activity (one row per document)."""
-    churned = customers.where(F.col("churned_at").isNotNull()).select("customer_id", "churned_at")
-    docs = activity.where(F.col("event_ts").isNotNull()).select("customer_id", "event_ts")
-    return (docs.join(churned, "customer_id")
+    ``activity`` is the normalized activity (one row per document). Documents meet their account in ``slices``
+    parts dealt by event time, so a busy account is spread over tasks and counted in part before the last shuffle."""
+    churned = (customers.where(F.col("churned_at").isNotNull())
+               .select("customer_id", "churned_at", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice")))
+    docs = (activity.where(F.col("event_ts").isNotNull())
+            .select("customer_id", "event_ts", F.pmod(F.hash("event_ts"), F.lit(slices)).alias("slice")))
+    return (docs.join(churned, ["customer_id", "slice"])
             .where(F.col("event_ts") > F.col("churned_at"))
             .groupBy("customer_id", "churned_at")
             .agg(F.count(F.lit(1)).alias("documents"), F.min("event_ts").alias("first_after"),

@@ -10,6 +10,8 @@ s * max(1, n) merged rows, e * max(1, n) of them churned.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,13 @@ from seatwise.functions.calendar import utc_date
 from seatwise.functions.numeric import safe_ratio
 from seatwise.functions.stats import yates_chi_square
 from seatwise.operators.ranking import equal_frequency_bucket, ordinal_positions
+from seatwise.session import work_dir
 from seatwise.sources.documents import parse_product_events
+from seatwise.sources.sinks import write_counted, write_csv
 from seatwise.sources.tables import Snapshot
 
+log = logging.getLogger(__name__)
+
 FEATURE_X = "feature_x_used"
 MAX_SESSION_SECONDS = 86_400
 SEGMENT_LABELS = ("Low Engagement", "Medium Engagement", "High Engagement")
@@ -239,12 +245,22 @@ def _totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_clean_events(spark: SparkSession, folder: str) -> DataFrame:
-    return _clean(spark, folder)
+    """Store the clean events, log the rows loaded and kept, and return the stored table."""
+    path, loaded = work_dir(spark, "clean_events"), Observation("loaded_events")
+    kept = write_counted(clean_events(Snapshot(spark, folder).product_event_lines, loaded=loaded), path, "clean_events")
+    log.info("%d event lines loaded, %d clean events kept", loaded.get["rows"], kept)
+    return spark.read.parquet(path)
 
 
 def run_customer_event_table(spark: SparkSession, folder: str) -> DataFrame:
-    s = Snapshot(spark, folder)
-    return customer_event_table(s.customers, s.subscriptions, clean_events(s.product_event_lines))
+    """Store the merged rows, export them as CSV, log their count and return the stored table."""
+    s, path = Snapshot(spark, folder), work_dir(spark, "customer_event_table")
+    merged = customer_event_table(s.customers, s.subscriptions, clean_events(s.product_event_lines))
+    rows = write_counted(merged, f"{path}/rows", "merged_rows")
+    stored = spark.read.parquet(f"{path}/rows")
+    write_csv(stored, f"{path}/csv")
+    log.info("%d merged rows written to %s/csv", rows, path)
+    return stored
 
 
 def run_customer_event_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,7 +277,11 @@ def run_customer_level_churn_test(spark: SparkSession, folder: str) -> DataFrame
 
 
 def run_engagement_segments(spark: SparkSession, folder: str) -> DataFrame:
-    return engagement_segments(_totals(spark, folder))
+    """Export the segments as CSV, log their count and return what the files hold."""
+    path = work_dir(spark, "engagement_segments")
+    segments = engagement_segments(_totals(spark, folder))
+    log.info("%d customers written to %s", write_counted(segments, path, "segments", fmt="csv"), path)
+    return spark.read.schema(segments.schema).option("header", True).csv(path)
 
 
 def run_segment_distribution(spark: SparkSession, folder: str) -> DataFrame:

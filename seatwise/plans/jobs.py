@@ -10,7 +10,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from seatwise.plans import SNAPSHOT_AS_OF
 from seatwise.plans.accounts import duplicate_accounts
@@ -21,7 +20,7 @@ from seatwise.plans.churn import (clean_events, customer_event_table, customer_e
 from seatwise.plans.subscriptions import customer_subscriptions, downgrades_after_tickets, growth_churn_alerts, plan_kpis
 from seatwise.session import work_dir
 from seatwise.sources.documents import normalize_activity
-from seatwise.sources.sinks import write_csv
+from seatwise.sources.sinks import write_counted
 from seatwise.sources.tables import Snapshot
 
 log = logging.getLogger(__name__)
@@ -29,16 +28,6 @@ log = logging.getLogger(__name__)
 _SUMMARY = "analysis string, rows bigint, path string"
 
 
-def _write_counted(df: DataFrame, path: str, name: str, fmt: str = "parquet") -> int:
-    obs = Observation(name)
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    if fmt == "csv":
-        write_csv(observed, path)
-    else:
-        observed.write.parquet(path)
-    return int(obs.get["rows"])
-
-
 def sql_report(snapshot: Snapshot, out_dir: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
     """Run the five account and billing analyses on one snapshot, save each under
     ``out_dir/<analysis>`` and return (analysis, rows, path)."""
@@ -53,7 +42,7 @@ def sql_report(snapshot: Snapshot, out_dir: str, as_of: str = SNAPSHOT_AS_OF) ->
     rows = []
     for name, df in results.items():
         path = f"{out_dir}/{name}"
-        rows.append((name, _write_counted(df, path, name), path))
+        rows.append((name, write_counted(df, path, name), path))
         log.info("%s: %d rows written to %s", name, rows[-1][1], path)
     return s.spark.createDataFrame(rows, _SUMMARY)
 
@@ -63,7 +52,7 @@ def event_analysis(snapshot: Snapshot, out_dir: str) -> DataFrame:
     run the four engagement analyses on the stored table and save each."""
     spark = snapshot.spark
     norm_path = f"{out_dir}/normalized"
-    normalized = _write_counted(normalize_activity(snapshot.activity_lines), norm_path, "normalized")
+    normalized = write_counted(normalize_activity(snapshot.activity_lines), norm_path, "normalized")
     docs = spark.read.parquet(norm_path)
     results = {
         "weekly_sessions": weekly_sessions(docs),
@@ -74,7 +63,7 @@ def event_analysis(snapshot: Snapshot, out_dir: str) -> DataFrame:
     rows = [("normalized_activity", normalized, norm_path)]
     for name, df in results.items():
         path = f"{out_dir}/{name}"
-        rows.append((name, _write_counted(df, path, name), path))
+        rows.append((name, write_counted(df, path, name), path))
     return spark.createDataFrame(rows, _SUMMARY)
 
 
@@ -96,11 +85,11 @@ def churn_wrangling(customers: DataFrame, subscriptions: DataFrame, event_lines:
     clean_events(event_lines, loaded=loaded, kept=kept).write.parquet(clean_path)
     clean = spark.read.parquet(clean_path)
     sql_rows = customer_subscriptions(customers, subscriptions).count()
-    merged_rows = _write_counted(customer_event_table(customers, subscriptions, clean),
+    merged_rows = write_counted(customer_event_table(customers, subscriptions, clean),
                                  f"{out_dir}/merged_customer_data", "merged_rows", fmt="csv")
     totals = customer_event_totals(customers, subscriptions, clean).checkpoint()
     segments_path = f"{out_dir}/customer_segments"
-    segment_rows = _write_counted(engagement_segments(totals), segments_path, "segment_customers", fmt="csv")
+    segment_rows = write_counted(engagement_segments(totals), segments_path, "segment_customers", fmt="csv")
     test = feature_churn_test(totals)
     test.write.parquet(f"{out_dir}/feature_churn_test")
     result = spark.read.parquet(f"{out_dir}/feature_churn_test").first()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,8 +14,11 @@ from seatwise.operators.ranges import MICROS_PER_DAY, trailing_counts
 from seatwise.plans import SNAPSHOT_AS_OF
 from seatwise.session import work_dir
 from seatwise.sources.keyed import KeyedTable
+from seatwise.sources.sinks import write_counted
 from seatwise.sources.tables import Snapshot
 
+log = logging.getLogger(__name__)
+
 
 def _instant(as_of: str):
     return F.lit(as_of).cast("timestamp")
@@ -126,11 +131,14 @@ def downgrades_after_tickets(subscriptions: DataFrame, plans: DataFrame, tickets
 
     A recent subscription (created in the last ``days``) is compared with each
     predecessor at the latest strictly earlier time; counts of all downgrades between
-    the same pair of plan names add up, so a ticket can count twice.
+    the same pair of plan names add up, so a ticket can count twice. Only customers with a
+    recent subscription, and tickets young enough to precede one, are sorted.
     """
     s = subscriptions.select("subscription_id", "customer_id", "plan_id", "created_at")
-    pairs = previous_rows(s, "customer_id", "created_at")
     cutoff = _instant(as_of) - F.make_dt_interval(F.lit(days))
+    movers = s.where(F.col("created_at") >= cutoff).select("customer_id").distinct()
+    pairs = previous_rows(s.join(movers, "customer_id", "left_semi"), "customer_id", "created_at")
+    tickets = tickets.where(F.col("created_at") >= cutoff - F.make_dt_interval(F.lit(lookback_days)))
     recent = pairs.where(F.col("created_at") >= cutoff)
     cur = plans.select(F.col("plan_id").alias("_cp"), F.col("plan_name").alias("current_plan"),
                        F.col("monthly_price_usd").alias("_cprice"))
@@ -279,8 +287,10 @@ def tier_churn_rate_rolling(customers: DataFrame, subscriptions: DataFrame, plan
 # --- snapshot runners -----------------------------------------------------------------
 
 def run_customer_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
-    s = Snapshot(spark, folder)
-    return customer_subscriptions(s.customers, s.subscriptions)
+    """Store the loaded rows, log their count and return the stored table."""
+    s, path = Snapshot(spark, folder), work_dir(spark, "customer_subscriptions")
+    log.info("%d rows loaded", write_counted(customer_subscriptions(s.customers, s.subscriptions), path, "loaded_rows"))
+    return spark.read.parquet(path)
 
 
 def upsert_current_plans(spark: SparkSession, subscriptions: DataFrame, plans: DataFrame, path: str) -> DataFrame:

@@ -102,15 +102,20 @@ def start_invoice_upsert(spark: SparkSession, source: str, table: str, checkpoin
                          trigger: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Merge the invoice feed into ``table``: one row per invoice_id.
 
-    Copies of an invoice are identical, so keeping the first one seen is the merge; the
-    set of invoice ids already written lives in the query's state, so a batch applied
-    twice adds nothing, and the file sink commits each micro-batch exactly once.
+    Copies of an invoice are identical, so each batch appends the invoices that the table lacks.
+    The table itself says which those are: a batch applied again, also in part or under a new
+    checkpoint, adds nothing. One writer at a time is assumed.
     """
+    spark.createDataFrame([], schemas.BILLING_INVOICES).write.mode("ignore").parquet(table)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        known = read_invoices(batch.sparkSession, table).select(F.col("invoice_id").alias("known_id"))
+        (batch.dropDuplicates(["invoice_id"])
+         .join(known, F.col("invoice_id").eqNullSafe(F.col("known_id")), "left_anti")
+         .write.mode("append").parquet(table))
+
     invoices = feed(spark, source, schemas.BILLING_INVOICES, max_files_per_trigger)
-    rows = invoices.dropDuplicates(["invoice_id"])
-    writer = (rows.writeStream.format("parquet").option("path", table)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
-    return start(writer, trigger)
+    return start(invoices.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge), trigger)
 
 
 def read_invoices(spark: SparkSession, table: str) -> DataFrame:

@@ -27,7 +27,9 @@ def unique_documents(lines: DataFrame) -> DataFrame:
 
 def _upsert_sink(table: KeyedTable, columns: list[str]):
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch.select(*columns))
+        rows = batch.select(*columns).persist()  # The upsert reads them twice.
+        table.upsert(rows)
+        rows.unpersist()
     return write
 
 

@@ -85,6 +85,9 @@ def test_invoice_upsert_ignores_reapplied_batches(spark, tmp_path):
     _write(spark, batch + [(3, 99, t, None, "paid")], schemas.BILLING_INVOICES, src)
     ingest.start_invoice_upsert(spark, src, table, ckpt).awaitTermination()
     assert sorted(r["invoice_id"] for r in ingest.read_invoices(spark, table).collect()) == [1, 2, 3]
+    # The whole feed once more, by a query that remembers nothing.
+    ingest.start_invoice_upsert(spark, src, table, f"{ckpt}-new").awaitTermination()
+    assert sorted(r["invoice_id"] for r in ingest.read_invoices(spark, table).collect()) == [1, 2, 3]
 
 
 def _bursts_brute_force(tickets):
