@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from seatwise.functions.calendar import hours_between, iso_week, iso_weekday, iso_year, month_start, utc_date
 from seatwise.functions.numeric import safe_ratio
 from seatwise.operators.checks import check_report, failing_rows, flag
-from seatwise.operators.ranking import interpolated_percentiles
+from seatwise.operators.ranking import interpolated_percentiles, ordinal_positions, running_totals
 from seatwise.session import work_dir
 from seatwise.sources.documents import NORMALIZED_COLUMNS, merge_redeliveries, normalize_activity, parse_activity
 from seatwise.sources.tables import Snapshot
@@ -78,6 +78,37 @@ def weekly_avg_sessions_per_user(activity: DataFrame) -> DataFrame:
             .withColumn("avg_sessions_per_member", safe_ratio(F.col("sessions"), F.col("active_members"))))
 
 
+def session_gap_sessions(activity: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions of each real member: runs of documents with no gap above ``gap_minutes``.
+
+    A member's distinct times are numbered, each meets the one before it by an equi-join, and a
+    running count of session starts names the sessions. Both run on range slices, so a very busy
+    member is spread over tasks.
+    """
+    times = (activity.where(_real_member() & _ts().isNotNull())
+             .groupBy("member_id", "event_ts").agg(F.count(F.lit(1)).alias("documents")).checkpoint())
+    numbered = ordinal_positions(times, [_ts().asc()], ["member_id"], name="position")
+    before = numbered.select("member_id", (F.col("position") + 1).alias("position"), _ts().alias("previous_ts"))
+    gap = F.unix_micros(_ts()) - F.unix_micros("previous_ts")
+    starts = (numbered.join(before, ["member_id", "position"], "left")
+              .select("member_id", "event_ts", "documents",
+                      F.coalesce(gap > gap_minutes * 60_000_000, F.lit(True)).cast("long").alias("starts")))
+    return (running_totals(starts, "member_id", [_ts()], ["starts"], ["session"])
+            .groupBy("member_id", "session")
+            .agg(F.min("event_ts").alias("session_start"), F.max("event_ts").alias("session_end"),
+                 F.sum("documents").alias("documents"))
+            .select("member_id", "session_start", "session_end", "documents",
+                    ((F.unix_micros("session_end") - F.unix_micros("session_start")) / 1_000_000).alias("length_sec")))
+
+
+def weekly_sessions_per_member(sessions: DataFrame) -> DataFrame:
+    """Per ISO week of the session start: sessions, distinct members and sessions per member."""
+    start = F.col("session_start")
+    return (sessions.groupBy(iso_year(start).alias("year"), iso_week(start).alias("week"))
+            .agg(F.count(F.lit(1)).alias("sessions"), F.count_distinct("member_id").alias("active_members"))
+            .withColumn("sessions_per_member", safe_ratio(F.col("sessions"), F.col("active_members"))))
+
+
 def feature_dau_retention(activity: DataFrame, horizon_days: int = 7) -> DataFrame:
     """Per feature and date: distinct users, and how many use the same feature again
     within ``horizon_days`` days.
@@ -319,6 +350,15 @@ def run_weekly_avg_sessions_per_user(spark: SparkSession, folder: str) -> DataFr
     return weekly_avg_sessions_per_user(_normalized(spark, folder))
 
 
+def run_session_gap_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the sessions and their weekly average per member; returns the stored sessions."""
+    path = work_dir(spark, "session_gap_sessions")
+    session_gap_sessions(_normalized(spark, folder)).write.parquet(f"{path}/sessions")
+    sessions = spark.read.parquet(f"{path}/sessions")
+    weekly_sessions_per_member(sessions).write.parquet(f"{path}/weekly")
+    return sessions
+
+
 def run_feature_dau_retention(spark: SparkSession, folder: str) -> DataFrame:
     return feature_dau_retention(_normalized(spark, folder))
 

@@ -7,7 +7,8 @@ import math
 from pyspark.sql import functions as F
 
 from seatwise.functions.stats import yates_chi_square
-from seatwise.plans.activity import feature_dau_retention, onboarding_funnel, top_engaged, weekly_sessions
+from seatwise.plans.activity import (feature_dau_retention, onboarding_funnel, session_gap_sessions, top_engaged,
+                                     weekly_sessions, weekly_sessions_per_member)
 from seatwise.plans.churn import (customer_event_table, customer_event_totals, engagement_segments,
                                   feature_churn_test, segment_distribution)
 from seatwise.sources.documents import normalize_activity
@@ -30,6 +31,18 @@ def test_weekly_sessions_quartiles_and_iso_weeks(spark):
     assert None not in got
 
 
+def test_sessions_end_after_half_an_hour_of_silence(spark):
+    times = {1: ["2024-03-03T23:50:00Z", "2024-03-04T00:20:00Z", "2024-03-04T00:20:00Z", "2024-03-04T00:50:01Z"],
+             2: ["2024-03-04T09:00:00Z"], 0: ["2024-03-04T09:00:00Z"], None: ["2024-03-04T09:00:00Z"]}
+    docs = [{"member_id": m, "timestamp": t} for m, ts_ in times.items() for t in ts_]
+    sessions = session_gap_sessions(_docs(spark, docs))
+    got = sorted((r["member_id"], r["session_start"], r["documents"], r["length_sec"]) for r in sessions.collect())
+    assert got == [(1, dt.datetime(2024, 3, 3, 23, 50), 3, 1800.0), (1, dt.datetime(2024, 3, 4, 0, 50, 1), 1, 0.0),
+                   (2, dt.datetime(2024, 3, 4, 9), 1, 0.0)]
+    weeks = sorted(tuple(r) for r in weekly_sessions_per_member(sessions).collect())
+    assert weeks == [(2024, 9, 1, 1, 1.0), (2024, 10, 2, 2, 1.0)]
+
+
 def test_feature_retention_counts_returns_within_seven_days(spark):
     day0 = dt.datetime(2024, 5, 1, 12)
 
