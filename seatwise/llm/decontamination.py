@@ -184,5 +184,5 @@ def is_contaminated(percent: int = 5):
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, percent: int = 5) -> DataFrame:
     """The rows of ``docs``, with all their columns, that are not contaminated."""
     bad = contamination(docs, benchmark).where(is_contaminated(percent)).select(F.col("row_key").alias("_key")).distinct()
-    key = F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return docs.withColumn("_key", key).join(bad, "_key", "left_anti").select(docs.columns)
+    key = F.xxhash64(docs["doc_id"].cast("long"), docs["text"].cast("string"))
+    return docs.join(bad, key == bad["_key"], "left_anti")

@@ -36,10 +36,11 @@ DIGIT_WORDS = {w: str(i) for i, w in enumerate("zero one two three four five six
 INVISIBLE = "­​‌‍⁠﻿"
 
 _DIGIT_WORD = "(?:" + "|".join(DIGIT_WORDS) + ")"
+#: Blanks are only tried from where a run of them begins, so that long runs take linear time.
 _DISGUISE = re.compile(
     rf"(?P<gone>[{INVISIBLE}]+)"
-    r"|(?P<at>\s*[\[({<]\s*at\s*[\])}>]\s*|\s+at\s+(?=[A-Za-z0-9-]+(?:\s+dot\s+|\s*[\[({<]\s*dot\s*[\])}>]\s*)[A-Za-z0-9]))"
-    r"|(?P<dot>\s*[\[({<]\s*dot\s*[\])}>]\s*|\s+dot\s+)"
+    r"|(?P<at>(?<!\s)\s*[\[({<]\s*at\s*[\])}>]\s*|(?<!\s)\s+at\s+(?=[A-Za-z0-9-]+(?:\s+dot\s+|\s*[\[({<]\s*dot\s*[\])}>]\s*)[A-Za-z0-9]))"
+    r"|(?P<dot>(?<!\s)\s*[\[({<]\s*dot\s*[\])}>]\s*|(?<!\s)\s+dot\s+)"
     rf"|(?P<digits>\b(?:plus[\s-]+)?{_DIGIT_WORD}(?:[\s-]+{_DIGIT_WORD}){{3,}}\b)", re.IGNORECASE)
 _SPELLED = re.compile(rf"plus|{_DIGIT_WORD}", re.IGNORECASE)
 
@@ -119,16 +120,30 @@ def normalize(text: str) -> tuple[str, list[int], list[tuple[int, int]]]:
     return "".join(p[0] for p in pieces), begins, [p[1:] for p in pieces]
 
 
+def _joined(spans: list[tuple[int, int]]) -> tuple[list[int], list[int]]:
+    """Ascending starts and ends of the stretches that the spans cover together."""
+    starts, ends = [], []
+    for a, b in sorted(spans):
+        if ends and a <= ends[-1]:
+            ends[-1] = max(ends[-1], b)
+        else:
+            starts.append(a)
+            ends.append(b)
+    return starts, ends
+
+
 def disguised(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Identifiers that show only after normalizing, as source spans that touch no plain identifier."""
     clean, begins, sources = normalize(text)
     found = []
+    starts, ends = _joined([(a, b) for _, a, b in plain])
     for kind, start, end in identifiers(clean):
         i, j = bisect_right(begins, start) - 1, bisect_right(begins, end - 1) - 1
         kept = lambda k: sources[k][1] - sources[k][0] == (begins[k + 1] if k + 1 < len(begins) else len(clean)) - begins[k]
         a = sources[i][0] + (start - begins[i] if kept(i) else 0)
         b = sources[j][0] + end - begins[j] if kept(j) else sources[j][1]
-        if not any(a < y and x < b for _, x, y in plain):
+        nearest = bisect_right(ends, a)
+        if nearest == len(ends) or starts[nearest] >= b:
             found.append((kind, a, b))
     return found
 

@@ -4,6 +4,9 @@ URLs that a rule accepts and URLs that a rule rejects each train a variable-orde
 URL without a rule is judged by the difference of its two log-likelihoods per character, against a threshold set on
 accepted URLs that the models have not seen. Counting, smoothing and scoring are joins and aggregates of
 Spark, and the counts cover every URL.
+
+The models see only the part of a URL that lies beyond the reach of all rules. Host endings and leading folders
+decide which rule fits; models that saw them would learn the rules again and judge other hosts by their ending.
 """
 
 from __future__ import annotations
@@ -42,6 +45,15 @@ def _first_rule(rules: Sequence[tuple[str, str, str]], value) -> Column:
     return out
 
 
+def beyond_rules(rules: Sequence[tuple[str, str, str]]) -> Column:
+    """``host`` and ``path`` without the host labels and leading folders that any of the rules can look at."""
+    labels = max((r[0].count(".") + 1 for r in rules), default=0)
+    folders = max((r[1].count("/") - 1 for r in rules), default=0)
+    ending = F.length(F.substring_index("host", ".", -labels)) if labels else F.lit(0)
+    return F.concat(F.substring(F.col("host"), F.lit(1), F.length("host") - ending),
+                    F.regexp_replace("path", rf"^(?:/[^/]*(?=/)){{0,{folders}}}", ""))
+
+
 def _grams(urls: DataFrame) -> DataFrame:
     """A row for each character of each URL, with up to ``ORDER`` characters before it."""
     padded = F.concat(F.lit(BEGIN * ORDER), "url", F.lit(END))
@@ -75,24 +87,25 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, false
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``score`` (null under a rule) of every page.
 
     ``false_blocks`` is the share of unseen accepted URLs that the threshold may reject. Without accepted or
-    rejected examples nothing is blocked beyond the rules. A null URL has an empty host and path, and is allowed.
-    Repeated pages get a row each; URLs are scored once however often they occur.
+    rejected examples nothing is blocked beyond the rules. A null URL has an empty host and path, and is allowed, as is
+    a URL that ends within the reach of the rules. Repeated pages get a row each; equal URL parts are scored once.
     """
     ruled = (pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
              .withColumn("rule", _first_rule(rules, lambda r: r[0] + r[1]))
-             .withColumn("by_rule", _first_rule(rules, lambda r: r[2])))
-    urls = (ruled.select(F.concat("host", "path").alias("url"), "by_rule").where("url != ''").distinct()
+             .withColumn("by_rule", _first_rule(rules, lambda r: r[2])).withColumn("url", beyond_rules(rules)))
+    seen_as = lambda v: F.max(F.when(F.col("by_rule") == v, 1).otherwise(0)).alias(v)
+    urls = (ruled.where("url != ''").groupBy("url").agg(seen_as("allow"), seen_as("block"))
             .withColumn("a", F.xxhash64("url")).withColumn("b", F.hash("url")))
     held_out = F.pmod("b", F.lit(HELD_OUT)) == 0
     grams = _grams(urls)
-    learn = lambda v: F.count_if((F.col("by_rule") == v) & ~held_out)
-    model = character_model(grams.groupBy("gram").agg(learn("allow").alias("allow"), learn("block").alias("block")))
-    scored = (grams.join(model, "gram").groupBy("a", "b")
-              .agg(F.round(F.avg("ratio"), 9).alias("score"), F.first("by_rule").alias("by_rule")))
-    limit = scored.agg(F.when(F.count_if(F.col("by_rule") == "block") > 0, F.percentile_approx(
-        F.when((F.col("by_rule") == "allow") & held_out, F.col("score")), F.lit(false_blocks), F.lit(10_000))).alias("least"))
-    judged = ruled.withColumn("a", F.xxhash64(F.concat("host", "path"))).withColumn("b", F.hash(F.concat("host", "path")))
-    judged = judged.join(scored.drop("by_rule"), ["a", "b"], "left").join(F.broadcast(limit))
+    learn = lambda v: F.sum(F.when(held_out, 0).otherwise(F.col(v))).alias(v)
+    model = character_model(grams.groupBy("gram").agg(learn("allow"), learn("block")))
+    scored = (grams.join(model.select("gram", "ratio"), "gram").groupBy("a", "b")
+              .agg(F.round(F.avg("ratio"), 9).alias("score"), F.first("allow").alias("allow"), F.first("block").alias("block")))
+    limit = scored.agg(F.when(F.sum("block") > 0, F.percentile_approx(
+        F.when((F.col("allow") == 1) & held_out, F.col("score")), F.lit(false_blocks), F.lit(10_000))).alias("least"))
+    judged = ruled.withColumn("a", F.xxhash64("url")).withColumn("b", F.hash("url"))
+    judged = judged.join(scored.select("a", "b", "score"), ["a", "b"], "left").join(F.broadcast(limit))
     verdict = F.coalesce("by_rule", F.when(F.col("score") < F.col("least"), "block").otherwise("allow"))
     return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"),
                          F.when(F.col("rule").isNull(), F.col("score")).alias("score"))

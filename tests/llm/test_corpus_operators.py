@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -132,6 +133,10 @@ def test_languages_of_mixed_and_odd_texts(spark):
 def test_contamination_matches_a_window_search(spark):
     items = [(1, prose(1, 30)), (2, "short Item here."), (3, None), (4, ""), (1, prose(1, 30))]
     rows = ODD + [(20, f"{prose(5, 40)} {prose(1, 30).upper()} end"), (21, "a short item, here"), (22, " ".join(prose(1, 30).split()[:12]))]
+    keyed = table(spark, rows).withColumn("_key", F.lit("k"))
+    left = decontamination.remove_contaminated(keyed, spark.createDataFrame(items, "item_id long, text string"))
+    assert left.columns == keyed.columns and {r["_key"] for r in left.collect()} == {"k"}
+    assert sorted(r["doc_id"] or 0 for r in left.collect()) == sorted((i or 0) for i, _ in rows if i not in (20, 21))
     for block in (10, 10**7):  # several blocks of items give the same as one
         found = decontamination.contamination(table(spark, rows), spark.createDataFrame(items, "item_id long, text string"), block_characters=block)
         got = {r["doc_id"]: (r["n_words"], r["n_hit"], r["items"]) for r in found.collect()}
@@ -179,8 +184,9 @@ def test_rows_are_placed_by_key(spark):
 
 
 def test_url_rules_and_model(spark):
-    urls = [f"http://good{i}.example.net/en/{i}" for i in range(60)] + [f"https://bad{i}.net/buy/{i}" for i in range(60)]
-    odd = [None, "no scheme", "http://EXAMPLE.com/de/x?q#f", "http://org/fr/", "http://xorg/fr/", "ftp://a.net", "http://bad7.io/buy/7"]
+    urls = [f"http://good{i}.example.net/en/{i}" for i in range(60)] + [f"https://bad{i}.shop.net/buy/{i}" for i in range(60)]
+    odd = [None, "no scheme", "http://EXAMPLE.com/de/x?q#f", "http://org/fr/", "http://xorg/fr/", "ftp://a.net", "http://bad7.site.io/buy/7",
+           "http://good7.shop.com/buy/7"]
     pages = spark.createDataFrame(list(enumerate(odd + odd[:1] + urls)), "page_id long, url string")
     got = {r["page_id"]: r for r in url_filter.judge(pages).collect()}
     assert len(got) == len(odd) + 1 + len(urls)
@@ -188,6 +194,7 @@ def test_url_rules_and_model(spark):
         ("", "", None), ("", "", None), ("example.com", "/de/x", "example.com/de/"), ("org", "/fr/", "org/fr/"),
         ("xorg", "/fr/", None), ("a.net", "", None)]
     assert got[0]["verdict"] == "allow" and got[6]["verdict"] == "block" and got[8]["verdict"] == "allow"
+    assert got[7]["verdict"] == "allow"  # judged by its own part, not by an ending that resembles rejected hosts
 
 
 def test_personal_data_plain_and_disguised(spark):
@@ -200,3 +207,12 @@ def test_personal_data_plain_and_disguised(spark):
         ("card", "4111 1111 1111 1111", True), ("phone", "+1 (555) 010-9999", True)]
     clean = pii.redact(rows).where(F.col("doc_id") == 40).first()
     assert clean["text"] == "é [EMAIL], [EMAIL], 10.0.0.256 [IP], [CARD] [PHONE]" and clean["shard"] == "h"
+
+
+@pytest.mark.parametrize("filler", [" " * 300_000, "a.b@" * 50_000, "1." * 100_000, "one " * 80_000, "[ " * 100_000])
+def test_personal_data_in_long_monotonous_texts_takes_linear_time(filler):
+    text = filler + " ann [at] example dot com"  # made-up address
+    begun = time.monotonic()
+    found = pii.disguised(text, pii.identifiers(text))
+    assert [text[a:b] for kind, a, b in found if kind == 0] == ["ann [at] example dot com"]
+    assert time.monotonic() - begun < 10
