@@ -2,80 +2,51 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import BooleanType, StructField, StructType
 
 from seatwise import schemas
 from seatwise.plans.churn import CLEAN_COLUMNS, MAX_SESSION_SECONDS
-from seatwise.sources.documents import NORMALIZED_COLUMNS, parse_activity, parse_product_events
+from seatwise.sources.documents import NORMALIZED_COLUMNS, merge_redeliveries, parse_activity, parse_product_events
 from seatwise.streaming.feeds import feed, raw_lines, start
 
-# The state functions below run in Python workers; shipping this module's code with
-# them by value means executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_INGEST_SCHEMA = StructType(list(schemas.NORMALIZED_ACTIVITY.fields) + [StructField("is_object", BooleanType())])
-_SEEN = StructType([StructField("seen", BooleanType())])
-
+_QUARANTINE = "_id string, received_at timestamp"
 
-def _first_copy(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a document id once: its earliest line in the first micro-batch that has it."""
-    frames = list(batches)
-    if state.exists:
-        return
-    rows = pd.concat(frames, ignore_index=True).sort_values(["received_at", "doc_hash"], kind="stable")
-    state.update((True,))
-    yield rows.iloc[[0]][list(_INGEST_SCHEMA.fieldNames())]
 
-
-def new_activity_documents(lines: DataFrame) -> DataFrame:
-    """Typed documents whose _id has not been seen in an earlier micro-batch.
-
-    The state holds one flag per document id. Within a micro-batch the earliest line
-    of an id is kept (ties by the line's hash), so with lines arriving in received_at
-    order each id keeps its earliest line, as in the batch normalization.
-    """
-    typed = parse_activity(lines).select(*NORMALIZED_COLUMNS, "is_object", "doc_hash")
-    return typed.groupBy("_id").applyInPandasWithState(
-        _first_copy, _INGEST_SCHEMA, _SEEN, "append", GroupStateTimeout.NoTimeout)
+def _append_new(rows: DataFrame, table: str, key: str) -> None:
+    """Append the rows whose ``key`` the table lacks."""
+    known = rows.sparkSession.read.schema(rows.schema).parquet(table).select(F.col(key).alias("known_key"))
+    rows.join(known, F.col(key).eqNullSafe(F.col("known_key")), "left_anti").write.mode("append").parquet(table)
 
 
 def start_activity_ingest(spark: SparkSession, source: str, table: str, quarantine: str, checkpoint: str,
                           trigger: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Append normalized activity documents to ``table`` and invalid ones to
-    ``quarantine``; each micro-batch writes its own folder, replaced if replayed."""
-    docs = new_activity_documents(raw_lines(spark, source, max_files_per_trigger))
+    """Append each activity document once to ``table``, and the ids of invalid ones to ``quarantine``.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        batch.select(*NORMALIZED_COLUMNS).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
-        batch.where(~F.col("is_object")).select("_id", "received_at").write.mode("overwrite") \
-            .parquet(f"{quarantine}/batch={batch_id}")
-        batch.unpersist()
-
-    writer = docs.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    return start(writer, trigger)
+    An _id keeps its earliest line in the first micro-batch that has it, so with lines arriving in
+    received_at order the table equals the batch normalization. The tables themselves say which ids they
+    hold: a batch applied again, also in part or under a new checkpoint, adds nothing. One writer at a
+    time is assumed.
+    """
+    spark.createDataFrame([], schemas.NORMALIZED_ACTIVITY).write.mode("ignore").parquet(table)
+    spark.createDataFrame([], _QUARANTINE).write.mode("ignore").parquet(quarantine)
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        known = read_ingested_activity(batch.sparkSession, table).select(F.col("_id").alias("known_id"))
+        docs = (merge_redeliveries(parse_activity(batch), extra=("is_object",))
+                .join(known, F.col("_id").eqNullSafe(F.col("known_id")), "left_anti").persist())
+        # Invalid ids first: once the table holds an id, a repeated batch no longer sees its line.
+        _append_new(docs.where(~F.col("is_object")).select("_id", "received_at"), quarantine, "_id")
+        docs.select(*NORMALIZED_COLUMNS).write.mode("append").parquet(table)
+        docs.unpersist()
 
-def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The rows written by the micro-batches of a stream (without the batch column)."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    lines = raw_lines(spark, source, max_files_per_trigger)
+    return start(lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), trigger)
 
 
 def read_ingested_activity(spark: SparkSession, table: str) -> DataFrame:
-    return read_batches(spark, table, schemas.NORMALIZED_ACTIVITY).select(*NORMALIZED_COLUMNS)
+    return spark.read.schema(schemas.NORMALIZED_ACTIVITY).parquet(table)
 
 
 def clean_event_stream(lines: DataFrame, max_duration: int = MAX_SESSION_SECONDS) -> DataFrame:
@@ -109,10 +80,7 @@ def start_invoice_upsert(spark: SparkSession, source: str, table: str, checkpoin
     spark.createDataFrame([], schemas.BILLING_INVOICES).write.mode("ignore").parquet(table)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        known = read_invoices(batch.sparkSession, table).select(F.col("invoice_id").alias("known_id"))
-        (batch.dropDuplicates(["invoice_id"])
-         .join(known, F.col("invoice_id").eqNullSafe(F.col("known_id")), "left_anti")
-         .write.mode("append").parquet(table))
+        _append_new(batch.dropDuplicates(["invoice_id"]), table, "invoice_id")
 
     invoices = feed(spark, source, schemas.BILLING_INVOICES, max_files_per_trigger)
     return start(invoices.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge), trigger)

@@ -1,8 +1,8 @@
 """Continuously updated aggregates of the activity stream.
 
-Documents are de-duplicated on _id in the query's state, aggregated per key in update
-mode (late lines update their own key; nothing is dropped), and each micro-batch's
-updated keys are upserted into a keyed table. Replaying a micro-batch upserts the same
+The daily, hourly and feature aggregates follow the table that the activity ingest appends to, where each
+document stands once. They are aggregated per key in update mode (late documents update their own key;
+nothing is dropped), and each micro-batch's updated keys are upserted into a keyed table. Replaying a micro-batch upserts the same
 values again, so a restart never double counts.
 """
 
@@ -12,17 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from seatwise import schemas
 from seatwise.functions.calendar import iso_week, iso_year, utc_date
 from seatwise.sources.documents import parse_activity
 from seatwise.sources.keyed import KeyedTable
-from seatwise.streaming.feeds import raw_lines, start
-from seatwise.streaming.ingest import new_activity_documents
+from seatwise.streaming.feeds import feed, raw_lines, start
 
 
-def unique_documents(lines: DataFrame) -> DataFrame:
-    """Typed activity documents, each _id once over the whole stream: its earliest
-    line (see :func:`seatwise.streaming.ingest.new_activity_documents`)."""
-    return new_activity_documents(lines)
+def ingested_documents(spark: SparkSession, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The documents that :func:`seatwise.streaming.ingest.start_activity_ingest` appends to ``table``."""
+    return feed(spark, table, schemas.NORMALIZED_ACTIVITY, max_files_per_trigger)
 
 
 def _upsert_sink(table: KeyedTable, columns: list[str]):
@@ -54,7 +53,7 @@ def daily_activity_updates(docs: DataFrame) -> DataFrame:
 
 def start_live_daily_active_users(spark: SparkSession, source: str, table: str, checkpoint: str,
                                   trigger: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    updates = daily_activity_updates(unique_documents(raw_lines(spark, source, max_files_per_trigger)))
+    updates = daily_activity_updates(ingested_documents(spark, source, max_files_per_trigger))
     sink = KeyedTable(spark, table, ["date"])
     cols = ["date", "events", "active_members", "active_customers"]
     writer = (updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
@@ -74,7 +73,7 @@ def hourly_event_updates(docs: DataFrame) -> DataFrame:
 
 def start_hourly_event_counts(spark: SparkSession, source: str, table: str, checkpoint: str,
                               trigger: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    updates = hourly_event_updates(unique_documents(raw_lines(spark, source, max_files_per_trigger)))
+    updates = hourly_event_updates(ingested_documents(spark, source, max_files_per_trigger))
     sink = KeyedTable(spark, table, ["window_start", "event_type"])
     writer = (updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(_upsert_sink(sink, ["window_start", "window_end", "event_type", "events"])))
@@ -93,7 +92,7 @@ def feature_first_use_updates(docs: DataFrame) -> DataFrame:
 
 def start_feature_first_use(spark: SparkSession, source: str, table: str, checkpoint: str,
                             trigger: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    updates = feature_first_use_updates(unique_documents(raw_lines(spark, source, max_files_per_trigger)))
+    updates = feature_first_use_updates(ingested_documents(spark, source, max_files_per_trigger))
     sink = KeyedTable(spark, table, ["customer_id", "feature"])
     writer = (updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(_upsert_sink(sink, ["customer_id", "feature", "first_used_at", "last_used_at", "events"])))

@@ -47,15 +47,27 @@ def test_activity_ingest_restarts_without_loss_or_duplicates(spark, tmp_path):
     assert [r["_id"] for r in spark.read.parquet(quarantine).collect()] == ["bad"]
     b = got.where("_id = 'b'").first()
     assert b["received_at"] == dt.datetime(2024, 3, 1, 11, 0, 5)
+    # The whole feed once more, by a query that remembers nothing.
+    ingest.start_activity_ingest(spark, src, table, quarantine, f"{ckpt}-new").awaitTermination()
+    assert ingest.read_ingested_activity(spark, table).count() == 5 and spark.read.parquet(quarantine).count() == 1
+
+
+def test_ingest_keeps_the_earliest_line_of_a_batch(spark, tmp_path):
+    src, table, quarantine, ckpt = (str(tmp_path / n) for n in ("src", "table", "quarantine", "ckpt"))
+    # Made-up lines: one id with different documents, the earliest neither first nor last.
+    lines = [("a", _doc(1, m, "2024-03-01T10:00:00Z"), ts(f"2024-03-01 10:00:0{s}")) for m, s in ((11, 5), (12, 1), (13, 9))]
+    _write(spark, lines, schemas.RAW_DOCUMENTS, src)
+    ingest.start_activity_ingest(spark, src, table, quarantine, ckpt).awaitTermination()
+    assert [r["member_id"] for r in ingest.read_ingested_activity(spark, table).collect()] == [12]
 
 
 def test_live_daily_counts_update_old_dates_and_count_once(spark, tmp_path):
-    src, table, ckpt = (str(tmp_path / n) for n in ("src", "table", "ckpt"))
+    src, docs, quarantine, table, ckpt = (str(tmp_path / n) for n in ("src", "docs", "quarantine", "table", "ckpt"))
     first, second = _activity_batches()
-    _write(spark, first, schemas.RAW_DOCUMENTS, src)
-    live.start_live_daily_active_users(spark, src, table, ckpt).awaitTermination()
-    _write(spark, second, schemas.RAW_DOCUMENTS, src)
-    live.start_live_daily_active_users(spark, src, table, ckpt).awaitTermination()
+    for lines in (first, second):
+        _write(spark, lines, schemas.RAW_DOCUMENTS, src)
+        ingest.start_activity_ingest(spark, src, docs, quarantine, f"{ckpt}-ingest").awaitTermination()
+        live.start_live_daily_active_users(spark, docs, table, ckpt).awaitTermination()
     got = KeyedTable(spark, table, ["date"]).read()
     expected = daily_active_users(normalize_activity(spark.createDataFrame(first + second, schemas.RAW_DOCUMENTS)))
     assert_same_rows(got.select(*expected.columns).collect(), expected.collect(), expected.columns)
