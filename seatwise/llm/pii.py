@@ -133,7 +133,7 @@ def _joined(spans: list[tuple[int, int]]) -> tuple[list[int], list[int]]:
 
 
 def disguised(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """Identifiers that show only after normalizing, as source spans that touch no plain identifier."""
+    """Identifiers that show only after normalizing, as source spans that reach beyond the plain identifiers."""
     clean, begins, sources = normalize(text)
     found = []
     starts, ends = _joined([(a, b) for _, a, b in plain])
@@ -143,7 +143,7 @@ def disguised(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[int, i
         a = sources[i][0] + (start - begins[i] if kept(i) else 0)
         b = sources[j][0] + end - begins[j] if kept(j) else sources[j][1]
         nearest = bisect_right(ends, a)
-        if nearest == len(ends) or starts[nearest] >= b:
+        if nearest == len(ends) or a < starts[nearest] or ends[nearest] < b:
             found.append((kind, a, b))
     return found
 
@@ -165,8 +165,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans`` of every document; a span has its kind, start, end (exclusive, in code points) and
     whether it stands plainly in the text.
 
-    Spans are ordered by kind (as in ``KINDS``) and start. Spans of different kinds may overlap; a disguised one never
-    overlaps a plain one. Null texts are empty; repeated rows get a row each; other columns are ignored.
+    Spans are ordered by kind (as in ``KINDS``) and start. Spans of different kinds may overlap. A disguised span may hold
+    a plain one, as when only part of an address is disguised, but never lies within plain ones. Null texts are empty; repeated rows get a row each; other columns are ignored.
     """
     def find(batches):
         for batch in batches:

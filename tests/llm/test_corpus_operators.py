@@ -209,6 +209,15 @@ def test_personal_data_plain_and_disguised(spark):
     assert clean["text"] == "é [EMAIL], [EMAIL], 10.0.0.256 [IP], [CARD] [PHONE]" and clean["shard"] == "h"
 
 
+@pytest.mark.parametrize("address", ["j\u043ehn.smith@example.com", "john.smith@mail.example.c\u043em"])
+def test_partly_disguised_addresses_are_found_whole(spark, address):
+    text = f"Write to {address} today"  # made-up addresses with a Cyrillic letter
+    rows = table(spark, [(1, text)])
+    spans = [(text[s["start"]:s["end"]], s["plain"]) for s in pii.find_personal_data(rows).first()["spans"]]
+    assert (address, False) in spans and any(plain for _, plain in spans)
+    assert pii.redact(rows).first()["text"] == "Write to [EMAIL] today"
+
+
 @pytest.mark.parametrize("filler", [" " * 300_000, "a.b@" * 50_000, "1." * 100_000, "one " * 80_000, "[ " * 100_000])
 def test_personal_data_in_long_monotonous_texts_takes_linear_time(filler):
     text = filler + " ann [at] example dot com"  # made-up address
