@@ -36,12 +36,28 @@ DIGIT_WORDS = {w: str(i) for i, w in enumerate("zero one two three four five six
 INVISIBLE = "­​‌‍⁠﻿"
 
 _DIGIT_WORD = "(?:" + "|".join(DIGIT_WORDS) + ")"
-#: Blanks are only tried from where a run of them begins, so that long runs take linear time.
-_DISGUISE = re.compile(
-    rf"(?P<gone>[{INVISIBLE}]+)"
-    r"|(?P<at>(?<!\s)\s*[\[({<]\s*at\s*[\])}>]\s*|(?<!\s)\s+at\s+(?=[A-Za-z0-9-]+(?:\s+dot\s+|\s*[\[({<]\s*dot\s*[\])}>]\s*)[A-Za-z0-9]))"
-    r"|(?P<dot>(?<!\s)\s*[\[({<]\s*dot\s*[\])}>]\s*|(?<!\s)\s+dot\s+)"
-    rf"|(?P<digits>\b(?:plus[\s-]+)?{_DIGIT_WORD}(?:[\s-]+{_DIGIT_WORD}){{3,}}\b)", re.IGNORECASE)
+_DOT = r"(?:\s+dot\s+|\s*[\[({<]\s*dot\s*[\])}>]\s*)"
+
+
+def _disguises(least: int) -> re.Pattern[str]:
+    """Disguises, with spelled numbers of at least so many digits, or of any length after a spelled plus.
+
+    Blanks are only tried from where a run of them begins, so that long runs take linear time.
+    """
+    more = rf"(?:[\s-]+{_DIGIT_WORD})"
+    return re.compile(
+        rf"(?P<gone>[{INVISIBLE}]+)"
+        rf"|(?P<at>(?<!\s)\s*[\[({{<]\s*at\s*[\])}}>]\s*|(?<!\s)\s+at\s+(?=[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*{_DOT}[A-Za-z0-9]))"
+        rf"|(?P<dot>(?<!\s){_DOT})"
+        rf"|(?P<digits>\b(?:plus[\s-]+)?{_DIGIT_WORD}{more}{{{least - 1},}}\b)", re.IGNORECASE)
+
+
+_DISGUISE, _DISGUISE_SHORT = _disguises(4), _disguises(1)
+#: A digit word beside a digit, a plus or another digit word, as in any number that is spelled in part or in short groups.
+_SHORT = (rf"[0-9+][\s().-]*{_DIGIT_WORD}\b|\b{_DIGIT_WORD}[\s().-]*[0-9]|\bplus[\s-]+{_DIGIT_WORD}\b"
+          rf"|\b{_DIGIT_WORD}\.{_DIGIT_WORD}\b")
+_HAS_SHORT = re.compile(_SHORT, re.IGNORECASE)
+_LONE_DIGIT = re.compile(rf"\W*{_DIGIT_WORD}\W*", re.IGNORECASE)
 _SPELLED = re.compile(rf"plus|{_DIGIT_WORD}", re.IGNORECASE)
 
 
@@ -57,7 +73,7 @@ def _compatible() -> dict[int, str]:
 
 
 FOLDED = _compatible() | LOOKALIKES
-_SUSPECT = (r"(?i)\bdot\b|[\[({<]\s*(?:at|dot)\s*[\])}>]|" + rf"{_DIGIT_WORD}(?:[\s-]+{_DIGIT_WORD}){{3}}" + "|["
+_SUSPECT = (r"(?i)\bdot\b|[\[({<]\s*(?:at|dot)\s*[\])}>]|" + rf"{_DIGIT_WORD}(?:[\s-]+{_DIGIT_WORD}){{3}}|{_SHORT}" + "|["
             + "".join(rf"\x{{{c:x}}}" for c in sorted({*FOLDED, *map(ord, INVISIBLE)})) + "]")
 
 
@@ -96,7 +112,7 @@ def identifiers(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
-def normalize(text: str) -> tuple[str, list[int], list[tuple[int, int]]]:
+def normalize(text: str, disguises: re.Pattern[str] = _DISGUISE) -> tuple[str, list[int], list[tuple[int, int]]]:
     """Undo disguises: the normalized text, where each of its pieces begins, and the source span of each piece.
 
     A piece is either one rewritten disguise or a run of source characters kept one for one.
@@ -104,7 +120,7 @@ def normalize(text: str) -> tuple[str, list[int], list[tuple[int, int]]]:
     folded = text.translate(FOLDED)
     pieces: list[tuple[str, int, int]] = []
     last = 0
-    for m in _DISGUISE.finditer(folded):
+    for m in disguises.finditer(folded):
         pieces.append((folded[last:m.start()], last, m.start()))
         if m["digits"]:
             for w in _SPELLED.finditer(folded, *m.span()):
@@ -132,19 +148,40 @@ def _joined(spans: list[tuple[int, int]]) -> tuple[list[int], list[int]]:
     return starts, ends
 
 
-def disguised(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """Identifiers that show only after normalizing, as source spans that reach beyond the plain identifiers."""
-    clean, begins, sources = normalize(text)
+def _from_source(text: str, disguises: re.Pattern[str]) -> tuple[str, list[tuple[int, int, int]]]:
+    """The normalized text, and its identifiers as spans of the source."""
+    clean, begins, sources = normalize(text, disguises)
     found = []
-    starts, ends = _joined([(a, b) for _, a, b in plain])
     for kind, start, end in identifiers(clean):
         i, j = bisect_right(begins, start) - 1, bisect_right(begins, end - 1) - 1
         kept = lambda k: sources[k][1] - sources[k][0] == (begins[k + 1] if k + 1 < len(begins) else len(clean)) - begins[k]
-        a = sources[i][0] + (start - begins[i] if kept(i) else 0)
-        b = sources[j][0] + end - begins[j] if kept(j) else sources[j][1]
-        nearest = bisect_right(ends, a)
-        if nearest == len(ends) or a < starts[nearest] or ends[nearest] < b:
-            found.append((kind, a, b))
+        found.append((kind, sources[i][0] + (start - begins[i] if kept(i) else 0),
+                      sources[j][0] + end - begins[j] if kept(j) else sources[j][1]))
+    return clean, found
+
+
+def _beyond(text: str, spans: list[tuple[int, int, int]], known: list[tuple[int, int, int]]) -> Iterator[tuple[tuple[int, int, int], str]]:
+    """The spans that reach beyond the known ones, each with its text outside the first known stretch it meets."""
+    starts, ends = _joined([(a, b) for _, a, b in known])
+    for kind, a, b in spans:
+        k = bisect_right(ends, a)
+        rest = text[a:b] if k == len(ends) or b <= starts[k] else text[a:starts[k]] + text[ends[k]:b]
+        if rest:
+            yield (kind, a, b), rest
+
+
+def disguised(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Identifiers that show only after normalizing, as source spans that reach beyond the plain identifiers.
+
+    Short spelled numbers are common in prose, so they are read as digits in a second copy, which can only add numbers. One
+    digit word beside a number that is complete without it ("call +1 555 010 9999 one day") is prose.
+    """
+    clean, spans = _from_source(text, _DISGUISE)
+    found = [s for s, _ in _beyond(text, spans, plain)]
+    lower = clean.lower()
+    if any(w in lower for w in DIGIT_WORDS) and _HAS_SHORT.search(lower):
+        numbers = [s for s in _from_source(text, _DISGUISE_SHORT)[1] if KINDS[s[0]] != "email"]
+        found += [s for s, rest in _beyond(text, numbers, plain + found) if not _LONE_DIGIT.fullmatch(rest)]
     return found
 
 

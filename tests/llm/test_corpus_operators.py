@@ -218,7 +218,25 @@ def test_partly_disguised_addresses_are_found_whole(spark, address):
     assert pii.redact(rows).first()["text"] == "Write to [EMAIL] today"
 
 
-@pytest.mark.parametrize("filler", [" " * 300_000, "a.b@" * 50_000, "1." * 100_000, "one " * 80_000, "[ " * 100_000])
+@pytest.mark.parametrize(("kind", "identifier"), [  # all made up
+    ("ip", "one nine two dot one six eight dot one dot one"), ("ip", "192.168.one.one"), ("phone", "+49 170 five five five"),
+    ("phone", "plus one 555 010 9999"), ("card", "4111 1111 1111 111 one"), ("email", "jo at mail.example dot com")])
+def test_partly_spelled_identifiers_are_found(spark, kind, identifier):
+    text = f"Note {identifier} today"
+    rows = table(spark, [(1, text)])
+    spans = [(s["kind"], text[s["start"]:s["end"]], s["plain"]) for s in pii.find_personal_data(rows).first()["spans"]]
+    assert spans == [(kind, identifier, False)]
+    assert pii.redact(rows).first()["text"] == f"Note [{kind.upper()}] today"
+
+
+def test_a_digit_word_after_a_complete_number_is_prose():
+    text = "Call +1 555 010 9999 one day. ４１１１ １１１１ １１１１ １１１１ one of many"  # made-up numbers
+    found = pii.disguised(text, pii.identifiers(text))
+    assert [text[a:b] for _, a, b in found] == ["４１１１ １１１１ １１１１ １１１１"]
+
+
+@pytest.mark.parametrize("filler", [" " * 300_000, "a.b@" * 50_000, "1." * 100_000, "one " * 80_000, "[ " * 100_000, "one 1. " * 40_000, "1 " * 100_000 + "one ",
+                                    " at a.a" * 40_000])
 def test_personal_data_in_long_monotonous_texts_takes_linear_time(filler):
     text = filler + " ann [at] example dot com"  # made-up address
     begun = time.monotonic()
