@@ -194,12 +194,18 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = P
 
 
 def keep_one_of_each(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that carry the least ``doc_id`` of their group.
+    """One row of each group of near copies, with all columns of ``docs``: the one with the least ``doc_id``.
 
-    Rows that repeat a ``doc_id`` are one document, of which one row stays; rows without one stay unless they repeat a text.
+    Rows are told apart by ``doc_id`` and text, so different texts under one ``doc_id``, as in merged corpora, all stay.
+    Rows that repeat both are one document. Rows without a ``doc_id`` stay unless they repeat a text.
     """
-    groups = near_duplicates(docs, size, percent)
-    extra = groups.where("component_id != doc_id").select("doc_id").distinct()
-    unnamed = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
-    return (docs.join(extra, "doc_id", "left_anti").select(docs.columns).withColumn("_unnamed", unnamed)
-            .dropDuplicates(["doc_id", "_unnamed"]).drop("_unnamed"))
+    doc_id = F.col("doc_id").cast("long")
+    keyed = docs.withColumn("_key", F.xxhash64(doc_id, F.col("text").cast("string")))
+    named = keyed.where(doc_id.isNotNull())
+    copies = (near_duplicates(named.select(F.col("_key").alias("doc_id"), "text"), size, percent)
+              .where("component_id != doc_id").select(F.col("doc_id").alias("_key"), F.col("component_id").alias("part")).checkpoint())
+    members = copies.unionByName(copies.select(F.col("part").alias("_key"), "part").distinct())
+    first = (members.join(named.select("_key", doc_id.alias("id")), "_key").groupBy("part")
+             .agg(F.min(F.struct("id", "_key")).alias("first")).select("first._key"))
+    extra = members.join(first, "_key", "left_anti").select("_key").distinct()
+    return keyed.join(extra, "_key", "left_anti").dropDuplicates(["doc_id", "_key"]).select(docs.columns)

@@ -112,6 +112,13 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 3, 9] and len(kept.columns) == 5
 
 
+def test_different_texts_under_one_id_all_stay(spark):
+    copied, other, third = prose(1, 40), prose(2, 40), prose(3, 40)
+    rows = [(1, copied), (7, copied), (7, other), (7, third), (7, third), (8, third)]
+    kept = ngram_join.keep_one_of_each(table(spark, rows)).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in kept) == sorted([(1, copied), (7, other), (7, third)])
+
+
 def test_viterbi_finds_the_best_path(monkeypatch):
     monkeypatch.setattr(language, "SEGMENT_WORDS", 3)
     scores = np.random.default_rng(0).normal(size=(9, 2)) * 2
