@@ -1,9 +1,9 @@
-"""Similarity join of documents on word shingles, with prefixes that adapt to the candidates they would bring.
+"""Similarity join of documents on word shingles, with prefixes that grow with the rare shingles of a document.
 
 Two sets whose Jaccard similarity reaches the threshold must share a shingle among the first few of each, if all sets
 are read in one fixed order. They must share two if both prefixes are one longer, and so on. Common shingles come last
-in the order. A document that holds many of them would meet many others, so its prefix is made longer and more shared
-shingles are asked for before two sets are compared.
+in the order. A prefix is made longer, and more shared shingles are asked for before two sets are compared, as long as it
+grows by rare shingles. A document of mostly common ones keeps the shortest prefix; its candidates are not estimated.
 
 Groups of near copies can be large, and only their connections matter: first each document is compared with a
 few that it shares much with, then only documents that are not yet connected meet. No pair of different texts
