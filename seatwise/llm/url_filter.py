@@ -2,8 +2,8 @@
 
 URLs that a rule accepts and URLs that a rule rejects each train a variable-order Markov model of characters. A
 URL without a rule is judged by the difference of its two log-likelihoods per character, against a threshold set on
-accepted URLs that the models have not seen. Counting, smoothing and scoring are joins and aggregates of
-Spark, and the counts cover every URL.
+accepted URLs that the models have not seen: a fifth of the distinct URL parts is held out for it and never counted.
+Counting, smoothing and scoring are joins and aggregates of Spark.
 
 The models see only the part of a URL that lies beyond the reach of all rules. Host endings and leading folders
 decide which rule fits; models that saw them would learn the rules again and judge other hosts by their ending.
