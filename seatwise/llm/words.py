@@ -29,7 +29,10 @@ def fold_table(is_word: np.ndarray) -> bytes:
 
 _codes = np.arange(256)
 #: Words are runs of anything but ASCII white space.
-SPACED = fold_table((_codes != 0x20) & ~((_codes >= 0x09) & (_codes <= 0x0D)))
+_spaced = (_codes != 0x20) & ~((_codes >= 0x09) & (_codes <= 0x0D))
+SPACED = fold_table(_spaced)
+#: The same words with their case.
+SPACED_AS_WRITTEN = np.where(_spaced, _codes, BLANK).astype(np.uint8).tobytes()
 #: Words are runs of ASCII letters, digits and all non-ASCII characters.
 ALPHANUMERIC = fold_table(((_codes >= 0x30) & (_codes <= 0x39)) | ((_codes >= 0x41) & (_codes <= 0x5A))
                           | ((_codes >= 0x61) & (_codes <= 0x7A)) | (_codes >= 0x80))
