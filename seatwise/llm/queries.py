@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.llm import decontamination, language, ngram_join, packing, pii, quality_rules, sharding, token_files, toxicity, url_filter
+from seatwise.llm import (decontamination, language, lexical_search, ngram_join, packing, pii, quality_rules, sharding, token_files,
+                          toxicity, url_filter)
 from seatwise.session import work_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -94,3 +95,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents joined by nearly equal sets of three-word shingles."""
     return ngram_join.near_duplicates(_table(spark, folder, "documents"), size=3, percent=90)
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that share most with each benchmark item, by weighted words."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

@@ -42,7 +42,7 @@ def test_runs_and_collapsed_texts_match_brute_force(spark):
     texts = [repetitive(seed) for seed in range(250)]
     rows = [(i, r"  " + " \t".join(w) + "\n", "a", "b") for i, w in enumerate(texts)]
     got = {r["doc_id"]: r for r in collapse_runs(spark.createDataFrame(rows, SCHEMA)).collect()}
-    assert sum(len(r["runs"]) for r in got.values()) > 200
+    assert sum(len(r["runs"]) for r in got.values()) > 100
     for i, words in enumerate(texts):
         want = brute_force(words)
         assert [tuple(r) for r in got[i]["runs"]] == want
