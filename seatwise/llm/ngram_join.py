@@ -1,9 +1,9 @@
-"""Similarity join of documents on word shingles, with prefixes that grow with the rare shingles of a document.
+"""Similarity join of documents on word shingles, with prefixes that grow with the candidates they would bring.
 
 Two sets whose Jaccard similarity reaches the threshold must share a shingle among the first few of each, if all sets
-are read in one fixed order. They must share two if both prefixes are one longer, and so on. Common shingles come last
-in the order. A prefix is made longer, and more shared shingles are asked for before two sets are compared, as long as it
-grows by rare shingles. A document of mostly common ones keeps the shortest prefix; its candidates are not estimated.
+are read in one fixed order. They must share two if both prefixes are one longer, and so on. Rare shingles come first in
+the order. How many documents each shingle of a prefix stands in gives an estimate of the candidates to compare. Where it is
+high, as for documents of common shingles, the prefix is made longer and more shared shingles are asked for.
 
 Groups of near copies can be large, and only their connections matter: first each document is compared with a
 few that it shares much with, then only documents that are not yet connected meet. No pair of different texts
@@ -14,10 +14,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatwise.llm.words import mix, scan_words, shingles, text_chunks
+from seatwise.llm.links import candidates, digests, labelled, shingle_sets, unconnected, verified
+from seatwise.llm.words import text_chunks
 from seatwise.operators.components import connected_components
 from seatwise.session import work_dir
 
@@ -25,17 +26,13 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 COMMON_SHARE = 500  # a shingle is common if at least one in so many documents has it
 LEVEL_STEP = 8
+MOST_EXTRA = 16
+COMPARISON_COST = 30  # of two whole sets, in pairs of equal shingles
 FIRST_PARTNERS = 8
-BROADCAST_IDS = 1_000_000  # 16 MB
 
 
-def _sets(rows: pa.RecordBatch, size: int) -> list[np.ndarray]:
-    words = scan_words(rows.column("text"))
-    return shingles(words.hashes, words.first, size)
-
-
-def common_shingles(docs: DataFrame, size: int, share: int = COMMON_SHARE) -> np.ndarray:
-    """Sorted shingles estimated to stand in at least one of ``share`` documents.
+def common_shingles(docs: DataFrame, size: int, share: int = COMMON_SHARE) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted shingles estimated to stand in at least one of ``share`` documents, and in how many each does.
 
     At most ``share`` times the mean set size can qualify, at any corpus size. Shingles that are frequent within some
     chunk of a task are counted; a missed one costs time, not results.
@@ -43,14 +40,16 @@ def common_shingles(docs: DataFrame, size: int, share: int = COMMON_SHARE) -> np
     def count(batches):
         for batch in batches:
             for rows in text_chunks(batch, "text"):
-                value, n = np.unique(np.concatenate(_sets(rows, size)), return_counts=True)
+                value, n = np.unique(np.concatenate(shingle_sets(rows, size)), return_counts=True)
                 often = n >= max(3, rows.num_rows // share)
                 yield pa.RecordBatch.from_arrays([pa.array(value[often].view(np.int64)), pa.array(n[often])], names=["shingle", "n"])
 
     least = docs.count() / share
     often = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    found = often.where(F.col("n") >= max(least, 10)).select("shingle").toArrow().column("shingle").to_numpy()
-    return np.sort(found.astype(np.int64).view(np.uint64))
+    found = often.where(F.col("n") >= max(least, 10)).toArrow()
+    shingle = found.column("shingle").to_numpy().astype(np.int64).view(np.uint64)
+    order = np.argsort(shingle)
+    return shingle[order], found.column("n").to_numpy().astype(np.int64)[order]
 
 
 def _spare(n: int, percent: int) -> int:
@@ -58,20 +57,28 @@ def _spare(n: int, percent: int) -> int:
     return n - -(-percent * n // 100)
 
 
-def prefix(shingle_set: np.ndarray, common: np.ndarray, percent: int) -> tuple[np.ndarray, int, int]:
-    """Prefix of a set sorted by hash, its level, and a lower bound of the level of any similar set.
+def _least_level(n: int, percent: int) -> int:
+    return 1 + _spare(n, percent) // LEVEL_STEP
+
+
+def prefix(shingle_set: np.ndarray, common: tuple[np.ndarray, np.ndarray], percent: int) -> tuple[np.ndarray, int, int]:
+    """Prefix of a set in ascending frequency, its level, and a lower bound of the level of any similar set.
 
-    At level k the prefix is k - 1 shingles longer than it must be, and k of them must be shared. The level rises with the
-    length of the prefix as long as rare shingles, which bring few candidates, are left to add; a document of
-    mostly common shingles stays at level 1.
+    At level k the prefix is k - 1 shingles longer than it must be, and k of them must be shared. A document that meets m
+    others, counted once per shingle, shares k with at most m / k of them. The level is the one that costs
+    least by this estimate, each meeting and each comparison of whole sets counted; the size of the set gives the lowest one.
     """
-    n = len(shingle_set)
-    place = np.minimum(np.searchsorted(common, shingle_set), max(len(common) - 1, 0))
-    is_common = common[place] == shingle_set if len(common) else np.zeros(n, bool)
-    rare, spare = n - int(is_common.sum()), _spare(n, percent)
-    level = 1 + min(spare // LEVEL_STEP, max(0, rare - spare - 1))
-    least = 1 + min(_spare(n - spare, percent) // LEVEL_STEP, max(0, rare - spare - _spare(100 * n // percent, percent) - 1))
-    return np.concatenate([shingle_set[~is_common], shingle_set[is_common]])[:spare + level], level, least
+    n, (known, counts) = len(shingle_set), common
+    frequency = np.zeros(n, np.int64)
+    if len(known):
+        place = np.minimum(np.searchsorted(known, shingle_set), len(known) - 1)
+        frequency = np.where(known[place] == shingle_set, counts[place], 0)
+    order = np.argsort(frequency, kind="stable")
+    spare, low = _spare(n, percent), _least_level(n, percent)
+    levels = np.arange(low, max(low, min(low + MOST_EXTRA, n - spare)) + 1)
+    meets = np.cumsum(frequency[order])[np.minimum(spare + levels, n) - 1] if n else np.zeros(1)
+    level = int(levels[np.argmin(meets * (1 + COMPARISON_COST / levels))])
+    return shingle_set[order[:spare + level]], level, _least_level(n - spare, percent)
 
 
 def _describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -81,9 +88,9 @@ def _describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
     def describe(batches):
         for batch in batches:
             for rows in text_chunks(batch, "text"):
-                sets = _sets(rows, size)
+                sets = shingle_sets(rows, size)
                 prefixes = [prefix(s, shared.value, percent) for s in sets]
-                sums = np.array([[mix(s).sum(), mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum()] for s in sets], np.uint64).view(np.int64)
+                sums = digests(sets)
                 ends = np.concatenate([[0], np.cumsum([len(p) for p, _, _ in prefixes])]).astype(np.int32)
                 tokens = np.concatenate([p for p, _, _ in prefixes]).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
@@ -95,44 +102,6 @@ def _describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.mapInArrow(describe, "doc_id long, n long, a long, b long, level int, least int, prefix array<long>")
 
 
-def _candidates(left: DataFrame, right: DataFrame, distinct_pair: Column, percent: int) -> DataFrame:
-    """Pairs ``x < y`` of postings ``s`` and ``o`` with enough shared shingles that stand early enough in both prefixes.
-
-    Similar sets share at least ``overlap`` shingles, so ``level`` of them leave room for the rest behind them.
-    """
-    level = F.least("s.level", "o.level")
-    overlap = F.ceil(percent * (F.col("s.n") + F.col("o.n")) / (100 + percent) - 1e-9)
-    early = lambda side: F.col(f"{side}.at") < F.col(f"{side}.n") - overlap + level
-    return (left.alias("s").join(right.alias("o"), (F.col("s.shingle") == F.col("o.shingle")) & distinct_pair & early("s") & early("o"))
-            .groupBy(F.least("s.id", "o.id").alias("x"), F.greatest("s.id", "o.id").alias("y"))
-            .agg(F.count("*").alias("shared"), F.first(level).alias("level")).where("shared >= level"))
-
-
-def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Stored pairs ``(x, y)`` whose whole sets reach the threshold; only documents in a pair are read for it."""
-    def full_sets(batches):
-        for batch in batches:
-            for rows in text_chunks(batch, "text"):
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array([s.tobytes() for s in _sets(rows, size)], pa.binary())],
-                                                 names=["id", "shingles"])
-
-    def compare(batches):
-        for batch in batches:
-            keep = []
-            for p, q in zip(batch.column("p"), batch.column("q")):
-                p, q = np.frombuffer(p.as_buffer(), np.uint64), np.frombuffer(q.as_buffer(), np.uint64)
-                both = len(np.intersect1d(p, q, assume_unique=True))
-                keep.append(100 * both >= percent * (len(p) + len(q) - both))
-            yield batch.select(["x", "y"]).filter(pa.array(keep, pa.bool_()))
-
-    ids = pairs.select(F.explode(F.array("x", "y")).alias("doc_id")).distinct().checkpoint()
-    if ids.count() <= BROADCAST_IDS:  # spares the texts a shuffle; more ids meet them in a shuffled join
-        ids = ids.hint("broadcast")
-    sets = docs.join(ids, "doc_id", "left_semi").mapInArrow(full_sets, "id long, shingles binary").checkpoint()
-    p, q = (sets.select(F.col("id").alias(v), F.col("shingles").alias(s)) for v, s in (("x", "p"), ("y", "q")))
-    return pairs.select("x", "y").join(p, "x").join(q, "y").select("x", "y", "p", "q").mapInArrow(compare, "x long, y long")
-
-
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (least ``doc_id`` reachable by links) of every document.
 
@@ -163,34 +132,23 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = P
     postings = stored(postings.drop("lists").join(enough, "id"), "postings")
 
     # Each document against a few that it shares much with. For each shingle and size class these are the document that meets
-    # most others, as the original of many altered copies does, and a random one.
+    # most others, as the original of many altered copies does, and a random one. Similar sizes are at most a class apart.
     band = F.floor(F.log("n") / -np.log(percent / 100 - 1e-9) if percent < 100 else F.col("n"))
     banded = postings.withColumn("band", band)
     one = F.struct("id", "at", "n", "level")
     drawn = (banded.groupBy("shingle", "band").agg(F.max_by(one, F.struct("meets", "id")).alias("hub"),
                                                    F.min_by(one, F.xxhash64("id", "shingle")).alias("any"))
              .select("shingle", "band", F.inline(F.array_distinct(F.array("hub", "any")))))
-    rank = F.row_number().over(Window.partitionBy("y").orderBy(F.desc("shared"), F.xxhash64("x", "y")))
-    nearest = stored(_candidates(banded, drawn, (F.col("s.band") == F.col("o.band")) & (F.col("s.id") != F.col("o.id")), percent)
-                     .withColumn("rank", rank).where(F.col("rank") <= FIRST_PARTNERS), "nearest")
-    links = stored(_verified(nearest, docs, size, percent), "links")
-
-    # Then every pair that is not connected yet. In each shingle's list the largest component only meets the others.
-    parts = connected_components(links, "x", "y")
-    placed = stored(postings.join(parts, postings["id"] == parts["vertex"], "left")
-                    .select("shingle", "at", "id", "n", "level", F.coalesce("component", "id").alias("part")), "placed")
-    largest = (placed.groupBy("shingle", "part").agg(F.count("*").alias("k"))
-               .groupBy("shingle").agg(F.max_by("part", F.struct("k", "part")).alias("main"), F.count("*").alias("parts"))
-               .where("parts > 1").select("shingle", "main"))
-    split = placed.join(largest, "shingle")
-    apart = (F.col("s.part") != F.col("o.part")) & ((F.col("o.part") == F.col("o.main")) | (F.col("s.id") < F.col("o.id")))
-    pairs = stored(_candidates(split.where("part != main"), split, apart, percent), "pairs")
-    more = _verified(pairs, docs, size, percent)
-    copies = (described.where("n > 0").join(classes.select("a", "b", "id"), ["a", "b"]).where("doc_id != id")
-              .select(F.col("id").alias("x"), F.col("doc_id").alias("y")))
-    parts = connected_components(links.unionByName(more).unionByName(copies), "x", "y")
-    return (described.join(parts, described["doc_id"] == parts["vertex"], "left")
-            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")))
+    near = drawn.withColumn("band", F.explode(F.array(F.col("band") - 1, "band", F.col("band") + 1)))
+    rank = F.row_number().over(Window.partitionBy("x").orderBy(F.desc("shared"), F.xxhash64("x", "y")))
+    similar_size = (F.col("s.band") == F.col("o.band")) & (F.col("s.id") != F.col("o.id"))
+    nearest = (candidates(banded, near, similar_size, percent, F.col("s.id"), F.col("o.id"))
+               .withColumn("rank", rank).where(F.col("rank") <= FIRST_PARTNERS))
+    nearest = stored(nearest.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct(), "nearest")
+    links = stored(verified(nearest, docs, size, percent), "links")
+    # Then every pair that is not connected yet.
+    pairs = stored(unconnected(postings, connected_components(links, "x", "y"), percent), "pairs")
+    return labelled(described, classes, links.unionByName(verified(pairs, docs, size, percent)))
 
 
 def keep_one_of_each(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.llm import (decontamination, language, lexical_search, ngram_join, packing, pii, quality_rules, sharding, token_files,
-                          toxicity, url_filter)
+from seatwise.llm import (circulant_minhash, decontamination, language, lexical_search, ngram_join, packing, pii, quality_rules,
+                          sharding, token_files, toxicity, url_filter)
 from seatwise.session import work_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -100,3 +100,9 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty documents that share most with each benchmark item, by weighted words."""
     return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def near_copies_kept(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near copies by MinHash; the document with the least id of each is kept."""
+    found = circulant_minhash.near_duplicates(_table(spark, folder, "documents"))
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
