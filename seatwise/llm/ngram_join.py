@@ -27,7 +27,7 @@ PERCENT = 80
 COMMON_SHARE = 500  # a shingle is common if at least one in so many documents has it
 LEVEL_STEP = 8
 MOST_EXTRA = 16
-COMPARISON_COST = 30  # of two whole sets, in pairs of equal shingles
+COMPARISON_COST = 150  # of two whole sets, in pairs of equal shingles
 FIRST_PARTNERS = 8
 
 
@@ -65,7 +65,7 @@ def prefix(shingle_set: np.ndarray, common: tuple[np.ndarray, np.ndarray], perce
     """Prefix of a set in ascending frequency, its level, and a lower bound of the level of any similar set.
 
     At level k the prefix is k - 1 shingles longer than it must be, and k of them must be shared. A document that meets m
-    others, counted once per shingle, shares k with at most m / k of them. The level is the one that costs
+    others of its size, counted once per shingle, shares k with at most m / k of them. The level is the one that costs
     least by this estimate, each meeting and each comparison of whole sets counted; the size of the set gives the lowest one.
     """
     n, (known, counts) = len(shingle_set), common
@@ -76,7 +76,8 @@ def prefix(shingle_set: np.ndarray, common: tuple[np.ndarray, np.ndarray], perce
     order = np.argsort(frequency, kind="stable")
     spare, low = _spare(n, percent), _least_level(n, percent)
     levels = np.arange(low, max(low, min(low + MOST_EXTRA, n - spare)) + 1)
-    meets = np.cumsum(frequency[order])[np.minimum(spare + levels, n) - 1] if n else np.zeros(1)
+    early = n - -(-2 * percent * n // (100 + percent))  # at level 0, for a partner of the same size
+    meets = np.cumsum(frequency[order])[np.minimum(early + levels, n) - 1] if n else np.zeros(1)
     level = int(levels[np.argmin(meets * (1 + COMPARISON_COST / levels))])
     return shingle_set[order[:spare + level]], level, _least_level(n - spare, percent)
 
