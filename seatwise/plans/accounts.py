@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seatwise.functions.calendar import month_start
 from seatwise.functions.numeric import safe_ratio
 from seatwise.functions.text import email_domain, folded_name
 from seatwise.operators.components import connected_components
+from seatwise.operators.ranges import MICROS_PER_DAY
 from seatwise.plans import SNAPSHOT_AS_OF
 from seatwise.plans.billing import customer_lifetime_value
 from seatwise.plans.subscriptions import current_plan_per_customer
@@ -104,6 +105,66 @@ def ticket_rate_vs_churn(customers: DataFrame, tickets: DataFrame) -> DataFrame:
             .withColumn("churn_rate", safe_ratio(F.col("churned_customers"), F.col("customers"))))
 
 
+def account_survival_curve(customers: DataFrame, subscriptions: DataFrame, plans: DataFrame, as_of: str) -> DataFrame:
+    """Kaplan-Meier estimate of how many accounts last, by whole days since sign-up, per first plan tier.
+
+    Accounts still open at ``as_of`` count as at risk for as long as they have lasted. Accounts are counted per tier and
+    tenure first, so the running totals cover one row per day.
+    """
+    instant = F.lit(as_of).cast("timestamp")
+    first = (subscriptions.groupBy("customer_id")
+             .agg(F.min_by("plan_id", F.struct("created_at", "subscription_id")).alias("plan_id"))
+             .join(plans.select("plan_id", F.col("plan_tier").alias("first_tier")), "plan_id", "left")
+             .select("customer_id", "first_tier"))
+    churned = F.coalesce(F.col("churned_at") < instant, F.lit(False))
+    lasted = F.unix_micros(F.when(churned, F.col("churned_at")).otherwise(instant)) - F.unix_micros("created_at")
+    accounts = (customers.where((F.col("created_at") < instant) & (F.col("churned_at").isNull() | (F.col("churned_at") >= F.col("created_at"))))
+                .select("customer_id", churned.alias("churned"), F.floor(lasted / MICROS_PER_DAY).alias("tenure_days")))
+    days = (accounts.join(first, "customer_id", "left").groupBy("first_tier", "tenure_days")
+            .agg(F.count_if("churned").alias("churned"), F.count("*").alias("accounts")))
+    tier = Window.partitionBy("first_tier")
+    longer = tier.orderBy(F.desc("tenure_days"))
+    return (days.withColumn("at_risk", F.sum("accounts").over(longer)).where("churned > 0")
+            .withColumn("survival", F.product(1 - F.col("churned") / F.col("at_risk")).over(tier.orderBy("tenure_days")))
+            .select("first_tier", "tenure_days", "churned", "at_risk", "survival"))
+
+
+def merged_account_ids(customers: DataFrame, members: DataFrame) -> DataFrame:
+    """Every ``customer_id`` with the ``account_id`` it is merged into: the least of its duplicates, or its own."""
+    groups = duplicate_account_groups(customers, members).select("customer_id", "group_id")
+    return (customers.select("customer_id").join(groups, "customer_id", "left")
+            .select("customer_id", F.coalesce("group_id", "customer_id").alias("account_id")))
+
+
+def moved_to_accounts(rows: DataFrame, account_ids: DataFrame) -> DataFrame:
+    """``rows`` with ``customer_id`` replaced by its account; unknown and NULL ids stay."""
+    moved = rows.join(account_ids, "customer_id", "left")
+    return moved.withColumn("customer_id", F.coalesce("account_id", "customer_id")).select(rows.columns)
+
+
+def merged_accounts(customers: DataFrame, account_ids: DataFrame, subscriptions: DataFrame, tickets: DataFrame,
+                    members: DataFrame) -> DataFrame:
+    """One row per surviving account with its merged accounts and what belongs to them.
+
+    ``subscriptions``, ``tickets`` and ``members`` already name the surviving accounts.
+    """
+    everyone = F.count("churned_at") == F.count("*")
+    accounts = (customers.join(account_ids, "customer_id").groupBy("account_id")
+                .agg(F.count("*").alias("merged_accounts"), F.min("created_at").alias("created_at"),
+                     F.when(everyone, F.max("churned_at")).alias("churned_at")))
+    named = customers.select(F.col("customer_id").alias("account_id"), "company_name", "contact_email")
+
+    def counted(rows: DataFrame, name: str, count: Column) -> DataFrame:
+        return rows.groupBy(F.col("customer_id").alias("account_id")).agg(count.alias(name))
+
+    out = accounts.join(named, "account_id")
+    for part in (counted(subscriptions, "subscriptions", F.count("*")), counted(tickets, "tickets", F.count("*")),
+                 counted(members, "members", F.count_distinct("email"))):
+        out = out.join(part, "account_id", "left")
+    return out.select("account_id", "company_name", "contact_email", "merged_accounts", "created_at", "churned_at",
+                      *[F.coalesce(c, F.lit(0)).alias(c) for c in ("subscriptions", "tickets", "members")])
+
+
 def activity_after_churn(customers: DataFrame, activity: DataFrame, slices: int = 32) -> DataFrame:
     """Churned accounts with product activity after their recorded churn time.
 
@@ -174,6 +235,11 @@ def run_ticket_rate_vs_churn(spark: SparkSession, folder: str) -> DataFrame:
     return ticket_rate_vs_churn(s.customers, s.tickets)
 
 
+def run_account_survival_curve(spark: SparkSession, folder: str) -> DataFrame:
+    s = Snapshot(spark, folder)
+    return account_survival_curve(s.customers, s.subscriptions, s.plans, SNAPSHOT_AS_OF)
+
+
 def run_activity_after_churn(spark: SparkSession, folder: str) -> DataFrame:
     s = Snapshot(spark, folder)
     return activity_after_churn(s.customers, normalize_activity(s.activity_lines))

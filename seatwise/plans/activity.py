@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from seatwise.functions.calendar import hours_between, iso_week, iso_weekday, iso_year, month_start, utc_date
 from seatwise.functions.numeric import safe_ratio
+from seatwise.operators.carry import last_before
 from seatwise.operators.checks import check_report, failing_rows, flag
 from seatwise.operators.ranking import interpolated_percentiles, ordinal_positions, running_totals
 from seatwise.session import work_dir
@@ -109,6 +110,51 @@ def weekly_sessions_per_member(sessions: DataFrame) -> DataFrame:
             .withColumn("sessions_per_member", safe_ratio(F.col("sessions"), F.col("active_members"))))
 
 
+def session_feature_paths(activity: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Steps from one feature to the next within the sessions of :func:`session_gap_sessions`.
+
+    Documents without a feature name are no step but hold their session together. Both the time of a member's
+    document before and its last named feature are carried along sorted slices, so a very busy member is spread over tasks.
+    """
+    docs = activity.where(_real_member() & _ts().isNotNull()).select("_id", "member_id", "event_ts", "event_type")
+    order = [F.col("event_ts"), F.col("_id")]
+    timed = last_before(docs, "member_id", order, ["event_ts"])
+    gap = F.unix_micros("event_ts") - F.unix_micros("last_event_ts")
+    opens = F.when(gap.isNull() | (gap > gap_minutes * 60_000_000), _ts())
+    named = F.when(_named_feature(), F.struct(_feature().alias("name"), _ts().alias("ts")))
+    walked = last_before(timed.select("_id", "member_id", "event_ts", opens.alias("opened"), named.alias("feature")),
+                         "member_id", order, ["opened", "feature"])
+    steps = walked.where(F.col("feature").isNotNull() & F.col("opened").isNull() & (F.col("last_feature.ts") >= F.col("last_opened")))
+    counted = (steps.groupBy(F.col("last_feature.name").alias("feature"), F.col("feature.name").alias("next_feature"))
+               .agg(F.count("*").alias("steps"), F.count_distinct("member_id").alias("members")))
+    total = F.sum("steps").over(Window.partitionBy("feature"))
+    return counted.withColumn("share_pct", F.col("steps") / total * 100)
+
+
+def activity_with_plan(activity: DataFrame, subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
+    """Every document with the subscription its account held then, and whether the tier it records is that one's.
+
+    The subscription is the account's latest at or before the document's time. It is carried along the account's
+    documents and subscriptions in time order, so no document is joined to a subscription and a busy account
+    is spread over tasks.
+    """
+    tiers = plans.select("plan_id", "plan_tier")
+    held = F.struct(F.col("subscription_id").alias("id"), F.col("plan_tier").alias("tier"))
+    starts = (subscriptions.join(tiers, "plan_id", "left")
+              .select("customer_id", F.col("created_at").alias("event_ts"), F.lit(0).alias("kind"),
+                      F.format_string("%020d", "subscription_id").alias("_id"), F.lit(None).cast("string").alias("recorded_tier"),
+                      held.alias("plan")))
+    docs = activity.select("customer_id", "event_ts", F.lit(1).alias("kind"), "_id", F.col("plan_tier").alias("recorded_tier"),
+                           F.lit(None).cast(starts.schema["plan"].dataType).alias("plan"))
+    datable = _cust().isNotNull() & _ts().isNotNull()
+    placed = (last_before(starts.unionByName(docs).where(datable), "customer_id", [_ts(), F.col("kind"), F.col("_id")], ["plan"])
+              .where("kind = 1").drop("plan"))
+    found = placed.unionByName(docs.where(~datable).withColumnRenamed("plan", "last_plan"))
+    return found.select("_id", "customer_id", "event_ts", "recorded_tier", F.col("last_plan.id").alias("subscription_id"),
+                        F.col("last_plan.tier").alias("actual_tier"),
+                        (F.col("recorded_tier") == F.col("last_plan.tier")).alias("tier_matches"))
+
+
 def feature_dau_retention(activity: DataFrame, horizon_days: int = 7) -> DataFrame:
     """Per feature and date: distinct users, and how many use the same feature again
     within ``horizon_days`` days.
@@ -359,6 +405,15 @@ def run_session_gap_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return sessions
 
 
+def run_session_feature_paths(spark: SparkSession, folder: str) -> DataFrame:
+    return session_feature_paths(_normalized(spark, folder))
+
+
+def run_activity_with_plan(spark: SparkSession, folder: str) -> DataFrame:
+    s = Snapshot(spark, folder)
+    return activity_with_plan(_normalized(spark, folder), s.subscriptions, s.plans)
+
+
 def run_feature_dau_retention(spark: SparkSession, folder: str) -> DataFrame:
     return feature_dau_retention(_normalized(spark, folder))
 

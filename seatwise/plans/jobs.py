@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from seatwise.plans import SNAPSHOT_AS_OF
-from seatwise.plans.accounts import duplicate_accounts
+from seatwise.plans.accounts import duplicate_accounts, merged_account_ids, merged_accounts, moved_to_accounts
 from seatwise.plans.activity import feature_dau_retention, onboarding_funnel, top_engaged, weekly_sessions
 from seatwise.plans.billing import ltv_rank
 from seatwise.plans.churn import (clean_events, customer_event_table, customer_event_totals, engagement_segments,
@@ -104,6 +104,24 @@ def churn_wrangling(customers: DataFrame, subscriptions: DataFrame, event_lines:
     return spark.createDataFrame(stages, "stage string, rows bigint")
 
 
+def merge_accounts(snapshot: Snapshot, out_dir: str) -> DataFrame:
+    """Merge duplicate accounts and move their subscriptions, tickets and team members to the surviving ones.
+
+    Writes ``account_ids`` (every customer_id with its account_id), ``subscriptions``, ``support_tickets``, ``team_members`` and
+    the summary ``accounts`` under ``out_dir`` and returns the summary.
+    """
+    s, spark = snapshot, snapshot.spark
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        return spark.read.parquet(f"{out_dir}/{name}")
+
+    ids = written(merged_account_ids(s.customers, s.members), "account_ids")
+    moved = [written(moved_to_accounts(rows, ids), name) for name, rows in
+             (("subscriptions", s.subscriptions), ("support_tickets", s.tickets), ("team_members", s.members))]
+    return written(merged_accounts(s.customers, ids, *moved), "accounts")
+
+
 # --- snapshot runners -----------------------------------------------------------------
 
 def run_sql_report_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,3 +135,7 @@ def run_event_analysis_job(spark: SparkSession, folder: str) -> DataFrame:
 def run_churn_wrangling_job(spark: SparkSession, folder: str) -> DataFrame:
     s = Snapshot(spark, folder)
     return churn_wrangling(s.customers, s.subscriptions, s.product_event_lines, work_dir(spark, "churn_wrangling"))
+
+
+def run_account_merge_job(spark: SparkSession, folder: str) -> DataFrame:
+    return merge_accounts(Snapshot(spark, folder), work_dir(spark, "account_merge"))

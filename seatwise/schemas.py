@@ -27,6 +27,8 @@ SUPPORT_TICKETS = _struct(("ticket_id", _L), ("customer_id", _L), ("created_at",
                           ("channel", _S), ("subject", _S))
 TEAM_MEMBERS = _struct(("member_id", _L), ("customer_id", _L), ("email", _S), ("role", _S),
                        ("invited_at", _TS))
+PAYMENT_ATTEMPTS = _struct(("attempt_id", _L), ("invoice_id", _L), ("attempted_at", _TS), ("outcome", _S), ("method", _S))
+SUBSCRIPTION_SEATS = _struct(("change_id", _L), ("subscription_id", _L), ("changed_at", _TS), ("seats", _L))
 # Raw document exports: one JSON document per line with its arrival time.
 RAW_DOCUMENTS = _struct(("_id", _S), ("doc", _S), ("received_at", _TS))
 
@@ -37,6 +39,8 @@ TABLES = {
     "billing_invoices": BILLING_INVOICES,
     "support_tickets": SUPPORT_TICKETS,
     "team_members": TEAM_MEMBERS,
+    "payment_attempts": PAYMENT_ATTEMPTS,
+    "subscription_seats": SUBSCRIPTION_SEATS,
     "user_activity_logs": RAW_DOCUMENTS,
     "product_events": RAW_DOCUMENTS,
 }

@@ -75,6 +75,14 @@ class Snapshot:
     def members(self) -> DataFrame:
         return self.table("team_members")
 
+    @cached_property
+    def payment_attempts(self) -> DataFrame:
+        return self.table("payment_attempts")
+
+    @cached_property
+    def seat_changes(self) -> DataFrame:
+        return self.table("subscription_seats")
+
     @cached_property
     def activity_lines(self) -> DataFrame:
         return self.table("user_activity_logs")

@@ -2,10 +2,10 @@
 
 from importlib import resources
 
-from seatwise.plans import accounts, activity, billing, churn, jobs, subscriptions
+from seatwise.plans import accounts, activity, billing, churn, jobs, payments, revenue, subscriptions
 from seatwise.plans.reference_sql import reference_sql
 
-MODULES = [subscriptions, billing, accounts, activity, churn, jobs]
+MODULES = [subscriptions, billing, payments, revenue, accounts, activity, churn, jobs]
 SHARED = {"normalized_activity", "clean_product_events", "customer_event_totals_cte"}
 
 

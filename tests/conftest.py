@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["plans", "customers", "subscriptions", "billing_invoices", "support_tickets", "team_members",
-          "user_activity_logs", "product_events"]
+          "payment_attempts", "subscription_seats", "user_activity_logs", "product_events"]
 
 
 def data_root() -> str:
