@@ -4,7 +4,7 @@ Each analysis is a function from DataFrames to a DataFrame, built from Spark's o
 operators so that Catalyst plans, prunes and distributes the work. The modules are:
 
 - ``sources``: declared-schema readers for the relational tables and raw event exports,
-  a JDBC reader, CSV and keyed-table sinks.
+  a JDBC reader, a CSV sink and tables of changes.
 - ``functions``: column expressions shared by the analyses (document field rules,
   e-mail domains, calendar buckets, exact rounding, the chi-square statistic).
 - ``operators``: reusable relational building blocks (as-of predecessor join, bucketed

@@ -200,10 +200,3 @@ def interpolated_percentiles(df: DataFrame, value: str, groups: Sequence[str], p
         w = F.max(at - F.floor(at))
         aggs.append(F.when(w == 0, v_lo).otherwise(v_lo + (v_hi - v_lo) * w).alias(name))
     return picked.groupBy(*groups).agg(*aggs)
-
-
-def first_rows_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
-    """The first ``n`` rows of each group under ``order`` (a per-group preview or top-n);
-    each group is ranked in its own window partition."""
-    w = Window.partitionBy(*groups).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")

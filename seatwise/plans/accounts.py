@@ -15,7 +15,6 @@ from seatwise.plans.billing import customer_lifetime_value
 from seatwise.plans.subscriptions import current_plan_per_customer
 from seatwise.session import work_dir
 from seatwise.sources.documents import normalize_activity
-from seatwise.sources.keyed import KeyedTable
 from seatwise.sources.tables import Snapshot
 
 
@@ -246,11 +245,10 @@ def run_activity_after_churn(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_customer_health_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the health table and store it keyed by customer_id, replacing the
-    previous run's table; returns the stored table."""
+    """Build the health table, one row per customer_id, store it and return the stored table."""
     s = Snapshot(spark, folder)
     health = customer_health(s.customers, s.subscriptions, s.plans, s.invoices, s.tickets,
                              normalize_activity(s.activity_lines), SNAPSHOT_AS_OF)
-    table = KeyedTable(spark, work_dir(spark, "customer_health"), ["customer_id"])
-    table.replace(health)
-    return table.read()
+    path = work_dir(spark, "customer_health")
+    health.write.parquet(path)
+    return spark.read.parquet(path)

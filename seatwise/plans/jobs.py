@@ -1,7 +1,7 @@
 """End-to-end jobs: the relational report, the event study and the churn study.
 
-Each job reads one snapshot, writes every result under an output folder (a re-run
-replaces them) and returns a small summary. Row counts are gathered with observations
+Each job reads one snapshot, writes every result to a new folder for the run under an output
+folder, so that it can run again at any time, and returns a small summary. Row counts are gathered with observations
 while the results are written, so counting costs no extra pass over the data.
 """
 
@@ -18,7 +18,7 @@ from seatwise.plans.billing import ltv_rank
 from seatwise.plans.churn import (clean_events, customer_event_table, customer_event_totals, engagement_segments,
                                   feature_churn_test, segment_distribution)
 from seatwise.plans.subscriptions import customer_subscriptions, downgrades_after_tickets, growth_churn_alerts, plan_kpis
-from seatwise.session import work_dir
+from seatwise.session import run_dir, work_dir
 from seatwise.sources.documents import normalize_activity
 from seatwise.sources.sinks import write_counted
 from seatwise.sources.tables import Snapshot
@@ -30,8 +30,8 @@ _SUMMARY = "analysis string, rows bigint, path string"
 
 def sql_report(snapshot: Snapshot, out_dir: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
     """Run the five account and billing analyses on one snapshot, save each under
-    ``out_dir/<analysis>`` and return (analysis, rows, path)."""
-    s = snapshot
+    ``<run>/<analysis>`` and return (analysis, rows, path)."""
+    s, out_dir = snapshot, run_dir(out_dir)
     results = {
         "plan_kpis": plan_kpis(s.subscriptions, s.plans, s.tickets, as_of),
         "ltv_rank": ltv_rank(s.subscriptions, s.plans, s.invoices),
@@ -48,9 +48,9 @@ def sql_report(snapshot: Snapshot, out_dir: str, as_of: str = SNAPSHOT_AS_OF) ->
 
 
 def event_analysis(snapshot: Snapshot, out_dir: str) -> DataFrame:
-    """Normalize the activity documents once (stored under ``out_dir/normalized``),
+    """Normalize the activity documents once (stored under ``<run>/normalized``),
     run the four engagement analyses on the stored table and save each."""
-    spark = snapshot.spark
+    spark, out_dir = snapshot.spark, run_dir(out_dir)
     norm_path = f"{out_dir}/normalized"
     normalized = write_counted(normalize_activity(snapshot.activity_lines), norm_path, "normalized")
     docs = spark.read.parquet(norm_path)
@@ -75,11 +75,11 @@ def churn_wrangling(customers: DataFrame, subscriptions: DataFrame, event_lines:
     relational store (:func:`seatwise.sources.jdbc.read_store_table`); ``event_lines``
     is the raw product event export. Writes ``clean_events`` (Parquet),
     ``merged_customer_data`` and ``customer_segments`` (CSV with header, NULL as empty),
-    ``feature_churn_test`` and ``segment_distribution``; a re-run replaces all of them.
+    ``feature_churn_test`` and ``segment_distribution`` to a new folder for the run.
     Returns one row per stage: sql_rows, event_rows, clean_rows, merged_rows and
     segment_customers.
     """
-    spark = customers.sparkSession
+    spark, out_dir = customers.sparkSession, run_dir(out_dir)
     loaded, kept = Observation("event_rows"), Observation("clean_rows")
     clean_path = f"{out_dir}/clean_events"
     clean_events(event_lines, loaded=loaded, kept=kept).write.parquet(clean_path)
@@ -108,12 +108,12 @@ def merge_accounts(snapshot: Snapshot, out_dir: str) -> DataFrame:
     """Merge duplicate accounts and move their subscriptions, tickets and team members to the surviving ones.
 
     Writes ``account_ids`` (every customer_id with its account_id), ``subscriptions``, ``support_tickets``, ``team_members`` and
-    the summary ``accounts`` under ``out_dir`` and returns the summary.
+    the summary ``accounts`` to a new folder for the run and returns the summary.
     """
-    s, spark = snapshot, snapshot.spark
+    s, spark, out_dir = snapshot, snapshot.spark, run_dir(out_dir)
 
     def written(df: DataFrame, name: str) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        df.write.parquet(f"{out_dir}/{name}")
         return spark.read.parquet(f"{out_dir}/{name}")
 
     ids = written(merged_account_ids(s.customers, s.members), "account_ids")

@@ -13,7 +13,7 @@ from seatwise.operators.history import previous_rows
 from seatwise.operators.ranges import MICROS_PER_DAY, trailing_counts
 from seatwise.plans import SNAPSHOT_AS_OF
 from seatwise.session import work_dir
-from seatwise.sources.keyed import KeyedTable
+from seatwise.sources.changes import append_changes, latest_rows
 from seatwise.sources.sinks import write_counted
 from seatwise.sources.tables import Snapshot
 
@@ -299,12 +299,11 @@ def upsert_current_plans(spark: SparkSession, subscriptions: DataFrame, plans: D
     Subscriptions are kept by id under ``path``, and the customers of the batch are recomputed
     from all of theirs, so batches may arrive late, in part, in any order or twice.
     """
-    history = KeyedTable(spark, f"{path}/subscriptions", ["subscription_id"])
-    history.upsert(subscriptions)
-    touched = history.read().join(subscriptions.select("customer_id").distinct(), "customer_id", "left_semi")
-    current = KeyedTable(spark, f"{path}/current", ["customer_id"])
-    current.upsert(current_plan_per_customer(touched, plans))
-    return current.read()
+    append_changes(subscriptions, f"{path}/subscriptions")
+    history = latest_rows(spark, f"{path}/subscriptions", ["subscription_id"])
+    touched = history.join(subscriptions.select("customer_id").distinct(), "customer_id", "left_semi")
+    append_changes(current_plan_per_customer(touched, plans), f"{path}/current")
+    return latest_rows(spark, f"{path}/current", ["customer_id"])
 
 
 def run_current_plan_per_customer(spark: SparkSession, folder: str) -> DataFrame:

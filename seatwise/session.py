@@ -8,6 +8,7 @@ cluster's shared checkpoint folder, named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 import uuid
 
@@ -61,3 +62,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared checkpoint area for one run of ``label``."""
     return f"{checkpoint_root(spark).rstrip('/')}/seatwise/{label}/{uuid.uuid4().hex}"
+
+
+def run_dir(out_dir: str) -> str:
+    """A new folder under ``out_dir`` for the results of one run, named by its start time.
+
+    The last folder by name holds the latest results; earlier ones stay as they are.
+    """
+    return f"{out_dir.rstrip('/')}/{dt.datetime.now(dt.timezone.utc):%Y-%m-%dT%H-%M-%S-%f}"

@@ -1,4 +1,4 @@
-"""Readers and writers: relational tables, raw document exports, JDBC, CSV, keyed tables."""
+"""Readers and writers: relational tables, raw document exports, JDBC, CSV, tables of changes."""
 
 from seatwise.sources.tables import Snapshot, read_table
 

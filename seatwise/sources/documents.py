@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType
 
 from seatwise import schemas
 from seatwise.functions import documents as D
@@ -18,14 +18,20 @@ from seatwise.sources.tables import spread
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _parse_object(line: str, schema: StructType) -> Column:
-    """The one JSON object a line holds, else NULL.
+_END = "end of line"
 
-    The line is read as the inside of an array, so blank lines, several objects and text
-    behind an object do not pass for one.
+
+def _parse_objects(lines: DataFrame, columns: list[str | Column], schema: StructType) -> DataFrame:
+    """The given columns and ``d``, the one JSON object each line holds, else NULL.
+
+    The line is read as the first element of an array that ends with a marker. Blank lines, several objects and text behind an
+    object move or hide the marker. The parsed array is a column of its own, so that each line is parsed once.
     """
-    found = F.from_json(F.concat(F.lit("["), line, F.lit("]")), ArrayType(schema), _PARSE_OPTIONS)
-    return F.when(F.size(found) == 1, F.get(found, 0))
+    marked = StructType([*schema.fields, StructField(_END, BooleanType())])
+    found = F.from_json(F.concat(F.lit("["), "doc", F.lit(f',{{"{_END}":true}}]')), ArrayType(marked), _PARSE_OPTIONS)
+    parsed = spread(lines).select(*columns, found.alias("found"))
+    alone = (F.size("found") == 2) & F.get("found", F.lit(1))[_END]
+    return parsed.withColumn("d", F.when(alone, F.get("found", F.lit(0)))).drop("found")
 
 
 def parse_activity(lines: DataFrame) -> DataFrame:
@@ -37,8 +43,7 @@ def parse_activity(lines: DataFrame) -> DataFrame:
     (a hash of the line's text, which orders lines that arrived at the same instant).
     A line that is not a JSON object gives NULL in every field.
     """
-    d = _parse_object("doc", schemas.ACTIVITY_DOCUMENT)
-    parsed = spread(lines).select("_id", "received_at", F.xxhash64("doc").alias("doc_hash"), d.alias("d"))
+    parsed = _parse_objects(lines, ["_id", "received_at", F.xxhash64("doc").alias("doc_hash")], schemas.ACTIVITY_DOCUMENT)
     ok = F.col("d").isNotNull()
 
     def field(expr):
@@ -95,8 +100,7 @@ def parse_product_events(lines: DataFrame) -> DataFrame:
 
     A line that is not a JSON object gives NULL in every field.
     """
-    d = _parse_object("doc", schemas.PRODUCT_EVENT_DOCUMENT)
-    parsed = spread(lines).select(d.alias("d"))
+    parsed = _parse_objects(lines, [], schemas.PRODUCT_EVENT_DOCUMENT)
     ok = F.col("d").isNotNull()
 
     def field(expr):

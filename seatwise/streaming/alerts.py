@@ -8,7 +8,6 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,7 +15,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from seatwise import schemas
-from seatwise.sources.keyed import KeyedTable
+from seatwise.sources.changes import append_changes, append_new, create_table, latest_rows
 from seatwise.streaming.feeds import feed, start
 
 # The state function below runs in Python workers; shipping this module's code with it
@@ -81,22 +80,16 @@ def burst_updates(tickets: DataFrame) -> DataFrame:
 
 def start_ticket_burst_alerts(spark: SparkSession, source: str, table: str, alerts: str, checkpoint: str,
                               trigger: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep per-(customer, bucket) alert counts at ``table`` and append each customer's
-    first alert once to ``alerts`` (one folder per micro-batch, replaced if replayed)."""
+    """Keep per-(customer, bucket) alert counts at ``table`` and append each customer's first alert once to ``alerts``."""
     updates = burst_updates(feed(spark, source, schemas.SUPPORT_TICKETS, max_files_per_trigger))
-    sink = KeyedTable(spark, table, ["customer_id", "bucket"])
+    create_table(spark, table, "customer_id bigint, bucket bigint, first_alert_at timestamp, alert_tickets bigint")
+    spark.createDataFrame([], "customer_id bigint, first_alert_at timestamp").write.mode("ignore").parquet(alerts)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("customer_id", "bucket", F.timestamp_micros("first_alert_us").alias("first_alert_at"),
                             "alert_tickets").persist()
-        sink.upsert(rows)
-        first = rows.groupBy("customer_id").agg(F.min("first_alert_at").alias("first_alert_at"))
-        try:
-            sent = (spark.read.parquet(alerts).where(F.col("batch") != batch_id).select("customer_id"))
-            first = first.join(sent, "customer_id", "left_anti")
-        except AnalysisException:
-            pass
-        first.write.mode("overwrite").parquet(f"{alerts}/batch={batch_id}")
+        append_new(rows.groupBy("customer_id").agg(F.min("first_alert_at").alias("first_alert_at")), alerts, "customer_id")
+        append_changes(rows, table)
         rows.unpersist()
 
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
@@ -105,7 +98,6 @@ def start_ticket_burst_alerts(spark: SparkSession, source: str, table: str, aler
 
 def read_burst_alerts(spark: SparkSession, table: str) -> DataFrame:
     """One row per alerting customer: earliest alerting ticket time and alerting tickets."""
-    rows = KeyedTable(spark, table, ["customer_id", "bucket"]).read(
-        "customer_id bigint, bucket bigint, first_alert_at timestamp, alert_tickets bigint")
+    rows = latest_rows(spark, table, ["customer_id", "bucket"])
     return rows.groupBy("customer_id").agg(F.min("first_alert_at").alias("first_alert_at"),
                                            F.sum("alert_tickets").cast("long").alias("alert_tickets"))

@@ -8,18 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from seatwise import schemas
 from seatwise.plans.churn import CLEAN_COLUMNS, MAX_SESSION_SECONDS
+from seatwise.sources.changes import append_new
 from seatwise.sources.documents import NORMALIZED_COLUMNS, merge_redeliveries, parse_activity, parse_product_events
 from seatwise.streaming.feeds import feed, raw_lines, start
 
 _QUARANTINE = "_id string, received_at timestamp"
 
 
-def _append_new(rows: DataFrame, table: str, key: str) -> None:
-    """Append the rows whose ``key`` the table lacks."""
-    known = rows.sparkSession.read.schema(rows.schema).parquet(table).select(F.col(key).alias("known_key"))
-    rows.join(known, F.col(key).eqNullSafe(F.col("known_key")), "left_anti").write.mode("append").parquet(table)
-
-
 def start_activity_ingest(spark: SparkSession, source: str, table: str, quarantine: str, checkpoint: str,
                           trigger: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append each activity document once to ``table``, and the ids of invalid ones to ``quarantine``.
@@ -37,7 +32,7 @@ def start_activity_ingest(spark: SparkSession, source: str, table: str, quaranti
         docs = (merge_redeliveries(parse_activity(batch), extra=("is_object",))
                 .join(known, F.col("_id").eqNullSafe(F.col("known_id")), "left_anti").persist())
         # Invalid ids first: once the table holds an id, a repeated batch no longer sees its line.
-        _append_new(docs.where(~F.col("is_object")).select("_id", "received_at"), quarantine, "_id")
+        append_new(docs.where(~F.col("is_object")).select("_id", "received_at"), quarantine, "_id")
         docs.select(*NORMALIZED_COLUMNS).write.mode("append").parquet(table)
         docs.unpersist()
 
@@ -80,7 +75,7 @@ def start_invoice_upsert(spark: SparkSession, source: str, table: str, checkpoin
     spark.createDataFrame([], schemas.BILLING_INVOICES).write.mode("ignore").parquet(table)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        _append_new(batch.dropDuplicates(["invoice_id"]), table, "invoice_id")
+        append_new(batch.dropDuplicates(["invoice_id"]), table, "invoice_id")
 
     invoices = feed(spark, source, schemas.BILLING_INVOICES, max_files_per_trigger)
     return start(invoices.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge), trigger)

@@ -2,8 +2,8 @@
 
 The daily, hourly and feature aggregates follow the table that the activity ingest appends to, where each
 document stands once. They are aggregated per key in update mode (late documents update their own key;
-nothing is dropped), and each micro-batch's updated keys are upserted into a keyed table. Replaying a micro-batch upserts the same
-values again, so a restart never double counts.
+nothing is dropped), and each micro-batch appends its updated keys to a table of changes, in which the last row of a key
+counts. A micro-batch that runs again appends the same values again, so a restart never double counts.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from seatwise import schemas
 from seatwise.functions.calendar import iso_week, iso_year, utc_date
+from seatwise.sources.changes import append_changes, create_table, latest_rows
 from seatwise.sources.documents import parse_activity
-from seatwise.sources.keyed import KeyedTable
 from seatwise.streaming.feeds import feed, raw_lines, start
 
 
@@ -24,12 +24,17 @@ def ingested_documents(spark: SparkSession, table: str, max_files_per_trigger: i
     return feed(spark, table, schemas.NORMALIZED_ACTIVITY, max_files_per_trigger)
 
 
-def _upsert_sink(table: KeyedTable, columns: list[str]):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*columns).persist()  # The upsert reads them twice.
-        table.upsert(rows)
-        rows.unpersist()
-    return write
+DAILY = "date date, events bigint, active_members bigint, active_customers bigint"
+HOURLY = "window_start timestamp, window_end timestamp, event_type string, events bigint"
+FIRST_USE = "customer_id bigint, feature string, first_used_at timestamp, last_used_at timestamp, events bigint"
+
+
+def _start_updates(updates: DataFrame, table: str, schema: str, checkpoint: str, trigger: str | None) -> StreamingQuery:
+    """Append the changed rows of an aggregate to ``table``."""
+    create_table(updates.sparkSession, table, schema)
+    writer = (updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, _: append_changes(batch, table)))
+    return start(writer, trigger)
 
 
 def daily_activity_updates(docs: DataFrame) -> DataFrame:
@@ -54,11 +59,11 @@ def daily_activity_updates(docs: DataFrame) -> DataFrame:
 def start_live_daily_active_users(spark: SparkSession, source: str, table: str, checkpoint: str,
                                   trigger: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     updates = daily_activity_updates(ingested_documents(spark, source, max_files_per_trigger))
-    sink = KeyedTable(spark, table, ["date"])
-    cols = ["date", "events", "active_members", "active_customers"]
-    writer = (updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(_upsert_sink(sink, cols)))
-    return start(writer, trigger)
+    return _start_updates(updates, table, DAILY, checkpoint, trigger)
+
+
+def read_daily_active_users(spark: SparkSession, table: str) -> DataFrame:
+    return latest_rows(spark, table, ["date"])
 
 
 def hourly_event_updates(docs: DataFrame) -> DataFrame:
@@ -74,10 +79,11 @@ def hourly_event_updates(docs: DataFrame) -> DataFrame:
 def start_hourly_event_counts(spark: SparkSession, source: str, table: str, checkpoint: str,
                               trigger: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     updates = hourly_event_updates(ingested_documents(spark, source, max_files_per_trigger))
-    sink = KeyedTable(spark, table, ["window_start", "event_type"])
-    writer = (updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(_upsert_sink(sink, ["window_start", "window_end", "event_type", "events"])))
-    return start(writer, trigger)
+    return _start_updates(updates, table, HOURLY, checkpoint, trigger)
+
+
+def read_hourly_event_counts(spark: SparkSession, table: str) -> DataFrame:
+    return latest_rows(spark, table, ["window_start", "event_type"])
 
 
 def feature_first_use_updates(docs: DataFrame) -> DataFrame:
@@ -93,10 +99,11 @@ def feature_first_use_updates(docs: DataFrame) -> DataFrame:
 def start_feature_first_use(spark: SparkSession, source: str, table: str, checkpoint: str,
                             trigger: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     updates = feature_first_use_updates(ingested_documents(spark, source, max_files_per_trigger))
-    sink = KeyedTable(spark, table, ["customer_id", "feature"])
-    writer = (updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(_upsert_sink(sink, ["customer_id", "feature", "first_used_at", "last_used_at", "events"])))
-    return start(writer, trigger)
+    return _start_updates(updates, table, FIRST_USE, checkpoint, trigger)
+
+
+def read_feature_first_use(spark: SparkSession, table: str) -> DataFrame:
+    return latest_rows(spark, table, ["customer_id", "feature"])
 
 
 # ISO weeks start on Monday; the epoch (1970-01-01) is a Thursday, four days after one.

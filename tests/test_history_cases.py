@@ -4,11 +4,11 @@ from decimal import Decimal
 
 from seatwise.plans.accounts import account_survival_curve
 from seatwise.plans.activity import activity_with_plan, session_feature_paths
-from seatwise.plans.jobs import merge_accounts
+from seatwise.plans.jobs import churn_wrangling, merge_accounts
 from seatwise.plans.payments import invoice_payment_delay, receivables_aging
 from seatwise.plans.revenue import monthly_revenue_bridge
 from seatwise.schemas import NORMALIZED_ACTIVITY
-from tests.helpers import frame, plans, ts
+from tests.helpers import frame, lines, plans, ts
 
 AS_OF = "2025-01-01 00:00:00"
 
@@ -120,12 +120,24 @@ def test_merge_moves_everything_to_the_least_duplicate(spark, tmp_path):
     subs = frame(spark, "subscriptions", [subscription(i, c, 2, AS_OF) for i, c in ((1, 3), (2, 2), (3, 5), (4, 99))])
     tickets = frame(spark, "support_tickets", [(1, 3, day[0], "low", None, "s"), (2, None, day[0], "low", None, "s")])
     tables = Tables(spark, customers=customers, members=members, subscriptions=subs, tickets=tickets)
-    for _ in range(2):  # a second run replaces the first
+    for _ in range(2):  # a second run leaves the first alone
         got = sorted(tuple(r) for r in merge_accounts(tables, str(tmp_path)).collect())
-    rows = lambda name, *columns: sorted(spark.read.parquet(f"{tmp_path}/{name}").select(*columns).collect(), key=str)
+    newest = sorted(tmp_path.iterdir())[1]
+    rows = lambda name, *columns: sorted(spark.read.parquet(f"{newest}/{name}").select(*columns).collect(), key=str)
     assert [(r[0], r[1], r[3], r[6], r[7], r[8]) for r in got] == [(2, "acme ", 2, 2, 1, 2), (5, "Solo", 1, 1, 0, 0)]
     assert got[0][4].day == 2 and got[0][5].day == 5 and got[1][5] is None
     assert rows("account_ids", "customer_id", "account_id") == [(2, 2), (3, 2), (5, 5)]
     assert rows("subscriptions", "subscription_id", "customer_id") == [(1, 2), (2, 2), (3, 5), (4, 99)]
     assert rows("support_tickets", "ticket_id", "customer_id") == [(1, 2), (2, None)]
     assert rows("team_members", "member_id", "customer_id") == [(1, 2), (2, 2), (3, 2), (4, 5), (5, 99)]
+
+
+def test_churn_study_runs_again_into_one_folder(spark, tmp_path):
+    customers = frame(spark, "customers", [(i, "n", "e", ts(AS_OF), None) for i in (1, 2)])
+    subs = frame(spark, "subscriptions", [subscription(i, i, 2, "2024-01-01 00:00:00") for i in (1, 2)])
+    for n in (1, 2):
+        events = lines(spark, ['{"user_id": 1, "customer_id": 1, "event_type": "x", "session_duration": 5}'] * n + ['{"customer_id": 2}'] * (n - 1))
+        stages = {r["stage"]: r["rows"] for r in churn_wrangling(customers, subs, events, str(tmp_path)).collect()}
+        newest = sorted(tmp_path.iterdir())[-1]
+        assert spark.read.option("header", True).csv(f"{newest}/merged_customer_data").count() == stages["merged_rows"] == 2
+        assert spark.read.parquet(f"{newest}/clean_events").count() == stages["clean_rows"] == n

@@ -10,7 +10,7 @@ from seatwise.operators.components import connected_components
 from seatwise.operators.history import previous_rows
 from seatwise.operators.ranking import (equal_frequency_bucket, interpolated_percentiles, ordinal_positions,
                                        rank_with_gaps, running_totals)
-from seatwise.sources.keyed import KeyedTable
+from seatwise.sources.changes import append_changes, latest_rows
 
 
 def test_ordinal_positions_match_row_number(spark):
@@ -71,22 +71,13 @@ def test_connected_components_on_chains(spark):
     assert got == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 10: 10, 11: 10, 12: 10, 20: 20}
 
 
-def test_keyed_table_upsert_is_idempotent(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "t"), ["k"])
-    table.upsert(spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string"))
-    updates = spark.createDataFrame([(2, "B"), (3, "c")], "k long, v string")
-    table.upsert(updates)
-    first = sorted(table.read().collect())
-    table.upsert(updates)
-    assert sorted(table.read().collect()) == first == [(1, "a"), (2, "B"), (3, "c")]
-    assert table.current_version() == 3
-
-
-def test_first_rows_per_group(spark):
-    from seatwise.operators.ranking import first_rows_per_group
-    df = spark.createDataFrame([("a", 3), ("a", 1), ("a", 2), ("b", 5), (None, 1), (None, 0)], "g string, v long")
-    got = sorted(first_rows_per_group(df, ["g"], [F.col("v").asc()], 2).collect(), key=lambda r: (r[0] is None, r[0] or "", r[1]))
-    assert [(r["g"], r["v"]) for r in got] == [("a", 1), ("a", 2), ("b", 5), (None, 0), (None, 1)]
+def test_the_last_row_of_a_key_counts(spark, tmp_path):
+    table = str(tmp_path / "t")
+    append_changes(spark.createDataFrame([(1, "a"), (2, "b"), (None, "n")], "k long, v string"), table)
+    updates = spark.createDataFrame([(2, "B"), (3, None), (None, "N")], "k long, v string")
+    for _ in range(2):  # a repeated batch changes nothing
+        append_changes(updates, table)
+        assert sorted(latest_rows(spark, table, ["k"]).collect(), key=str) == [(1, "a"), (2, "B"), (3, None), (None, "N")]
 
 
 def test_trailing_counts_match_brute_force(spark):

@@ -8,7 +8,6 @@ from seatwise import schemas
 from seatwise.plans.activity import daily_active_users
 from seatwise.plans.churn import clean_events
 from seatwise.sources.documents import normalize_activity
-from seatwise.sources.keyed import KeyedTable
 from seatwise.streaming import alerts, ingest, live
 from tests.compare import assert_same_rows
 from tests.helpers import ts
@@ -68,7 +67,7 @@ def test_live_daily_counts_update_old_dates_and_count_once(spark, tmp_path):
         _write(spark, lines, schemas.RAW_DOCUMENTS, src)
         ingest.start_activity_ingest(spark, src, docs, quarantine, f"{ckpt}-ingest").awaitTermination()
         live.start_live_daily_active_users(spark, docs, table, ckpt).awaitTermination()
-    got = KeyedTable(spark, table, ["date"]).read()
+    got = live.read_daily_active_users(spark, table)
     expected = daily_active_users(normalize_activity(spark.createDataFrame(first + second, schemas.RAW_DOCUMENTS)))
     assert_same_rows(got.select(*expected.columns).collect(), expected.collect(), expected.columns)
 

@@ -16,7 +16,7 @@ from tests.helpers import frame, lines, plans, ts
 
 def test_only_one_whole_json_object_is_a_document(spark):
     bad = ["", "  ", '{"customer_id": 1} xyz', '{"customer_id": 1} {"customer_id": 2}', '{"customer_id": 1}, {"customer_id": 2}',
-           "{'customer_id': 1}", '{"session_duration_sec": NaN}', '{"customer_id": 1', "5", "null"]
+           '{"customer_id": 1}] xyz', '{"customer_id": 1}]', '{"customer_id": 1}, {"a": true}]', "{'customer_id': 1}", '{"session_duration_sec": NaN}', '{"customer_id": 1', "5", "null"]
     rows = parse_activity(lines(spark, [*bad, '{"customer_id": 7}', "{}"])).orderBy("received_at").collect()
     assert [r["is_object"] for r in rows] == [False] * len(bad) + [True, True]
     assert rows[-2]["customer_id"] == 7
