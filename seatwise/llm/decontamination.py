@@ -2,7 +2,8 @@
 
 Each shard of training text (the texts a task holds at a time) gets a suffix array over its words. Every suffix of
 every benchmark item is binary-searched in it, as deep as a window of words reaches, which gives all verbatim
-occurrences; overlapping occurrences of one item join to its longest matches. Suffixes that begin with words no item
+occurrences; overlapping occurrences of one item join to its longest matches. Where an item repeats a window, its first
+place stands for all, so a monotonous text does not match every place. Suffixes that begin with words no item
 has in that order cannot match and are left out of the array.
 
 The benchmark is the query set. It is sent to the tasks in blocks of bounded size, so its size is free.
@@ -75,12 +76,12 @@ def item_suffixes(items: pa.Table, window: int = WINDOW) -> Suffixes | None:
     item, at, place = item[opens], at[opens], place[opens]
     low = _symbol_rows(spaced, place, window)
     low, one, code = np.unique(low, return_index=True, return_inverse=True)
-    order = np.argsort(code, kind="stable")
     size = np.minimum(counts[item[one]], window)
     lead = int(min(LEAD, size.min()))
+    entry, first = np.unique(code * len(counts) + item, return_index=True)
     return Suffixes(vocabulary, np.unique(_lead_hash(spaced, place, lead)), lead, low,
                     _symbol_rows(spaced, place[one], window, 0xFFFFFFFF), size,
-                    np.searchsorted(code[order], np.arange(len(low) + 1)), item[order], at[order],
+                    np.searchsorted(entry // len(counts), np.arange(len(low) + 1)), item[first], at[first],
                     items.column("item_id").combine_chunks().cast(pa.string()))
 
 
@@ -113,7 +114,7 @@ def _matches(texts: pa.Array, index: Suffixes | None, window: int) -> tuple[np.n
         n = high - low
         which = np.repeat(np.arange(len(n)), n)
         spot = spots[np.arange(len(which)) - np.repeat(np.cumsum(n) - n, n) + low[which]]
-        # Each occurrence counts for every place in the benchmark that has this window.
+        # Each occurrence counts for every item that has this window.
         places = index.first[which + 1] - index.first[which]
         entry = np.arange(places.sum()) - np.repeat(np.cumsum(places) - places, places) + np.repeat(index.first[which], places)
         spot, size = np.repeat(spot, places), np.repeat(index.size[which], places)
@@ -134,46 +135,61 @@ def _matches(texts: pa.Array, index: Suffixes | None, window: int) -> tuple[np.n
     return counts, pa.ListArray.from_arrays(pa.array(offsets), spans)
 
 
-def _search(docs: DataFrame, index: Suffixes | None, window: int) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+def _searched(docs: DataFrame, benchmark: DataFrame, window: int, block_characters: int) -> DataFrame:
+    """``row`` (the columns of ``docs`` but ``text``), ``text``, ``n_words`` and ``matches`` of every document.
 
+    The texts pass by the blocks of the benchmark one after the other and are never shuffled.
+    """
+    items = benchmark.select("item_id", F.col("text").cast("string")).where("item_id is not null and text is not null")
+    characters = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = 1 + characters // block_characters
+    found = docs.select(F.struct(*[F.col(c) for c in docs.columns if c != "text"]).alias("row"), F.col("text").cast("string"),
+                        F.lit(0).cast("long").alias("n_words"), F.array().cast(MATCHES).alias("matches"))
+    for b in range(blocks):
+        index = item_suffixes(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b).toArrow(), window)
+        found = found.mapInArrow(_search(docs.sparkSession.sparkContext.broadcast(index), window), found.schema)
+    return found
+
+
+def _search(index, window: int):
+    """Arrow batch function that adds the matches with one block of the benchmark."""
     def search(batches):
         for batch in batches:
             for rows in text_chunks(batch, "text"):
-                counts, spans = _matches(rows.column("text"), shared.value, window)
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("row_key"), pa.array(counts), spans],
-                                                 names=["doc_id", "row_key", "n_words", "matches"])
+                counts, spans = _matches(rows.column("text"), index.value, window)
+                yield pa.RecordBatch.from_arrays([rows.column("row"), rows.column("text"), pa.array(counts), _joined(rows.column("matches"), spans)],
+                                                 names=["row", "text", "n_words", "matches"])
+    return search
+
 
-    return docs.mapInArrow(search, f"doc_id long, row_key long, n_words long, matches {MATCHES}")
+def _joined(a: pa.ListArray, b: pa.ListArray) -> pa.ListArray:
+    """The lists of ``a``, each followed by that of ``b``."""
+    if not len(a.flatten()):
+        return b
+    row = pa.concat_arrays([pa.array(np.repeat(np.arange(len(x)), x.value_lengths().to_numpy())) for x in (a, b)]).to_numpy()
+    order = np.argsort(row, kind="stable")
+    values = pa.concat_arrays([a.flatten().cast(b.type.value_type), b.flatten()]).take(pa.array(order))
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(row[order], np.arange(len(a) + 1)).astype(np.int32)), values)
+
+
+def _with_hits(found: DataFrame) -> DataFrame:
+    """Add ``n_hit``, the number of words inside any match."""
+    covered = F.flatten(F.transform("matches", lambda m: F.sequence(m["start"], m["start"] + m["length"] - 1)))
+    return found.withColumn("n_hit", F.size(F.array_distinct(covered)).cast("long"))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                   block_characters: int = BLOCK_CHARACTERS) -> DataFrame:
-    """Verbatim benchmark passages in every document: ``doc_id``, ``row_key``, ``n_words``, ``n_hit``, ``items``, ``matches``.
+    """Verbatim benchmark passages in every document: ``doc_id``, ``n_words``, ``n_hit``, ``items`` and ``matches``.
 
     A match starts at word ``start`` of the document and ``item_start`` of the item and is ``length`` words long.
     ``n_hit`` counts document words inside any match; ``items`` are the distinct item ids as sorted strings. Null or empty
     texts have no words and no matches; items without an id or without words are ignored; repeated documents get a
-    row each (with equal ``row_key``), repeated items count once.
+    row each, repeated items count once.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("row_key"), F.col("text").cast("string"))
-    items = benchmark.select("item_id", F.col("text").cast("string")).where("item_id is not null and text is not null")
-    characters = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = 1 + characters // block_characters
-    found = None
-    for b in range(blocks):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b).toArrow()
-        part = _search(docs, item_suffixes(block, window), window)
-        if found is None:
-            found = part
-        else:
-            more = (part.where(F.size("matches") > 0).dropDuplicates(["row_key"])
-                    .select("row_key", F.col("matches").alias("more")))
-            found = found.join(more, "row_key", "left").select(
-                "doc_id", "row_key", "n_words", F.concat("matches", F.coalesce("more", F.array().cast(MATCHES))).alias("matches"))
-    covered = F.flatten(F.transform("matches", lambda m: F.sequence(m["start"], m["start"] + m["length"] - 1)))
-    return found.select("doc_id", "row_key", "n_words", F.size(F.array_distinct(covered)).cast("long").alias("n_hit"),
-                        F.array_sort(F.array_distinct(F.transform("matches", lambda m: m["item_id"]))).alias("items"), "matches")
+    found = _with_hits(_searched(docs.select(F.col("doc_id").cast("long"), "text"), benchmark, window, block_characters))
+    items = F.array_sort(F.array_distinct(F.transform("matches", lambda m: m["item_id"])))
+    return found.select("row.doc_id", "n_words", "n_hit", items.alias("items"), "matches")
 
 
 def is_contaminated(percent: int = 5):
@@ -182,7 +198,6 @@ def is_contaminated(percent: int = 5):
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, percent: int = 5) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that are not contaminated."""
-    bad = contamination(docs, benchmark).where(is_contaminated(percent)).select(F.col("row_key").alias("_key")).distinct()
-    key = F.xxhash64(docs["doc_id"].cast("long"), docs["text"].cast("string"))
-    return docs.join(bad, key == bad["_key"], "left_anti")
+    """The rows of ``docs``, with all their columns, that are not contaminated. ``text`` must be a string column."""
+    found = _with_hits(_searched(docs, benchmark, WINDOW, BLOCK_CHARACTERS)).where(~is_contaminated(percent))
+    return found.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])

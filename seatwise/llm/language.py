@@ -7,6 +7,7 @@ borrowed word does not break a sentence, while a real change of language does.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatwise.llm.words import LETTERS, Words, scan_words, text_chunks
+from seatwise.llm.words import LETTERS, TEXT_CHUNK, Words, scan_words, text_chunks
 
 BUCKETS = 1 << 16
 SWITCH_PENALTY = 12.0
@@ -86,56 +87,73 @@ def train(docs: DataFrame) -> LanguageModel:
     return LanguageModel(languages, np.log(triples / triples.sum(axis=1, keepdims=True)), uses.T)
 
 
+def _steps(scores: np.ndarray, begin: np.ndarray, size: np.ndarray, best: np.ndarray, penalty: float) -> Iterator[np.ndarray]:
+    """Take the best scores per label of all segments, longest first, one word further at a time.
+
+    ``best`` ends in the labels of the current word and is updated in place. Yields the label each one came from.
+    """
+    own = np.arange(scores.shape[1])
+    for t in range(1, size[0]):
+        m = np.searchsorted(-size, -t, "left")
+        top = best[:m].argmax(axis=-1)[..., None]
+        change = np.take_along_axis(best[:m], top, -1) - penalty
+        came = np.where(best[:m] >= change, own, top)
+        now = scores[begin[:m] + t].reshape(m, *[1] * (best.ndim - 2), -1)
+        best[:m] = np.maximum(best[:m], change) + now
+        yield came
+
+
 def best_path(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarray:
     """Viterbi labels of every text's words at once; ``scores`` is words x labels.
 
-    Texts are cut into segments that are solved side by side for every label that may precede them; joining the
-    segments of a text in order then gives its exact best path, in as many steps as a segment has words.
+    Texts are cut into segments that are solved side by side, in as many steps as a segment has words. For texts of several
+    segments, the score of each segment for every label before it comes first; joining them in order gives the label that
+    precedes each segment on the exact best path. Memory follows words times labels.
     """
     k = scores.shape[1]
+    labels = np.zeros(len(scores), np.int32)
     counts = np.diff(first)
     segments = -(-counts // SEGMENT_WORDS)
     text = np.repeat(np.arange(len(counts)), segments)
-    nth = np.arange(len(text)) - np.repeat(np.cumsum(segments) - segments, segments)
+    if not len(text):
+        return labels
+    heads = np.cumsum(segments) - segments
+    nth = np.arange(len(text)) - heads[text]
     begin = first[text] + nth * SEGMENT_WORDS
     size = np.minimum(first[text + 1] - begin, SEGMENT_WORDS)
+    before = np.full(len(text), -1)  # the label that precedes each segment
+    cut = np.flatnonzero(segments[text] > 1)
+    if len(cut):
+        cut = cut[np.argsort(-size[cut], kind="stable")]
+        best = -penalty * (1 - np.eye(k)) + scores[begin[cut]][:, None, :]  # segment x label before it x label
+        for _ in _steps(scores, begin[cut], size[cut], best, penalty):
+            pass
+        place = np.zeros(len(text), np.int64)
+        place[cut] = np.arange(len(cut))
+        total, came = np.zeros((len(counts), k)), np.zeros((len(text), k), np.int32)
+        for s in range(int(segments.max())):
+            texts = np.flatnonzero((segments > 1) & (segments > s))
+            joined = total[texts][:, :, None] + best[place[heads[texts] + s]]
+            came[heads[texts] + s], total[texts] = joined.argmax(axis=1), joined.max(axis=1)
+        last = total.argmax(axis=1)
+        for s in range(int(segments.max()) - 1, 0, -1):
+            texts = np.flatnonzero(segments > s)
+            before[heads[texts] + s] = last[texts] = came[heads[texts] + s, last[texts]]
     order = np.argsort(-size, kind="stable")
-    begin, size = begin[order], size[order]
-    labels = np.zeros(len(scores), np.int8)
-    if not len(begin):
-        return labels
-    active = np.searchsorted(-size, -np.arange(size[0]), "left")
-    best = -penalty * (1 - np.eye(k)) + scores[begin][:, None, :]  # segment x label before it x label
-    came = np.empty((size[0], len(begin), k, k), np.int8)
-    stay = np.arange(k, dtype=np.int8)
-    for t in range(1, size[0]):
-        m = active[t]
-        top = best[:m].argmax(axis=2)[:, :, None]
-        change = np.take_along_axis(best[:m], top, 2) - penalty
-        came[t, :m] = np.where(best[:m] >= change, stay, top)
-        best[:m] = np.maximum(best[:m], change) + scores[begin[:m] + t][:, None, :]
-    place = np.empty(len(order), np.int64)
-    place[order] = np.arange(len(order))
-    heads = np.cumsum(segments) - segments
-    total, before = np.zeros((len(counts), k)), np.zeros((len(place), k), np.int8)
-    for s in range(int(segments.max())):
-        texts = np.flatnonzero(segments > s)
-        at = place[heads[texts] + s]
-        joined = total[texts][:, :, None] + best[at]
-        before[at] = joined.argmax(axis=1)
-        total[texts] = joined.max(axis=1)
-    last, enter = total.argmax(axis=1), np.zeros(len(place), np.int64)
-    leave = np.zeros(len(place), np.int64)
-    for s in range(int(segments.max()) - 1, -1, -1):
-        texts = np.flatnonzero(segments > s)
-        at = place[heads[texts] + s]
-        leave[at] = last[texts]
-        enter[at] = last[texts] = before[at, last[texts]]
+    begin, size, before, text, nth = begin[order], size[order], before[order], text[order], nth[order]
+    best = scores[begin] - penalty * ((before[:, None] >= 0) & (before[:, None] != np.arange(k)))
+    back = [came.astype(np.int16) for came in _steps(scores, begin, size, best, penalty)]
+    # A segment ends with the label that precedes the next one.
+    leave = best.argmax(axis=1)
+    following = np.full(len(labels) + 1, -1)
+    following[begin] = before
+    inner = nth < segments[text] - 1
+    leave[inner] = following[begin[inner] + size[inner]]
     for t in range(size[0] - 1, -1, -1):
-        m = active[t]
+        m = np.searchsorted(-size, -t, "left")
         labels[begin[:m] + t] = leave[:m]
         if t:
-            leave[:m] = came[t, np.arange(m), enter[:m], leave[:m]]
+            leave[:m] = back[t - 1][np.arange(m), leave[:m]]
     return labels
 
 
@@ -186,9 +204,11 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENA
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    at_once = TEXT_CHUNK * 8 // max(8, len(model.languages))
+
     def label(batches):
         for batch in batches:
-            for rows in text_chunks(batch, "text"):
+            for rows in text_chunks(batch, "text", at_once):
                 lang, share, spans = _label(rows.column("text"), shared.value, penalty)
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id"), lang, pa.array(share), spans],
                                                  names=["doc_id", "lang_pred", "score", "spans"])

@@ -119,13 +119,26 @@ def test_different_texts_under_one_id_all_stay(spark):
     assert sorted((r["doc_id"], r["text"]) for r in kept) == sorted([(1, copied), (7, other), (7, third)])
 
 
-def test_viterbi_finds_the_best_path(monkeypatch):
+@pytest.mark.parametrize("seed", range(20))
+def test_viterbi_finds_the_best_path(monkeypatch, seed):
     monkeypatch.setattr(language, "SEGMENT_WORDS", 3)
-    scores = np.random.default_rng(0).normal(size=(9, 2)) * 2
-    labels = language.best_path(scores, np.array([0, 0, 9]), 1.0)
-    value = lambda p: scores[np.arange(9), p].sum() - (np.diff(p) != 0).sum()
-    paths = [np.array([(i >> k) & 1 for k in range(9)]) for i in range(512)]
-    assert value(labels.astype(int)) == pytest.approx(max(map(value, paths)))
+    first = np.array([0, 0, 9, 10, 13, 19])
+    scores = np.random.default_rng(seed).normal(size=(19, 2)) * 2
+    labels = language.best_path(scores, first, 1.0)
+    for a, b in zip(first[:-1], first[1:]):
+        value = lambda p: scores[np.arange(a, b), p].sum() - (np.diff(p) != 0).sum()
+        paths = [np.array([(i >> k) & 1 for k in range(b - a)], int) for i in range(1 << (b - a))]
+        assert value(labels[a:b]) == pytest.approx(max(map(value, paths)))
+
+
+def test_paths_through_many_languages_take_little_memory():
+    import tracemalloc
+
+    scores = np.random.default_rng(1).normal(size=(60_000, 150))
+    tracemalloc.start()
+    labels = language.best_path(scores, np.array([0, 50_000, 60_000]), 0.5)
+    assert labels.max() > 128 and tracemalloc.get_traced_memory()[1] < 8 * scores.nbytes
+    tracemalloc.stop()
 
 
 def test_languages_of_mixed_and_odd_texts(spark):
@@ -151,6 +164,41 @@ def test_contamination_matches_a_window_search(spark):
         assert found.count() == len(rows)
 
 
+@pytest.mark.parametrize("id_type", ["int", "long"])
+def test_contamination_matches_brute_force(spark, id_type):
+    r = random.Random(7)
+    text = lambda n, words="abc": " ".join(r.choice(words) for _ in range(n))  # few words, so that windows repeat
+    items = [(f"i{k}", text(r.choice([3, 13, 20, 60]), r.choice(["a", "ab", "abcdefgh"]))) for k in range(25)]
+    rows = [(k, f"{text(r.randint(0, 80), 'abcdefgh')} {r.choice(items)[1][:r.choice([30, 200])]} {text(30, r.choice(['a', 'xyz']))}") for k in range(150)]
+    want = {}
+    for k, t in rows:
+        words, hit, found = t.split(), set(), set()
+        for name, item in items:
+            item = item.split()
+            size = min(13, len(item))
+            windows = {tuple(item[i:i + size]) for i in range(len(item) - size + 1)}
+            for at in range(len(words) - size + 1):
+                if tuple(words[at:at + size]) in windows:
+                    hit.update(range(at, at + size))
+                    found.add(name)
+        want[k] = (len(words), len(hit), sorted(found))
+    docs = spark.createDataFrame([(k, t, "m") for k, t in rows], f"doc_id {id_type}, text string, matches string")
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    for block in (100, 10**7):
+        got = decontamination.contamination(docs, benchmark, block_characters=block).collect()
+        assert {x["doc_id"]: (x["n_words"], x["n_hit"], x["items"]) for x in got} == want
+    left = decontamination.remove_contaminated(docs, benchmark)
+    assert left.columns == docs.columns
+    assert sorted(x["doc_id"] for x in left.collect()) == [k for k, (n, hit, _) in want.items() if not (hit and 20 * hit >= n)]
+
+
+def test_monotonous_texts_match_in_little_memory(spark):
+    docs, items = table(spark, [(1, "a " * 20_000)]), spark.createDataFrame([("i", "a " * 8000)], "item_id string, text string")
+    started = time.time()
+    assert decontamination.contamination(docs, items).first()["n_hit"] == 20_000
+    assert time.time() - started < 30
+
+
 def test_toxic_documents_are_told_apart_on_unseen_rows(spark):
     insults = ["zorg", "blarg", "fnord", "gleeb"]  # made-up insults
     rows = [(i, prose(i, 30) + (" " + " ".join(random.Random(i).choices(insults, k=1 + i % 5)) if i % 4 == 0 else "")) for i in range(10, 800)]
