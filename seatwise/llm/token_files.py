@@ -1,9 +1,9 @@
 """Token-id files: every document compressed on its own against one shared zstandard dictionary.
 
-A stored row is a block of consecutive documents: their ids, the number of tokens of each, the end of each
-compressed frame in the payload, and the hash of the dictionary that opens the frames. A short document is
-read by slicing its frame out of one block. The dictionary is trained on the id arrays of a bounded sample and
-lies beside the blocks. Spark writes both, so the files can be in any store Spark reaches, and a lost
+A stored row is a block of consecutive documents: how many ids its part holds before it, the documents' ids, the number of
+tokens of each, the end of each compressed frame in the payload, and the hash of the dictionary that opens the frames. A
+short document is read by slicing its frame out of one block. The dictionary is trained on the id arrays of a bounded
+sample and lies beside the blocks. Spark writes both, so the files can be in any store Spark reaches, and a lost
 executor only repeats its own blocks.
 """
 
@@ -26,7 +26,7 @@ SAMPLE_CHARACTERS = 8192
 DICTIONARY_BYTES = 112_640
 LEVEL = 3
 
-BLOCKS = ("part int, block long, first_doc long, last_doc long, n_ids long, doc_ids array<long>, n_tokens array<int>, "
+BLOCKS = ("part int, before long, first_doc long, last_doc long, n_ids long, doc_ids array<long>, n_tokens array<int>, "
           "frame_ends array<long>, dictionary string, frames binary")
 
 
@@ -68,19 +68,19 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str) -> None:
 
     def blocks(batches):
         encode, (press, _) = encoder(tokenizer).encode, _compressor(shared.value)
-        part, block = TaskContext.get().partitionId(), 0
+        part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
             for rows in text_chunks(batch, "text"):
                 ids, first = with_end(*encode(rows.column("text")))
                 frames = [press.compress(ids[a:b].tobytes()) for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
                 names = rows.column("doc_id").to_pylist()
                 yield pa.RecordBatch.from_pylist([{
-                    "part": part, "block": block, "first_doc": names[0], "last_doc": names[-1], "n_ids": len(ids),
+                    "part": part, "before": before, "first_doc": names[0], "last_doc": names[-1], "n_ids": len(ids),
                     "doc_ids": names, "n_tokens": np.diff(first), "frame_ends": np.cumsum([len(f) for f in frames]),
                     "dictionary": digest, "frames": b"".join(frames)}], schema=layout)
-                block += 1
+                before += len(ids)
 
-    layout = pa.schema([("part", pa.int32()), ("block", pa.int64()), ("first_doc", pa.int64()), ("last_doc", pa.int64()),
+    layout = pa.schema([("part", pa.int32()), ("before", pa.int64()), ("first_doc", pa.int64()), ("last_doc", pa.int64()),
                         ("n_ids", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("n_tokens", pa.list_(pa.int32())),
                         ("frame_ends", pa.list_(pa.int64())), ("dictionary", pa.string()), ("frames", pa.binary())])
     slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -119,15 +119,15 @@ def _open_frames(spark: SparkSession, path: str, blocks: DataFrame, only: Sequen
 
 
 def _placed_blocks(spark: SparkSession, path: str) -> DataFrame:
-    """Blocks with ``start``, the number of ids in all earlier blocks; only counts are shuffled for it."""
+    """Blocks with ``start``, the number of ids in all earlier blocks.
+
+    A block knows the ids before it in its part, so only a table of one row per part is joined and no frame is shuffled.
+    """
     blocks = spark.read.schema(BLOCKS).parquet(f"{path}/blocks")
     parts = blocks.groupBy("part").agg(F.sum("n_ids").alias("n"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    inside = Window.partitionBy("part").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     base = parts.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))
-    starts = (blocks.select("part", "block", F.coalesce(F.sum("n_ids").over(inside), F.lit(0)).alias("own"))
-              .join(base, "part").select("part", "block", (F.col("base") + F.col("own")).alias("start")))
-    return blocks.join(starts, ["part", "block"])
+    return blocks.join(F.broadcast(base), "part").withColumn("start", F.col("base") + F.col("before"))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
