@@ -18,7 +18,7 @@ from seatwise.plans.billing import ltv_rank
 from seatwise.plans.churn import (clean_events, customer_event_table, customer_event_totals, engagement_segments,
                                   feature_churn_test, segment_distribution)
 from seatwise.plans.subscriptions import customer_subscriptions, downgrades_after_tickets, growth_churn_alerts, plan_kpis
-from seatwise.session import run_dir, work_dir
+from seatwise.session import output_dir, work_dir
 from seatwise.sources.documents import normalize_activity
 from seatwise.sources.sinks import write_counted
 from seatwise.sources.tables import Snapshot
@@ -31,7 +31,7 @@ _SUMMARY = "analysis string, rows bigint, path string"
 def sql_report(snapshot: Snapshot, out_dir: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
     """Run the five account and billing analyses on one snapshot, save each under
     ``<run>/<analysis>`` and return (analysis, rows, path)."""
-    s, out_dir = snapshot, run_dir(out_dir)
+    s, out_dir = snapshot, output_dir(out_dir)
     results = {
         "plan_kpis": plan_kpis(s.subscriptions, s.plans, s.tickets, as_of),
         "ltv_rank": ltv_rank(s.subscriptions, s.plans, s.invoices),
@@ -50,7 +50,7 @@ def sql_report(snapshot: Snapshot, out_dir: str, as_of: str = SNAPSHOT_AS_OF) ->
 def event_analysis(snapshot: Snapshot, out_dir: str) -> DataFrame:
     """Normalize the activity documents once (stored under ``<run>/normalized``),
     run the four engagement analyses on the stored table and save each."""
-    spark, out_dir = snapshot.spark, run_dir(out_dir)
+    spark, out_dir = snapshot.spark, output_dir(out_dir)
     norm_path = f"{out_dir}/normalized"
     normalized = write_counted(normalize_activity(snapshot.activity_lines), norm_path, "normalized")
     docs = spark.read.parquet(norm_path)
@@ -79,7 +79,7 @@ def churn_wrangling(customers: DataFrame, subscriptions: DataFrame, event_lines:
     Returns one row per stage: sql_rows, event_rows, clean_rows, merged_rows and
     segment_customers.
     """
-    spark, out_dir = customers.sparkSession, run_dir(out_dir)
+    spark, out_dir = customers.sparkSession, output_dir(out_dir)
     loaded, kept = Observation("event_rows"), Observation("clean_rows")
     clean_path = f"{out_dir}/clean_events"
     clean_events(event_lines, loaded=loaded, kept=kept).write.parquet(clean_path)
@@ -110,7 +110,7 @@ def merge_accounts(snapshot: Snapshot, out_dir: str) -> DataFrame:
     Writes ``account_ids`` (every customer_id with its account_id), ``subscriptions``, ``support_tickets``, ``team_members`` and
     the summary ``accounts`` to a new folder for the run and returns the summary.
     """
-    s, spark, out_dir = snapshot, snapshot.spark, run_dir(out_dir)
+    s, spark, out_dir = snapshot, snapshot.spark, output_dir(out_dir)
 
     def written(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{out_dir}/{name}")

@@ -64,7 +64,7 @@ def work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/seatwise/{label}/{uuid.uuid4().hex}"
 
 
-def run_dir(out_dir: str) -> str:
+def output_dir(out_dir: str) -> str:
     """A new folder under ``out_dir`` for the results of one run, named by its start time.
 
     The last folder by name holds the latest results; earlier ones stay as they are.
