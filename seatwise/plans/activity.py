@@ -15,8 +15,9 @@ from seatwise.functions.calendar import hours_between, iso_week, iso_weekday, is
 from seatwise.functions.numeric import safe_ratio
 from seatwise.operators.carry import last_before
 from seatwise.operators.checks import check_report, failing_rows, flag
+from seatwise.operators.ranges import MICROS_PER_DAY
 from seatwise.operators.ranking import interpolated_percentiles, ordinal_positions, running_totals
-from seatwise.session import work_dir
+from seatwise.session import checkpoint_root, work_dir
 from seatwise.sources.documents import NORMALIZED_COLUMNS, merge_redeliveries, normalize_activity, parse_activity
 from seatwise.sources.tables import Snapshot
 
@@ -373,6 +374,38 @@ def write_normalized_activity(lines: DataFrame, path: str) -> DataFrame:
     return lines.sparkSession.read.parquet(path)
 
 
+def tickets_after_feature_use(activity: DataFrame, tickets: DataFrame, within_days: int = 7) -> DataFrame:
+    """How often an account raises a ticket after using each feature, at most ``within_days`` days later.
+
+    The account's tickets are numbered by a running count, read at each use and ``within_days`` later: the tickets that follow a use are
+    the numbers between. So no use is paired with a ticket. A feature's tickets are the union of these ranges. ``lift``
+    compares the rate with that of all features together.
+    """
+    uses = (activity.where(_cust().isNotNull() & _ts().isNotNull() & _named_feature())
+            .groupBy("customer_id", "event_ts", _feature().alias("feature")).agg(F.count("*").alias("uses")).checkpoint())
+    span = F.explode(F.array(F.lit(0), F.lit(within_days * MICROS_PER_DAY)))
+    ends = (uses.select("customer_id", "event_ts").distinct().select("*", span.alias("later"))
+            .select("customer_id", "event_ts", (F.unix_micros("event_ts") + F.col("later")).alias("at"), F.lit(0).alias("ticket")))
+    raised = (tickets.where("customer_id is not null")
+              .select("customer_id", F.lit(None).cast("timestamp").alias("event_ts"), F.unix_micros("created_at").alias("at"), F.lit(1).alias("ticket")))
+    # At equal times tickets come first: one raised at the instant of a use does not follow it.
+    counted = (running_totals(raised.unionByName(ends), "customer_id", [F.col("at"), F.col("event_ts").asc_nulls_first()], ["ticket"], ["raised"])
+               .where("event_ts is not null").groupBy("customer_id", "event_ts").agg(F.min("raised").alias("before"), F.max("raised").alias("until")))
+    followed = uses.join(counted, ["customer_id", "event_ts"]).checkpoint()
+    features = followed.groupBy("feature").agg(F.sum("uses").alias("uses"),
+                                               F.sum(F.when(F.col("until") > F.col("before"), F.col("uses")).otherwise(0)).alias("followed_uses"))
+    ranges = followed.where("until > before").groupBy("customer_id", "feature", "before").agg(F.max("until").alias("until"))
+    numbered = ordinal_positions(ranges, [F.col("before")], ["customer_id", "feature"])
+    earlier = numbered.select("customer_id", "feature", (F.col("position") + 1).alias("position"), F.col("until").alias("seen"))
+    following = (numbered.join(earlier, ["customer_id", "feature", "position"], "left").groupBy("feature")
+                 .agg(F.sum(F.col("until") - F.greatest("before", "seen")).alias("tickets")))
+    overall = features.agg(safe_ratio(F.sum("followed_uses"), F.sum("uses"))).scalar()
+    rate = safe_ratio(F.col("followed_uses"), F.col("uses"))
+    return (features.join(following, "feature", "left")
+            .select("feature", "uses", "followed_uses", F.coalesce("tickets", F.lit(0)).alias("tickets"), rate.alias("follow_rate"),
+                    safe_ratio(rate, overall).alias("lift")))
+
+
 # --- snapshot runners -----------------------------------------------------------------
 
 def _normalized(spark: SparkSession, folder: str) -> DataFrame:
@@ -464,3 +497,9 @@ def run_late_event_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_feature_adoption_trend(spark: SparkSession, folder: str) -> DataFrame:
     return feature_adoption_trend(_normalized(spark, folder))
+
+
+def run_tickets_after_feature_use(spark: SparkSession, folder: str) -> DataFrame:
+    s = Snapshot(spark, folder)
+    checkpoint_root(spark)
+    return tickets_after_feature_use(normalize_activity(s.activity_lines), s.tickets)

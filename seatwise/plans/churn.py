@@ -15,11 +15,12 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.functions.calendar import utc_date
+from seatwise.functions.calendar import month_start, utc_date
 from seatwise.functions.numeric import safe_ratio
 from seatwise.functions.stats import yates_chi_square
 from seatwise.operators.ranking import equal_frequency_bucket, ordinal_positions
-from seatwise.session import work_dir
+from seatwise.plans.subscriptions import current_plan_per_customer
+from seatwise.session import checkpoint_root, work_dir
 from seatwise.sources.documents import parse_product_events
 from seatwise.sources.sinks import write_counted, write_csv
 from seatwise.sources.tables import Snapshot
@@ -233,6 +234,31 @@ def approx_session_duration_quantiles(events: DataFrame, accuracy: int = 10_000)
             .select("event_type", "events", *[F.col("_q")[i].alias(n) for i, n in enumerate(["q25", "q50", "q75"])]))
 
 
+def dashboard_filter_cube(events: DataFrame, segments: DataFrame, current_plans: DataFrame, totals: DataFrame) -> DataFrame:
+    """Figures of the clean events of segmented customers for every combination of the dashboard's filters.
+
+    ``filters`` names the filters in use; the columns of the others are NULL, and NULL is also a value of its own. Events are summed
+    per customer for the filters that differ between events. A customer has one segment and one tier, so each of those rows then counts
+    it exactly once, and no distinct count is needed.
+    """
+    customer = (segments.select("customer_id", "segment")
+                .join(current_plans.select("customer_id", "plan_tier"), "customer_id", "left")
+                .join(totals.select("customer_id", (F.col("ended_subscriptions") > 0).alias("churned")), "customer_id"))
+    own = ["month", "event_type"]
+    per_customer = (events.select("customer_id", month_start(F.col("timestamp")).alias("month"), "event_type", "session_duration")
+                    .groupingSets([["customer_id", *own], ["customer_id", "month"], ["customer_id", "event_type"], ["customer_id"]],
+                                  "customer_id", *own)
+                    .agg(F.count("*").alias("n"), F.sum("session_duration").alias("duration"),
+                         F.concat_ws(",", *[F.when(F.grouping(c) == 0, c) for c in own]).alias("own_filters")))
+    fixed, theirs = ["own_filters", *own], ["segment", "plan_tier"]
+    used = F.concat_ws(",", F.when(F.col("own_filters") != "", F.col("own_filters")), *[F.when(F.grouping(c) == 0, c) for c in theirs])
+    return (per_customer.join(customer, "customer_id")
+            .groupingSets([[*fixed, *theirs], [*fixed, "segment"], [*fixed, "plan_tier"], fixed], *fixed, *theirs)
+            .agg(used.alias("filters"), F.sum("n").alias("events"), F.count("*").alias("customers"),
+                 F.count_if("churned").alias("churned_customers"), (F.sum("duration") / F.sum("n")).alias("avg_session_duration"))
+            .select("filters", *own, *theirs, "events", "customers", "churned_customers", "avg_session_duration"))
+
+
 # --- snapshot runners -----------------------------------------------------------------
 
 def _clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -312,3 +338,12 @@ def run_session_duration_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_approx_session_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return approx_session_duration_quantiles(_clean(spark, folder))
+
+
+def run_dashboard_filter_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean events and customer totals are stored once, as several steps read them."""
+    s = Snapshot(spark, folder)
+    checkpoint_root(spark)
+    events = clean_events(s.product_event_lines).checkpoint()
+    totals = customer_event_totals(s.customers, s.subscriptions, events).checkpoint()
+    return dashboard_filter_cube(events, engagement_segments(totals), current_plan_per_customer(s.subscriptions, s.plans), totals)

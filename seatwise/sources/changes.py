@@ -36,3 +36,10 @@ def latest_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     rest = [c for c in rows.columns if c not in (*keys, _WRITTEN)]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), _WRITTEN).alias("_row"))
     return latest.select(*[c if c in keys else F.col(f"_row.{c}").alias(c) for c in rows.columns if c != _WRITTEN])
+
+
+def latest_batches(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """All rows of the last batch written for each value of ``key``, which stands for a whole part of the table, such as a month."""
+    rows = spark.read.parquet(path)
+    last = rows.groupBy(key).agg(F.max(_WRITTEN).alias(_WRITTEN))
+    return rows.join(last, [key, _WRITTEN]).select([c for c in rows.columns if c != _WRITTEN])

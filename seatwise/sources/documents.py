@@ -95,18 +95,19 @@ def normalize_activity(lines: DataFrame) -> DataFrame:
     return merge_redeliveries(parse_activity(lines))
 
 
-def parse_product_events(lines: DataFrame) -> DataFrame:
+def parse_product_events(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed fields of each product event line; duration NULL is kept (no fill yet).
 
-    A line that is not a JSON object gives NULL in every field.
+    A line that is not a JSON object gives NULL in every field. ``keep`` names columns of ``lines`` to return as well.
     """
-    parsed = _parse_objects(lines, [], schemas.PRODUCT_EVENT_DOCUMENT)
+    parsed = _parse_objects(lines, list(keep), schemas.PRODUCT_EVENT_DOCUMENT)
     ok = F.col("d").isNotNull()
 
     def field(expr):
         return F.when(ok, expr)
 
     return parsed.select(
+        *keep,
         field(D.json_id(F.col("d.user_id"))).alias("user_id"),
         field(D.json_id(F.col("d.customer_id"))).alias("customer_id"),
         field(D.json_string(F.col("d.event_type"))).alias("event_type"),

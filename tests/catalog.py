@@ -2,11 +2,11 @@
 
 from importlib import resources
 
-from seatwise.plans import accounts, activity, billing, churn, jobs, payments, revenue, subscriptions
+from seatwise.plans import account_months, accounts, activity, billing, churn, jobs, payments, reconciliation, revenue, subscriptions
 from seatwise.plans.reference_sql import reference_sql
 
-MODULES = [subscriptions, billing, payments, revenue, accounts, activity, churn, jobs]
-SHARED = {"normalized_activity", "clean_product_events", "customer_event_totals_cte"}
+MODULES = [subscriptions, billing, payments, revenue, accounts, account_months, activity, churn, reconciliation, jobs]
+SHARED = {"normalized_activity", "clean_product_events", "customer_event_totals_cte", "account_months_cte"}
 
 
 def runner(name):
