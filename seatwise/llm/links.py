@@ -22,6 +22,26 @@ def digests(sets: list[np.ndarray]) -> np.ndarray:
     return np.array([[mix(s).sum(), mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum()] for s in sets], np.uint64).reshape(-1, 2).view(np.int64)
 
 
+def parities(sets: list[np.ndarray]) -> pa.ListArray:
+    """1,024 bits per set: whether an odd number of its shingles falls to each. See :func:`possible`."""
+    odd = [np.bincount((s & np.uint64(1023)).astype(np.int64), minlength=1024) & 1 for s in sets]
+    words = np.packbits(np.array(odd, np.uint8).reshape(-1, 1024), axis=1).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * 16), pa.array(words.ravel()))
+
+
+def possible(pairs: DataFrame, described: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(x, y)`` whose parities do not rule them out.
+
+    Each bit that differs takes a shingle that only one of the sets has. So no similar pair is lost, and most others need not have
+    their whole sets brought together.
+    """
+    p, q = (described.select(F.col("doc_id").alias(v), F.col("n").alias(f"n{v}"), F.col("parity").alias(f"p{v}")) for v in ("x", "y"))
+    total = F.col("nx") + F.col("ny")
+    differing = F.aggregate(F.zip_with("px", "py", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda a, b: a + b)
+    allowed = total - 2 * F.ceil(percent * total / (100 + percent) - 1e-9)
+    return pairs.join(p, "x").join(q, "y").where(differing <= allowed).select("x", "y").distinct()
+
+
 def candidates(left: DataFrame, right: DataFrame, distinct_pair: Column, percent: int, x: Column, y: Column) -> DataFrame:
     """Pairs of postings ``s`` and ``o`` with enough shared shingles that stand early enough in both prefixes.
 

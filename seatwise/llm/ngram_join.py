@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatwise.llm.links import candidates, digests, labelled, shingle_sets, unconnected, verified
+from seatwise.llm.links import candidates, digests, labelled, parities, possible, shingle_sets, unconnected, verified
 from seatwise.llm.words import text_chunks
 from seatwise.operators.components import connected_components
 from seatwise.session import work_dir
@@ -83,7 +83,7 @@ def prefix(shingle_set: np.ndarray, common: tuple[np.ndarray, np.ndarray], perce
 
 
 def _describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Set size, 128-bit digest of the set, level and prefix of every document."""
+    """Set size, 128-bit digest of the set, level, prefix and parities of every document."""
     shared = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, size))
 
     def describe(batches):
@@ -97,10 +97,11 @@ def _describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(sums[:, 0]), pa.array(sums[:, 1]),
                      pa.array([v for _, v, _ in prefixes], pa.int32()),
-                     pa.array([v for _, _, v in prefixes], pa.int32()), pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens))],
-                    names=["doc_id", "n", "a", "b", "level", "least", "prefix"])
+                     pa.array([v for _, _, v in prefixes], pa.int32()), pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens)),
+                     parities(sets)],
+                    names=["doc_id", "n", "a", "b", "level", "least", "prefix", "parity"])
 
-    return docs.mapInArrow(describe, "doc_id long, n long, a long, b long, level int, least int, prefix array<long>")
+    return docs.mapInArrow(describe, "doc_id long, n long, a long, b long, level int, least int, prefix array<long>, parity array<long>")
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -148,7 +149,8 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = P
     nearest = stored(nearest.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct(), "nearest")
     links = stored(verified(nearest, docs, size, percent), "links")
     # Then every pair that is not connected yet.
-    pairs = stored(unconnected(postings, connected_components(links, "x", "y"), percent), "pairs")
+    pairs = unconnected(postings, connected_components(links, "x", "y"), percent)
+    pairs = stored(possible(pairs, described, percent), "pairs")
     return labelled(described, classes, links.unionByName(verified(pairs, docs, size, percent)))
 
 
