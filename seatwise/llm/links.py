@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from seatwise.llm.words import mix, scan_words, shingles, text_chunks
 from seatwise.operators.components import connected_components
+from seatwise.operators.membership import with_candidates
 
 
 def shingle_sets(rows: pa.RecordBatch, size: int) -> list[np.ndarray]:
@@ -75,7 +76,10 @@ def unconnected(postings: DataFrame, parts: DataFrame, percent: int) -> DataFram
 
 
 def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Stored pairs ``(x, y)`` whose whole sets reach the threshold; only documents in a pair are read for it."""
+    """Stored pairs ``(x, y)`` whose whole sets reach the threshold.
+
+    Texts are read where they are stored. Only the sets of documents in a pair, and of a few others, are shuffled.
+    """
     def full_sets(batches):
         for batch in batches:
             for rows in text_chunks(batch, "text"):
@@ -91,8 +95,8 @@ def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
                 keep.append(100 * both >= percent * (len(p) + len(q) - both))
             yield batch.select(["x", "y"]).filter(pa.array(keep, pa.bool_()))
 
-    ids = pairs.select(F.explode(F.array("x", "y")).alias("doc_id")).distinct().checkpoint()
-    sets = docs.join(ids, "doc_id", "left_semi").mapInArrow(full_sets, "id long, shingles binary").checkpoint()
+    paired = with_candidates(docs, F.col("doc_id"), pairs.select(F.explode(F.array("x", "y")))).where("_candidate")
+    sets = paired.select("doc_id", "text").mapInArrow(full_sets, "id long, shingles binary").checkpoint()
     p, q = (sets.select(F.col("id").alias(v), F.col("shingles").alias(s)) for v, s in (("x", "p"), ("y", "q")))
     return pairs.select("x", "y").join(p, "x").join(q, "y").select("x", "y", "p", "q").mapInArrow(compare, "x long, y long")
 

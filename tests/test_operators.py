@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from seatwise.functions.numeric import round_ratio_half_away
 from seatwise.operators.components import connected_components
 from seatwise.operators.history import previous_rows
+from seatwise.operators.membership import with_candidates
 from seatwise.operators.ranking import (equal_frequency_bucket, interpolated_percentiles, ordinal_positions,
                                        rank_with_gaps, running_totals)
 from seatwise.sources.changes import append_changes, latest_rows
@@ -135,3 +136,10 @@ def test_running_totals_match_window_sums_across_batches_and_slices(spark):
     ref = df.select("id", F.coalesce(F.sum("w").over(w), F.lit(0)).alias("rw"), F.sum("u").over(w).alias("ru"))
     expected = {r["id"]: (r["rw"], r["ru"]) for r in ref.collect()}
     assert {r["id"]: (r["rw"], r["ru"]) for r in got} == expected
+
+
+def test_no_member_is_missed_and_few_others_are_candidates(spark):
+    rows = spark.range(-50, 20000).withColumn("text", F.lit("a wide row")).unionByName(spark.sql("SELECT CAST(NULL AS BIGINT) id, 'no key' text"))
+    found = {r.id for r in with_candidates(rows, F.col("id"), spark.range(-50, 20000, 7)).where("_candidate").collect()}
+    members = set(range(-50, 20000, 7))
+    assert members <= found and len(found - members) < 200
