@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from seatwise.llm.links import candidates, digests, labelled, parities, possible, shingle_sets, unconnected, verified
 from seatwise.llm.words import text_chunks
 from seatwise.operators.components import connected_components
+from seatwise.operators.membership import with_candidates
 from seatwise.session import work_dir
 
 SHINGLE_WORDS = 5
@@ -169,4 +170,8 @@ def keep_one_of_each(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
     first = (members.join(named.select("_key", doc_id.alias("id")), "_key").groupBy("part")
              .agg(F.min(F.struct("id", "_key")).alias("first")).select("first._key"))
     extra = members.join(first, "_key", "left_anti").select("_key").distinct()
-    return keyed.join(extra, "_key", "left_anti").dropDuplicates(["doc_id", "_key"]).select(docs.columns)
+    # Only rows that may be left out or repeated are shuffled with their texts.
+    repeated = keyed.groupBy("_key").agg(F.count("*").alias("n")).where("n > 1").select("_key")
+    split = with_candidates(keyed, F.col("_key"), extra.unionByName(repeated))
+    unsure = split.where("_candidate").join(extra, "_key", "left_anti").dropDuplicates(["doc_id", "_key"])
+    return split.where("not _candidate").select(docs.columns).unionByName(unsure.select(docs.columns))

@@ -86,3 +86,17 @@ def test_compared_pairs_grow_with_the_group(spark, monkeypatch, module, size, pe
 def test_empty_tables(spark):
     for module in (circulant_minhash, ngram_join):
         assert module.near_duplicates(table(spark, [])).count() == 0
+
+
+def test_rows_without_copies_stay_in_place(spark):
+    rows = [(i, f"text {i} has its own words {i * i}") for i in range(300)]
+    random.Random(1).shuffle(rows)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for tables too large to broadcast
+    try:
+        kept = [r.doc_id for r in ngram_join.keep_one_of_each(table(spark, [*rows, *rows[:3], (300, rows[5][1])])).collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sorted(kept) == list(range(300))
+    copied = {i for i, _ in (*rows[:3], rows[5])}
+    assert [i for i in kept if i not in copied] == [i for i, _ in rows if i not in copied]
