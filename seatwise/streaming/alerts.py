@@ -2,59 +2,31 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from seatwise import schemas
 from seatwise.sources.changes import append_changes, append_new, create_table, latest_rows
 from seatwise.streaming.feeds import feed, start
 
-# The state function below runs in Python workers; shipping this module's code with it
-# by value means executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 BURST_TICKETS = 4
 BURST_WINDOW_US = 30 * 86_400_000_000
 
-_OUT = StructType([StructField("customer_id", LongType()), StructField("bucket", LongType()),
-                   StructField("first_alert_us", LongType()), StructField("alert_tickets", LongType())])
-_STATE = StructType([StructField("own", ArrayType(LongType())), StructField("previous", ArrayType(LongType()))])
-
-
-def alerting_times(own: np.ndarray, context: np.ndarray, tickets: int = BURST_TICKETS,
-                   window_us: int = BURST_WINDOW_US) -> np.ndarray:
-    """Times t of ``own`` (one per ticket) with at least ``tickets`` tickets of
-    ``own`` and ``context`` together in [t - window, t]."""
-    t = np.sort(np.concatenate([own, context]))
-    o = np.sort(own)
-    right = np.searchsorted(t, o, side="right")
-    left = np.searchsorted(t, o - window_us, side="left")
-    return o[(right - left) >= tickets]
-
-
-def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    own_new = rows.loc[rows["role"] == 0, "t"].to_numpy(dtype=np.int64)
-    prev_new = rows.loc[rows["role"] == 1, "t"].to_numpy(dtype=np.int64)
-    if state.exists:
-        own = np.concatenate([np.asarray(state.get[0], dtype=np.int64), own_new])
-        prev = np.concatenate([np.asarray(state.get[1], dtype=np.int64), prev_new])
-    else:
-        own, prev = own_new, prev_new
-    state.update((own.tolist(), prev.tolist()))
-    hits = alerting_times(own, prev)
-    if hits.size:
-        yield pd.DataFrame({"customer_id": [key[0]], "bucket": [key[1]],
-                            "first_alert_us": [int(hits.min())], "alert_tickets": [int(hits.size)]})
+
+def alerting_times(times: Column, since: Column, tickets: int = BURST_TICKETS, window_us: int = BURST_WINDOW_US) -> Column:
+    """Those of the ascending ``times`` t, from ``since`` on, that have at least ``tickets`` of ``times`` in [t - window, t].
+
+    That is so if t ends or ties with the end of a run of ``tickets`` neighbours that began at most a window before.
+    """
+    def alerts(t: Column, i: Column) -> Column:
+        runs = [(F.get(times, i + k) == t) & (F.get(times, i + (k + 1 - tickets)) >= t - window_us) for k in range(tickets)]
+        return (t >= since) & reduce(or_, runs)
+
+    return F.filter(times, alerts)
 
 
 def burst_updates(tickets: DataFrame) -> DataFrame:
@@ -67,15 +39,15 @@ def burst_updates(tickets: DataFrame) -> DataFrame:
     No state holds more than about 60 days of one customer, a hot customer is spread
     over its buckets, and the result does not depend on the arrival order.
     """
-    t = (tickets.where(F.col("customer_id").isNotNull() & F.col("created_at").isNotNull())
-         .select("customer_id", F.unix_micros("created_at").alias("t")))
-    bucket = F.floor(F.col("t") / BURST_WINDOW_US).cast("long")
-    routed = t.select("customer_id", "t", F.explode(F.array(
-        F.struct(bucket.alias("bucket"), F.lit(0).alias("role")),
-        F.struct((bucket + 1).alias("bucket"), F.lit(1).alias("role")))).alias("r")) \
-        .select("customer_id", F.col("r.bucket").alias("bucket"), "t", F.col("r.role").alias("role"))
-    return routed.groupBy("customer_id", "bucket").applyInPandasWithState(
-        _update, _OUT, _STATE, "update", GroupStateTimeout.NoTimeout)
+    t, width = F.col("t"), F.lit(BURST_WINDOW_US)
+    start = t - F.pmod(t, width)
+    routed = (tickets.where(F.col("customer_id").isNotNull() & F.col("created_at").isNotNull())
+              .select("customer_id", F.unix_micros("created_at").alias("t"))
+              .select("customer_id", "t", F.explode(F.array(start, start + width)).alias("start")))
+    return (routed.groupBy("customer_id", "start").agg(F.sort_array(F.collect_list("t")).alias("times"))
+            .withColumn("hits", alerting_times(F.col("times"), F.col("start"))).where(F.size("hits") > 0)
+            .select("customer_id", F.round(F.col("start") / width).cast("long").alias("bucket"), F.get("hits", F.lit(0)).alias("first_alert_us"),
+                    F.size("hits").cast("long").alias("alert_tickets")))
 
 
 def start_ticket_burst_alerts(spark: SparkSession, source: str, table: str, alerts: str, checkpoint: str,

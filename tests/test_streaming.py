@@ -2,7 +2,9 @@
 
 import datetime as dt
 import json
+import random
 
+from pyspark.sql import functions as F
 
 from seatwise import schemas
 from seatwise.plans.activity import daily_active_users
@@ -128,6 +130,18 @@ def test_ticket_bursts_do_not_depend_on_arrival_order(spark, tmp_path):
     assert [(r["customer_id"], r["count"]) for r in sent] == [(7, 1)]
 
 
+def test_ticket_bursts_of_many_accounts_need_no_python_per_account(spark, capsys):
+    r = random.Random(2)
+    tickets = [(r.randint(1, 12), dt.datetime(1969, 11, 1) + dt.timedelta(days=r.randint(0, 240))) for _ in range(150)]
+    tickets += tickets[:20]  # equal times
+    rows = [(i, c, t.replace(tzinfo=dt.timezone.utc), "normal", None, "s") for i, (c, t) in enumerate(tickets)]
+    updates = alerts.burst_updates(spark.createDataFrame(rows, schemas.SUPPORT_TICKETS))
+    got = updates.groupBy("customer_id").agg(F.timestamp_micros(F.min("first_alert_us")), F.sum("alert_tickets")).collect()
+    assert {c: (first, n) for c, first, n in got} == _bursts_brute_force(tickets)
+    updates.explain()
+    assert "Pandas" not in capsys.readouterr().out
+
+
 def test_watermarked_weeks_are_emitted_after_the_watermark(spark, tmp_path):
     src, table, ckpt = (str(tmp_path / n) for n in ("src", "table", "ckpt"))
     rows = [("w1", _doc(1, 1, "2024-03-04T10:00:00Z"), ts("2024-03-04 10:00:01")),
