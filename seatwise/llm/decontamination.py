@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.llm.words import ALPHANUMERIC, mix, scan_words, text_chunks
+from seatwise.session import map_texts
 
 WINDOW = 13
 BLOCK_CHARACTERS = 50_000_000
@@ -147,7 +148,7 @@ def _searched(docs: DataFrame, benchmark: DataFrame, window: int, block_characte
                         F.lit(0).cast("long").alias("n_words"), F.array().cast(MATCHES).alias("matches"))
     for b in range(blocks):
         index = item_suffixes(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b).toArrow(), window)
-        found = found.mapInArrow(_search(docs.sparkSession.sparkContext.broadcast(index), window), found.schema)
+        found = map_texts(found, _search(docs.sparkSession.sparkContext.broadcast(index), window), found.schema)
     return found
 
 

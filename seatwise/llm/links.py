@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from seatwise.llm.words import mix, scan_words, shingles, text_chunks
 from seatwise.operators.components import connected_components
 from seatwise.operators.membership import with_candidates
+from seatwise.session import map_texts
 
 
 def shingle_sets(rows: pa.RecordBatch, size: int) -> list[np.ndarray]:
@@ -96,9 +97,9 @@ def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
             yield batch.select(["x", "y"]).filter(pa.array(keep, pa.bool_()))
 
     paired = with_candidates(docs, F.col("doc_id"), pairs.select(F.explode(F.array("x", "y")))).where("_candidate")
-    sets = paired.select("doc_id", "text").mapInArrow(full_sets, "id long, shingles binary").checkpoint()
+    sets = map_texts(paired.select("doc_id", "text"), full_sets, "id long, shingles binary").checkpoint()
     p, q = (sets.select(F.col("id").alias(v), F.col("shingles").alias(s)) for v, s in (("x", "p"), ("y", "q")))
-    return pairs.select("x", "y").join(p, "x").join(q, "y").select("x", "y", "p", "q").mapInArrow(compare, "x long, y long")
+    return map_texts(pairs.select("x", "y").join(p, "x").join(q, "y").select("x", "y", "p", "q"), compare, "x long, y long")
 
 
 def labelled(described: DataFrame, classes: DataFrame, links: DataFrame) -> DataFrame:

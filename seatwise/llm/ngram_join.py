@@ -21,7 +21,7 @@ from seatwise.llm.links import candidates, digests, labelled, parities, possible
 from seatwise.llm.words import text_chunks
 from seatwise.operators.components import connected_components
 from seatwise.operators.membership import with_candidates
-from seatwise.session import work_dir
+from seatwise.session import map_texts, work_dir
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -46,7 +46,7 @@ def common_shingles(docs: DataFrame, size: int, share: int = COMMON_SHARE) -> tu
                 yield pa.RecordBatch.from_arrays([pa.array(value[often].view(np.int64)), pa.array(n[often])], names=["shingle", "n"])
 
     least = docs.count() / share
-    often = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    often = map_texts(docs.select("text"), count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     found = often.where(F.col("n") >= max(least, 10)).toArrow()
     shingle = found.column("shingle").to_numpy().astype(np.int64).view(np.uint64)
     order = np.argsort(shingle)
@@ -102,7 +102,7 @@ def _describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
                      parities(sets)],
                     names=["doc_id", "n", "a", "b", "level", "least", "prefix", "parity"])
 
-    return docs.mapInArrow(describe, "doc_id long, n long, a long, b long, level int, least int, prefix array<long>, parity array<long>")
+    return map_texts(docs, describe, "doc_id long, n long, a long, b long, level int, least int, prefix array<long>, parity array<long>")
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:

@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 
 from seatwise.llm.token_ids import crc32, encoder, with_end
 from seatwise.llm.words import text_chunks
-from seatwise.session import work_dir
+from seatwise.session import map_texts, work_dir
 
 WINDOW = 2048
 MAX_REPEATS = 8
+#: Bytes of text; the arrays of an encoding take about 25 times as much.
+ENCODED_AT_ONCE = 1_000_000
 
 PIECES = "doc_id long, start long, length int, ids_crc32 long, doc_tokens long, task int, nth long"
 
@@ -37,7 +39,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, window: int = WINDOW) -> DataF
         encode, task = encoder(tokenizer).encode, TaskContext.get().partitionId()
         seen = np.zeros(window + 1, np.int64)
         for batch in batches:
-            for part in text_chunks(batch, "text"):
+            for part in text_chunks(batch, "text", ENCODED_AT_ONCE):
                 ids, first = with_end(*encode(part.column("text")))
                 size = np.diff(first)
                 count = -(-size // window)
@@ -56,7 +58,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, window: int = WINDOW) -> DataF
                      pa.array(crc, pa.int64()), pa.array(size[doc]), pa.array(np.full(len(doc), task, np.int32)), pa.array(nth)],
                     names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "task", "nth"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECES)
+    return map_texts(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), cut, PIECES)
 
 
 def combinations(lengths: np.ndarray, window: int) -> list[tuple[int, ...]]:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.llm.words import text_chunks
+from seatwise.session import map_texts
 
 KINDS = ("email", "ip", "card", "phone")
 SPANS = "array<struct<kind: string, start: long, end: long, plain: boolean>>"
@@ -213,7 +214,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(spans, layout)], names=["doc_id", "spans"])
 
     layout = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("plain", pa.bool_())]))
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(find, f"doc_id long, spans {SPANS}")
+    return map_texts(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), find, f"doc_id long, spans {SPANS}")
 
 
 def _redacted(text: str, spans: list[tuple[int, int, int, bool]]) -> str:
@@ -238,4 +239,4 @@ def redact(docs: DataFrame) -> DataFrame:
                 column = pc.if_else(rows.column("text").is_valid(), pa.array(texts, rows.schema.field(i).type), None)
                 yield rows.set_column(i, rows.schema.field(i), column)
 
-    return docs.mapInArrow(rewrite, docs.schema)
+    return map_texts(docs, rewrite, docs.schema)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.llm.words import LETTERS, scan_words, text_chunks
+from seatwise.session import map_texts
 
 SAMPLE_PER_CLASS = 5000
 MAX_FEATURES = 2000
@@ -69,8 +70,8 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS, g
                 yield pa.RecordBatch.from_arrays([rows.column("toxic"), pa.ListArray.from_arrays(pa.array(first), pa.array(value.view(np.int64)))],
                                                  names=["toxic", "words"])
 
-    examples = (sample_examples(docs, labels, per_class).select("text", F.col("toxic").cast("int"))
-                .mapInArrow(words, "toxic int, words array<long>").toArrow().combine_chunks())
+    examples = map_texts(sample_examples(docs, labels, per_class).select("text", F.col("toxic").cast("int")),
+                         words, "toxic int, words array<long>").toArrow().combine_chunks()
     toxic = examples.column("toxic").to_numpy() > 0
     lists = examples.column("words").combine_chunks()
     if not toxic.any() or toxic.all():
@@ -157,4 +158,4 @@ def without_toxic(docs: DataFrame, model: SeverityModel) -> DataFrame:
             for rows in text_chunks(batch, "text"):
                 yield rows.filter(pa.array(_severity(rows.column("text"), shared.value)[:, 0] < 0.5))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return map_texts(docs, keep, docs.schema)

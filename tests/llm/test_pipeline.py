@@ -3,11 +3,14 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from seatwise.llm import token_ids
 from seatwise.llm.queries import tokenizer_path
+from seatwise.session import TEXT_BATCH, map_texts
 
 
 def prose(seed, n):
@@ -45,3 +48,10 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     packed = corpus_pipeline.run(spark, str(tmp_path)).groupBy("doc_id").sum("length").collect()
     encode = token_ids.Encoder(tokenizer_path()).tokenizer.encode
     assert {r[0]: r[1] for r in packed} == {i: len(encode(t or "", add_special_tokens=False).ids) + 1 for i, t in redacted.items()}
+
+
+def test_long_texts_come_to_python_in_small_batches(spark):
+    # Made-up texts of 10,000 characters: 3,000 of them are fewer rows, but more bytes, than a batch may have.
+    docs = spark.range(3000).coalesce(1).select(F.repeat(F.lit("x"), 10_000).alias("text"))
+    sizes = [r.n for r in map_texts(docs, lambda batches: (pa.RecordBatch.from_pydict({"n": [b.nbytes]}) for b in batches), "n long").collect()]
+    assert sum(sizes) >= 30_000_000 and max(sizes) <= TEXT_BATCH + 20_000
