@@ -40,11 +40,19 @@ def _looking_back(days: int, at: Column, months: tuple[str, str], known: Column
                        month_start(at + F.make_dt_interval(F.lit(days))), months)
 
 
+def _account_spans(customers: DataFrame) -> DataFrame:
+    """The month starts from ``since`` to ``until`` at which each account was open; it left in the month of ``until``."""
+    return customers.select("customer_id", _next_month(F.col("created_at")).alias("since"), month_start(F.col("churned_at")).alias("until"))
+
+
+def _churns() -> Column:
+    return F.coalesce(F.col("until") == F.col("month"), F.lit(False)).alias("churns")
+
+
 def open_accounts(customers: DataFrame, months: tuple[str, str]) -> DataFrame:
     """One row per month start at which an account was open; ``churns`` tells whether it left in that month."""
-    rows = customers.select("customer_id", "churned_at",
-                            _each_month(_next_month(F.col("created_at")), month_start(F.col("churned_at")), months))
-    return rows.select("customer_id", "month", F.coalesce(month_start(F.col("churned_at")) == F.col("month"), F.lit(False)).alias("churns"))
+    return (_account_spans(customers).select("customer_id", "until", _each_month(F.col("since"), F.col("until"), months))
+            .select("customer_id", "month", _churns()))
 
 
 def plans_held(subscriptions: DataFrame, months: tuple[str, str]) -> DataFrame:
@@ -86,7 +94,8 @@ def account_month_panel(customers: DataFrame, subscriptions: DataFrame, plans: D
             .groupBy(*keys).agg(F.sum("n").alias("events_30d"), F.count_if(F.col("member_id") != 0).alias("active_members_30d")))
     out = open_accounts(customers, months)
     for part in (tiers, invoiced, asked, used):
-        out = out.join(part, keys, "left")
+        # Spark takes a table of months for as small as the dates that it comes from, and would copy it to every executor.
+        out = out.join(part.hint("merge"), keys, "left")
     counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("tickets_90d", "events_30d", "active_members_30d")]
     return out.select(*keys, "plan_tier", F.coalesce("invoiced_90d", F.lit(0)).cast(MONEY_SUM).alias("invoiced_90d"), *counts, "churns")
 
@@ -100,6 +109,18 @@ def store_months(panel: DataFrame, path: str) -> DataFrame:
     return latest_batches(panel.sparkSession, path, "month")
 
 
+def features_used(customers: DataFrame, activity: DataFrame, months: tuple[str, str]) -> DataFrame:
+    """Recent documents ``n`` of each open account, month start and feature, and whether the account ``churns`` in that month.
+
+    Accounts are joined as one row each, not as one row a month.
+    """
+    month = F.col("month")
+    return (_recent_documents(activity, months, "event_type").groupBy("customer_id", "month", "event_type").agg(F.count("*").alias("n"))
+            .join(_account_spans(customers), "customer_id")
+            .where((F.coalesce("since", month) <= month) & (month <= F.coalesce("until", month)))
+            .select("customer_id", "month", "event_type", "n", _churns()))
+
+
 def feature_churn_drivers(customers: DataFrame, activity: DataFrame, months: tuple[str, str] = (FIRST_MONTH, LAST_MONTH)) -> DataFrame:
     """Churn in a month after using each feature in the 30 days before it, against accounts that did not use it.
 
@@ -107,8 +128,7 @@ def feature_churn_drivers(customers: DataFrame, activity: DataFrame, months: tup
     so the odds are compared among accounts with equally many documents and pooled (Mantel-Haenszel). Below 1, users churn less.
     """
     keys = ["customer_id", "month"]
-    used = (_recent_documents(activity, months, "event_type").groupBy(*keys, "event_type").agg(F.count("*").alias("n"))
-            .join(open_accounts(customers, months), keys).checkpoint())
+    used = features_used(customers, activity, months).checkpoint()
     seen = used.groupBy(*keys, "churns").agg(F.sum("n").alias("events_30d"))
     strata = seen.groupBy("events_30d").agg(F.count("*").alias("all"), F.count_if("churns").alias("all_churns"))
     observations, churned = strata.agg(F.sum("all")).scalar(), strata.agg(F.sum("all_churns")).scalar()

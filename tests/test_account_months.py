@@ -73,6 +73,24 @@ def test_drivers_pool_odds_over_equally_active_accounts(spark):
     assert got == {"a": (4, 2, 2, 1, pytest.approx(1.0)), "b": (2, 1, 4, 2, pytest.approx(1.0))}
 
 
+def test_tables_of_months_are_not_broadcast(spark, capsys):
+    customers = frame(spark, "customers", [account(1, "2024-01-01 00:00:00", "2024-04-10 00:00:00")])
+    activity = documents(spark, [(1, 7, "a", "2024-02-20 00:00:00")])
+    months.features_used(customers, activity, ("2024-01-01", "2024-06-01")).explain()
+    assert capsys.readouterr().out.count("Generate explode") == 1  # the months of documents, not those of accounts
+    panel(spark, activity, ("2024-01-01", "2024-06-01")).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("SortMergeJoin [customer_id") >= 4 and "BroadcastHashJoin [customer_id" not in plan
+
+
+def test_accounts_count_from_the_month_after_they_open_to_the_one_they_leave_in(spark):
+    customers = frame(spark, "customers", [account(1, "2024-02-10 00:00:00", "2024-04-10 00:00:00"), account(2, "2024-02-10 00:00:00")])
+    activity = documents(spark, [(c, 7, "a", f"2024-{m:02}-20 00:00:00") for c in (1, 2, 3) for m in range(1, 7)])
+    got = months.features_used(customers, activity, ("2024-01-01", "2024-06-01")).collect()
+    assert sorted((r.customer_id, r.month.month, r.n, r.churns) for r in got) == [
+        (1, 3, 1, False), (1, 4, 1, True), *[(2, m, 1, False) for m in (3, 4, 5, 6)]]
+
+
 def test_silent_months_raise_alerts_only_with_a_full_baseline(spark):
     customers = frame(spark, "customers", [account(1, "2024-01-01 00:00:00"), account(2, "2024-01-01 00:00:00", "2024-10-31 00:00:00")])
     busy = [(c, 1, "a", f"2024-{m:02}-{d:02} 00:00:00") for c in (1, 2) for m in (7, 8, 9) for d in range(1, 7)]
